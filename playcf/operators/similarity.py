@@ -55,7 +55,7 @@ def _per_item(prefs: DataFrame) -> DataFrame:
     )
 
 
-def _pair_aggregate(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def pair_sums(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Half pair table (``itemid1 < itemid2``) with pair sums and both items' sums."""
     with_item = prefs.join(_per_item(prefs), "itemid")
     degree = F.count("*").over(Window.partitionBy("userid"))
@@ -101,7 +101,7 @@ def item_pair_stats(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFra
     ``itemid1 < itemid2``; only users with both items count.  Preferences must
     have one row per (userid, itemid).
     """
-    return _pair_aggregate(prefs, block_items).select(
+    return pair_sums(prefs, block_items).select(
         "itemid1", "itemid2", "n_shared", "dot", "sq_diff"
     )
 
@@ -140,7 +140,7 @@ def mirror(half: DataFrame, value_cols: list[str]) -> DataFrame:
 
 
 def _similarity(prefs: DataFrame, expr: Column, block_items: int) -> DataFrame:
-    half = _pair_aggregate(prefs, block_items).select(
+    half = pair_sums(prefs, block_items).select(
         "itemid1", "itemid2", expr.alias("similar")
     )
     return mirror(half.where(F.col("similar").isNotNull()), ["similar"])
@@ -187,7 +187,7 @@ def item_similarity(prefs: DataFrame, method: str, block_items: int = BLOCK_ITEM
 def similarity_all_measures(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All four measures side by side for every ordered pair sharing users."""
     n_all = prefs.select(F.count_distinct("userid").cast("double")).scalar()
-    half = _pair_aggregate(prefs, block_items).select(
+    half = pair_sums(prefs, block_items).select(
         "itemid1",
         "itemid2",
         "n_shared",
