@@ -66,14 +66,24 @@ def exclude_seen(scores: DataFrame, prefs: DataFrame) -> DataFrame:
     return scores.join(prefs.select("userid", "itemid"), ["userid", "itemid"], "left_anti")
 
 
-def _by_score():
-    return Window.partitionBy("userid").orderBy(F.col("pref").desc(), F.col("itemid").asc())
+# Unrounded scores are ranked on this many decimals, so that candidates whose
+# scores are equal up to summation-order noise tie and fall back to item order.
+RANK_PLACES = 9
 
 
-def top_n_per_user(scores: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best candidates per user (all if fewer)."""
+def _by_score(rank_places: int | None = None):
+    key = F.col("pref") if rank_places is None else F.round("pref", rank_places)
+    return Window.partitionBy("userid").orderBy(key.desc(), F.col("itemid").asc())
+
+
+def top_n_per_user(scores: DataFrame, n: int, rank_places: int | None = None) -> DataFrame:
+    """The ``n`` best candidates per user (all if fewer).
+
+    ``rank_places`` ranks on scores rounded to that many decimals; the output
+    keeps the exact score.
+    """
     return (
-        scores.withColumn("_rank", F.row_number().over(_by_score()))
+        scores.withColumn("_rank", F.row_number().over(_by_score(rank_places)))
         .where(F.col("_rank") <= int(n))
         .drop("_rank")
     )
@@ -133,6 +143,9 @@ def recommend_top_half(
 def recommend_unseen(
     sims: DataFrame, prefs: DataFrame, n: int, run_ts: int, sep: str = "_"
 ) -> DataFrame:
-    """Top ``n`` new items per user, scored over all neighbours without rounding."""
+    """Top ``n`` new items per user, scored over all neighbours without rounding.
+
+    Scores equal to ``RANK_PLACES`` decimals tie and are ordered by item id.
+    """
     scores = exclude_seen(score_candidates(prefs, sims), prefs)
-    return stamp_recommendations(top_n_per_user(scores, n), run_ts, sep)
+    return stamp_recommendations(top_n_per_user(scores, n, RANK_PLACES), run_ts, sep)

@@ -69,8 +69,12 @@ class DailyConfig:
 
 
 def usage_window(usage: DataFrame, as_of, days: int) -> DataFrame:
-    """Working rows of the ``days``-day window before ``as_of`` within the play-time bounds."""
-    return filter_playtime(filter_lookback(usage, as_of, days))
+    """Working rows of the ``days``-day window before ``as_of`` within the play-time bounds.
+
+    The cheap play-time test is applied first, so Spark evaluates it before
+    the day comparison.
+    """
+    return filter_lookback(filter_playtime(usage), as_of, days)
 
 
 def window_preferences(usage: DataFrame, as_of, days: int) -> DataFrame:
@@ -104,9 +108,22 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
     return DailyPlan(config, train, recent, sims, recs)
 
 
-def load_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The usage log of a source folder, read with its declared schema and projected."""
-    return read_usage_log(read_play_log(spark, source_dir))
+def load_usage(spark: SparkSession, source_dir: str, since=None) -> DataFrame:
+    """The usage log of a source folder, read with its declared schema and projected.
+
+    ``since`` drops days before it at the scan (see ``read_usage_log``).
+    """
+    return read_usage_log(read_play_log(spark, source_dir), since=since)
+
+
+def first_day(config: DailyConfig) -> dt.date:
+    """The earliest day either window of a run reads."""
+    span = max(config.train_days, config.recent_days)
+    return dt.date.fromisoformat(config.as_of) - dt.timedelta(days=span)
+
+
+def _plan(spark: SparkSession, source_dir: str, config: DailyConfig) -> DailyPlan:
+    return plan_daily(load_usage(spark, source_dir, since=first_day(config)), config)
 
 
 def run_daily_job(
@@ -127,7 +144,7 @@ def run_daily_job(
     Any failing write raises and fails the run.
     """
     work = work_dir or job_dir(spark, "daily_recommend_job")
-    usage = load_usage(spark, source_dir)
+    usage = load_usage(spark, source_dir, since=first_day(config))
     plan = plan_daily(usage, config)
     shares = open_share_pref(usage_shares(usage_window(usage, config.as_of, config.recent_days)))
     replace_parquet(shares, f"{work}/user_game_level")
@@ -170,7 +187,7 @@ def daily_recommend_metrics(
     spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 8
 ) -> DataFrame:
     """In-sample precision and recall of the daily run against its recent preferences."""
-    plan = plan_daily(load_usage(spark, source_dir), DailyConfig(as_of=as_of, k=k))
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     return precision_recall(plan.recommendations, plan.recent)
 
 
@@ -184,7 +201,7 @@ def daily_unseen_job(
     """The other recommender: the ``n`` best unseen games per recent device, unrounded."""
     config = DailyConfig(as_of=as_of)
     work = work_dir or job_dir(spark, "daily_unseen_job")
-    plan = plan_daily(load_usage(spark, source_dir), config)
+    plan = _plan(spark, source_dir, config)
     recs = recommend_unseen(plan.similarity, plan.recent, n, config.stamp)
     recs = replace_parquet(recs, f"{work}/runs/as_of={as_of}")
     KeyedStore(spark, f"{work}/users_recomm", keys=("recommid",)).write(recs)
@@ -196,7 +213,7 @@ def training_similarity(
 ) -> DataFrame:
     """The run's similarity table (co-occurrence over 60 days), written in place of the last one."""
     work = work_dir or job_dir(spark, "training_similarity")
-    plan = plan_daily(load_usage(spark, source_dir), DailyConfig(as_of=as_of))
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of))
     return replace_parquet(plan.similarity, f"{work}/item_similarity")
 
 
@@ -209,7 +226,7 @@ def training_neighbours(
 ) -> DataFrame:
     """Each game's ``k`` nearest neighbours over 60 days, written in place of the last table."""
     work = work_dir or job_dir(spark, "training_neighbours")
-    plan = plan_daily(load_usage(spark, source_dir), DailyConfig(as_of=as_of, k=k))
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     return replace_parquet(top_neighbours(plan.similarity, k), f"{work}/item_neighbours")
 
 
@@ -221,7 +238,7 @@ def users_without_recommendations(
     A device gets ``floor(c / 2)`` rows from ``c`` candidates, so it is left out
     exactly when ``c <= 1``; that is decided from counts, without ranking.
     """
-    plan = plan_daily(load_usage(spark, source_dir), DailyConfig(as_of=as_of, k=k))
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     scores = score_candidates(plan.recent, top_neighbours(plan.similarity, k), 4)
     candidates = scores.groupBy("userid").agg(F.count("*").alias("n_candidates"))
     items = plan.recent.groupBy("userid").agg(F.count("*").alias("n_items"))
@@ -241,23 +258,24 @@ def usage_shares_refresh(
 ) -> DataFrame:
     """Replace the shares table with the last ``days`` days' shares and open-share pref."""
     work = work_dir or job_dir(spark, "usage_shares_refresh")
-    shares = open_share_pref(usage_shares(usage_window(load_usage(spark, source_dir), as_of, days)))
+    usage = load_usage(spark, source_dir, since=dt.date.fromisoformat(as_of) - dt.timedelta(days=days))
+    shares = open_share_pref(usage_shares(usage_window(usage, as_of, days)))
     return replace_parquet(shares, f"{work}/user_game_level")
 
 
 def legacy_fixed_start_prefs_job(
     spark: SparkSession,
     source_dir: str,
-    first_day: str = LEGACY_START,
+    start_day: str = LEGACY_START,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Older loader: play-time share times open share over every day since ``first_day``.
+    """Older loader: play-time share times open share over every day since ``start_day``.
 
     Replaces the shares table (all share columns and the pref, NULL included)
     and returns the non-NULL preferences.
     """
     work = work_dir or job_dir(spark, "legacy_fixed_start_prefs_job")
-    rows = filter_playtime(filter_since(load_usage(spark, source_dir), first_day))
+    rows = filter_playtime(load_usage(spark, source_dir, since=start_day))
     table = replace_parquet(time_open_share_pref(usage_shares(rows)), f"{work}/user_game_level")
     return table.where(F.col("pref").isNotNull()).select("userid", "itemid", "pref")
 
@@ -271,8 +289,8 @@ def holdout_evaluation(
     k: int = 8,
 ) -> DataFrame:
     """Out-of-sample metrics: learn and recommend before ``split_day``, score on usage from it on."""
-    usage = load_usage(spark, source_dir)
     s = dt.date.fromisoformat(split_day)
+    usage = load_usage(spark, source_dir, since=s - dt.timedelta(days=max(train_days, recent_days)))
     train_rows = filter_days(usage, s - dt.timedelta(days=train_days), s)
     recent_rows = filter_days(usage, s - dt.timedelta(days=recent_days), s)
     train = prefs_open_share(filter_playtime(train_rows))
@@ -292,8 +310,8 @@ def method_comparison(
     co-occurrence are rounded to 6 places so rankings do not hang on
     summation order.
     """
-    usage = load_usage(spark, source_dir)
     config = DailyConfig(as_of=as_of, k=k)
+    usage = load_usage(spark, source_dir, since=first_day(config))
     train = window_preferences(usage, as_of, config.train_days)
     recent = window_preferences(usage, as_of, config.recent_days)
     measures = similarity_all_measures(train)
@@ -326,9 +344,8 @@ def neighbour_count_sweep(
     Neighbours are ranked once for the largest k; each smaller k takes a prefix
     of that ranking, which is the same set because ties are broken by id.
     """
-    usage = load_usage(spark, source_dir)
     config = DailyConfig(as_of=as_of)
-    plan = plan_daily(usage, config)
+    plan = _plan(spark, source_dir, config)
     ranked = top_neighbours(plan.similarity, max(ks))
     out = None
     for k in ks:

@@ -128,7 +128,7 @@ def top_n_sql(scores: str, out: str, n: int) -> str:
     return f"""
 {out} AS (
   SELECT userid, itemid, pref FROM (
-    SELECT *, row_number() OVER (PARTITION BY userid ORDER BY pref DESC, itemid) AS rk FROM {scores})
+    SELECT *, row_number() OVER (PARTITION BY userid ORDER BY round(pref, 9) DESC, itemid) AS rk FROM {scores})
   WHERE rk <= {n})"""
 
 

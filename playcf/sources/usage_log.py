@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,24 @@ def read_usage_log(
     opens: str = "open_number",
     day: str = "ymd",
     day_format: str = DAY_FORMAT,
+    since=None,
 ) -> DataFrame:
     """Project a raw log to ``userid, itemid, playtime, opens, day``.
 
     Ids stay exactly as stored (case, spaces, NULLs).  ``day`` is parsed with
     ``day_format``; text that is not a real day in that form becomes NULL.
+
+    ``since`` (a date) keeps only days on or after it.  For the compact format
+    the bound is also applied to the raw text, where ``yyyyMMdd`` order is
+    date order: that predicate reaches the Parquet scan (and prunes ``ymd``
+    partitions), and it drops old rows before any date is parsed.
     """
+    if since is not None:
+        first = _dt.date.fromisoformat(str(since)) if not isinstance(since, _dt.date) else since
+        if day_format == DAY_FORMAT:
+            raw = raw.where(F.col(day) >= F.lit(first.strftime("%Y%m%d")))
+        projected = read_usage_log(raw, user, item, playtime, opens, day, day_format)
+        return projected.where(F.col("day") >= F.lit(first))
     return raw.select(
         F.col(user).alias("userid"),
         F.col(item).alias("itemid"),
