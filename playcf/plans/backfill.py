@@ -46,6 +46,7 @@ def recommend_backfill(
     last_day: str = DEFAULT_AS_OF,
     k: int = 8,
     work_dir: str | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Daily runs for every ``as_of`` from ``first_day`` to ``last_day``, one partition per day.
 
@@ -53,7 +54,8 @@ def recommend_backfill(
     of that date.  A completed date has a marker under ``_completed``; a rerun
     in the same ``work_dir`` resumes at the first date without one.  A date's
     partition is overwritten before its marker is written, so an interrupted
-    date is simply redone.
+    date is simply redone.  ``stop_after`` ends the run after that many new
+    dates (for planned pauses); the result then holds the completed dates.
     """
     work = work_dir or job_dir(spark, "recommend_backfill")
     days = _days(first_day, last_day)
@@ -63,13 +65,19 @@ def recommend_backfill(
     )
     done = set(list_names(spark, f"{work}/_completed"))
     out = f"{work}/recommendations"
+    new_days = 0
     for day in days:
         if day.isoformat() in done:
             continue
+        if stop_after is not None and new_days >= stop_after:
+            break
         plan = plan_daily(usage, DailyConfig(as_of=day.isoformat(), k=k))
         plan.recommendations.write.mode("overwrite").parquet(f"{out}/as_of={day.isoformat()}")
         write_marker(spark, f"{work}/_completed/{day.isoformat()}", day.isoformat())
-    result = spark.read.option("basePath", out).parquet(*[f"{out}/as_of={d.isoformat()}" for d in days])
+        done.add(day.isoformat())
+        new_days += 1
+    finished = [f"{out}/as_of={d.isoformat()}" for d in days if d.isoformat() in done]
+    result = spark.read.option("basePath", out).parquet(*finished)
     return result.select(
         F.col("as_of").cast("date").alias("as_of"), "recommid", "userid", "itemid", "pref", "timestamp"
     )
