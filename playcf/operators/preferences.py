@@ -89,3 +89,40 @@ PREFERENCE_FORMULAS = {
     "open_share": open_share_pref,
     "time_open_share": time_open_share_pref,
 }
+
+
+def windowed_open_share_prefs(log: DataFrame, first_days: dict) -> DataFrame:
+    """Open-share preferences of several windows from one pass over ``log``.
+
+    ``first_days`` maps a window name to its first day; every window runs to
+    the end of the log.  The rows are aggregated once per (userid, itemid)
+    with per-window conditional sums, and per-device totals are one window
+    function over that aggregate, so the log is scanned and shuffled once
+    however many windows are asked for.  The result has ``pref_<name>``
+    (NULL where the pair has no preference in that window).
+    ``log`` must already be limited to rows that can fall in some window
+    and to the play-time bounds.
+    """
+    per_user = Window.partitionBy("userid")
+    aggs = []
+    for name, first in first_days.items():
+        inside = F.col("day") >= F.lit(first).cast("date")
+        aggs += [
+            F.sum(F.when(inside, F.col("opens"))).alias(f"_o_{name}"),
+            F.count(F.when(inside, F.lit(1))).alias(f"_n_{name}"),
+        ]
+    totals = log.where(F.col("userid").isNotNull()).groupBy("userid", "itemid").agg(*aggs)
+    for name in first_days:
+        totals = totals.withColumn(f"_t_{name}", F.sum(f"_o_{name}").over(per_user))
+    out = totals.where(F.col("itemid").isNotNull())
+    prefs = []
+    for name in first_days:
+        share = _share(f"_o_{name}", f"_t_{name}")
+        prefs.append(F.when(F.col(f"_n_{name}") > 0, share * share).alias(f"pref_{name}"))
+    return out.select("userid", "itemid", *prefs)
+
+
+def window_prefs(windowed: DataFrame, name: str) -> DataFrame:
+    """The preferences of window ``name`` out of ``windowed_open_share_prefs``."""
+    col = F.col(f"pref_{name}")
+    return windowed.where(col.isNotNull()).select("userid", "itemid", col.alias("pref"))

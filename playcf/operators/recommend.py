@@ -71,8 +71,18 @@ def exclude_seen(scores: DataFrame, prefs: DataFrame) -> DataFrame:
 RANK_PLACES = 9
 
 
+def _rank_key(places: int | None):
+    """The score, or (for non-negative scores) its value in units of 10**-places, rounded.
+
+    Plain double arithmetic: no decimal conversion on the ranking path.
+    """
+    if places is None:
+        return F.col("pref")
+    return F.floor(F.col("pref") * F.lit(float(10**places)) + F.lit(0.5))
+
+
 def _by_score(rank_places: int | None = None):
-    key = F.col("pref") if rank_places is None else F.round("pref", rank_places)
+    key = _rank_key(rank_places)
     return Window.partitionBy("userid").orderBy(key.desc(), F.col("itemid").asc())
 
 

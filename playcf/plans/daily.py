@@ -24,6 +24,8 @@ from playcf.operators.evaluation import precision_recall
 from playcf.operators.filters import filter_days, filter_lookback, filter_playtime, filter_since
 from playcf.operators.preferences import (
     open_share_pref,
+    window_prefs,
+    windowed_open_share_prefs,
     prefs_open_share,
     time_open_share_pref,
     usage_shares,
@@ -100,9 +102,20 @@ class DailyPlan:
 
 
 def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPlan:
-    """Build the daily run over a working usage log (``read_usage_log`` columns)."""
-    train = window_preferences(usage, config.as_of, config.train_days)
-    recent = window_preferences(usage, config.as_of, config.recent_days)
+    """Build the daily run over a working usage log (``read_usage_log`` columns).
+
+    Both windows come out of one aggregation of the log (see
+    ``windowed_open_share_prefs``), so the log is read once.
+    """
+    as_of = dt.date.fromisoformat(config.as_of)
+    firsts = {
+        "train": as_of - dt.timedelta(days=config.train_days),
+        "recent": as_of - dt.timedelta(days=config.recent_days),
+    }
+    rows = filter_lookback(filter_playtime(usage), config.as_of, max(config.train_days, config.recent_days))
+    windowed = windowed_open_share_prefs(rows, firsts)
+    train = window_prefs(windowed, "train")
+    recent = window_prefs(windowed, "recent")
     sims = round_similarity(item_similarity(train, config.method), config.sim_places)
     recs = recommend_top_half(sims, recent, config.k, config.stamp)
     return DailyPlan(config, train, recent, sims, recs)
