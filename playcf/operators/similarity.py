@@ -35,6 +35,11 @@ BLOCK_ITEMS = 2048
 METHODS = ("cooccurrence", "cosine", "euclidean", "logLikelihoodSimilar")
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle parallelism, for joins whose output outgrows their input."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def item_stats(prefs: DataFrame) -> DataFrame:
     """Per item: users with a row (pref 0 included) and the squared norm; plus ``n_all``.
 
@@ -82,7 +87,14 @@ def pair_sums(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
         every_block.alias("_bl"),
         F.col("_blk").alias("_br"),
     )
-    pairs = left.join(right, ["userid", "_bl", "_br"]).where(F.col("itemid1") < F.col("itemid2"))
+    # The pair join's output is far larger than its input, which adaptive
+    # execution cannot see; an explicit partition count keeps it from being
+    # coalesced into a few tasks.  Both sides share the partitioning, so the
+    # join itself adds no exchange.
+    keys = ["userid", "_bl", "_br"]
+    n = shuffle_partitions(prefs)
+    pairs = left.repartition(n, *keys).join(right.repartition(n, *keys), keys)
+    pairs = pairs.where(F.col("itemid1") < F.col("itemid2"))
     diff = F.col("_r1") - F.col("_r2")
     return pairs.groupBy("itemid1", "itemid2").agg(
         F.count("*").alias("n_shared"),

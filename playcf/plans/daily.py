@@ -31,7 +31,8 @@ from playcf.operators.preferences import (
     usage_shares,
 )
 from playcf.operators.recommend import (
-    recommend_top_half,
+    links_fit_broadcast,
+    recommend_from_neighbours,
     recommend_unseen,
     score_candidates,
     stamp_recommendations,
@@ -39,7 +40,7 @@ from playcf.operators.recommend import (
     top_neighbours,
 )
 from playcf.operators.similarity import item_similarity, similarity_all_measures
-from playcf.session import job_dir
+from playcf.session import job_dir, stage_table
 from playcf.sinks.writers import KeyedStore, replace_parquet
 from playcf.sources.tables import read_play_log
 from playcf.sources.usage_log import read_usage_log
@@ -92,20 +93,30 @@ def round_similarity(sims: DataFrame, places: int | None) -> DataFrame:
 
 @dataclass
 class DailyPlan:
-    """Lazy DataFrames of one daily run."""
+    """DataFrames of one daily run; only the neighbour table is materialised."""
 
     config: DailyConfig
     train: DataFrame
     recent: DataFrame
     similarity: DataFrame
+    neighbours: DataFrame
+    broadcast_links: bool
     recommendations: DataFrame
 
 
+def staged_links(links: DataFrame, name: str) -> tuple[DataFrame, bool]:
+    """Materialise a link table once and say whether it is small enough to broadcast."""
+    stored = stage_table(links, name)
+    return stored, links_fit_broadcast(stored)
+
+
 def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPlan:
     """Build the daily run over a working usage log (``read_usage_log`` columns).
 
     Both windows come out of one aggregation of the log (see
-    ``windowed_open_share_prefs``), so the log is read once.
+    ``windowed_open_share_prefs``), so the log is read once.  The neighbour
+    table (at most ``k`` rows per game) is computed and written once here;
+    its row count decides whether scoring broadcasts it.
     """
     as_of = dt.date.fromisoformat(config.as_of)
     firsts = {
@@ -117,8 +128,9 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
     train = window_prefs(windowed, "train")
     recent = window_prefs(windowed, "recent")
     sims = round_similarity(item_similarity(train, config.method), config.sim_places)
-    recs = recommend_top_half(sims, recent, config.k, config.stamp)
-    return DailyPlan(config, train, recent, sims, recs)
+    neighbours, small = staged_links(top_neighbours(sims, config.k), "neighbours")
+    recs = recommend_from_neighbours(neighbours, recent, config.stamp, broadcast_links=small)
+    return DailyPlan(config, train, recent, sims, neighbours, small, recs)
 
 
 def load_usage(spark: SparkSession, source_dir: str, since=None) -> DataFrame:
@@ -215,7 +227,8 @@ def daily_unseen_job(
     config = DailyConfig(as_of=as_of)
     work = work_dir or job_dir(spark, "daily_unseen_job")
     plan = _plan(spark, source_dir, config)
-    recs = recommend_unseen(plan.similarity, plan.recent, n, config.stamp)
+    sims, small = staged_links(plan.similarity, "similarity")
+    recs = recommend_unseen(sims, plan.recent, n, config.stamp, broadcast_links=small)
     recs = replace_parquet(recs, f"{work}/runs/as_of={as_of}")
     KeyedStore(spark, f"{work}/users_recomm", keys=("recommid",)).write(recs)
     return recs
@@ -240,7 +253,7 @@ def training_neighbours(
     """Each game's ``k`` nearest neighbours over 60 days, written in place of the last table."""
     work = work_dir or job_dir(spark, "training_neighbours")
     plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
-    return replace_parquet(top_neighbours(plan.similarity, k), f"{work}/item_neighbours")
+    return replace_parquet(plan.neighbours, f"{work}/item_neighbours")
 
 
 def users_without_recommendations(
@@ -252,7 +265,7 @@ def users_without_recommendations(
     exactly when ``c <= 1``; that is decided from counts, without ranking.
     """
     plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
-    scores = score_candidates(plan.recent, top_neighbours(plan.similarity, k), 4)
+    scores = score_candidates(plan.recent, plan.neighbours, 4, broadcast_links=plan.broadcast_links)
     candidates = scores.groupBy("userid").agg(F.count("*").alias("n_candidates"))
     items = plan.recent.groupBy("userid").agg(F.count("*").alias("n_items"))
     return (
@@ -310,7 +323,8 @@ def holdout_evaluation(
     recent = prefs_open_share(filter_playtime(recent_rows))
     truth = prefs_open_share(filter_playtime(filter_since(usage, s)))
     sims = item_similarity(train, "cooccurrence")
-    recs = recommend_top_half(sims, recent, k, epoch_midnight(s))
+    neighbours, small = staged_links(top_neighbours(sims, k), "neighbours")
+    recs = recommend_from_neighbours(neighbours, recent, epoch_midnight(s), broadcast_links=small)
     return precision_recall(recs, truth)
 
 
@@ -340,7 +354,8 @@ def method_comparison(
             "itemid1", "itemid2", F.col(column).alias("similar")
         )
         sims = round_similarity(sims, places)
-        recs = recommend_top_half(sims, recent, k, config.stamp)
+        neighbours, small = staged_links(top_neighbours(sims, k), f"neighbours_{method}")
+        recs = recommend_from_neighbours(neighbours, recent, config.stamp, broadcast_links=small)
         row = precision_recall(recs, recent).select(F.lit(method).alias("method"), "*")
         out = row if out is None else out.unionByName(row)
     return out
@@ -359,10 +374,10 @@ def neighbour_count_sweep(
     """
     config = DailyConfig(as_of=as_of)
     plan = _plan(spark, source_dir, config)
-    ranked = top_neighbours(plan.similarity, max(ks))
+    ranked, small = staged_links(top_neighbours(plan.similarity, max(ks)), "neighbours")
     out = None
     for k in ks:
-        scores = score_candidates(plan.recent, ranked.where(F.col("rank") <= k), 4)
+        scores = score_candidates(plan.recent, ranked.where(F.col("rank") <= k), 4, broadcast_links=small)
         recs = stamp_recommendations(top_fraction_per_user(scores, 0.5), config.stamp)
         row = precision_recall(recs, plan.recent).select(F.lit(k).cast("int").alias("k"), "*")
         out = row if out is None else out.unionByName(row)

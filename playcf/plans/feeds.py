@@ -15,13 +15,12 @@ from playcf.operators import quality, similarity
 from playcf.operators.recommend import (
     exclude_seen,
     neighbour_lists,
-    recommend_top_half,
+    recommend_from_neighbours,
     recommend_unseen,
     score_candidates,
-    stamp_recommendations,
-    top_fraction_per_user,
     top_neighbours,
 )
+from playcf.plans.daily import staged_links
 from playcf.sources.feeds import clean_links, current_preferences
 from playcf.sources.tables import read_table
 
@@ -97,13 +96,15 @@ def pair_contribution_profile(spark: SparkSession, source_dir: str) -> DataFrame
 def feed_recommend_top_half(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """The live recommender over the feed: better half of k-neighbour candidates."""
     prefs = feed_preferences(spark, source_dir)
-    return recommend_top_half(similarity.sim_cooccurrence(prefs), prefs, k, FEED_RUN_TS)
+    neighbours, small = staged_links(top_neighbours(similarity.sim_cooccurrence(prefs), k), "neighbours")
+    return recommend_from_neighbours(neighbours, prefs, FEED_RUN_TS, broadcast_links=small)
 
 
 def feed_recommend_unseen(spark: SparkSession, source_dir: str, n: int = 8) -> DataFrame:
     """Top ``n`` unseen games per user over all co-occurrence neighbours."""
     prefs = feed_preferences(spark, source_dir)
-    return recommend_unseen(similarity.sim_cooccurrence(prefs), prefs, n, FEED_RUN_TS)
+    sims, small = staged_links(similarity.sim_cooccurrence(prefs), "similarity")
+    return recommend_unseen(sims, prefs, n, FEED_RUN_TS, broadcast_links=small)
 
 
 def llr_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,9 +149,8 @@ def stored_unseen_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommend_from_stored_links(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """The top-half recommender driven by the stored links instead of fresh similarity."""
     prefs = feed_preferences(spark, source_dir)
-    neighbours = stored_top_neighbours(spark, source_dir, k)
-    scores = score_candidates(prefs, neighbours, 4)
-    return stamp_recommendations(top_fraction_per_user(scores, 0.5), FEED_RUN_TS)
+    neighbours, small = staged_links(stored_top_neighbours(spark, source_dir, k), "neighbours")
+    return recommend_from_neighbours(neighbours, prefs, FEED_RUN_TS, broadcast_links=small)
 
 
 def item_links_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,17 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
 def table_path(source_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and return it read back.
+
+    Used for small intermediate tables that several steps read (a neighbour
+    table, say): it is computed once, its size becomes known, and lineage
+    restarts from the written files, so a lost executor does not trigger a
+    recomputation of everything upstream.
+    """
+    spark = df.sparkSession
+    path = f"{job_dir(spark, 'staged')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
