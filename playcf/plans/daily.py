@@ -114,8 +114,9 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
     """Build the daily run over a working usage log (``read_usage_log`` columns).
 
     Both windows come out of one aggregation of the log (see
-    ``windowed_open_share_prefs``), so the log is read once.  The neighbour
-    table (at most ``k`` rows per game) is computed and written once here;
+    ``windowed_open_share_prefs``), written once and read by both the
+    similarity and the scoring, so the log is scanned once.  The neighbour
+    table (at most ``k`` rows per game) is also computed and written once;
     its row count decides whether scoring broadcasts it.
     """
     as_of = dt.date.fromisoformat(config.as_of)
@@ -124,7 +125,9 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
         "recent": as_of - dt.timedelta(days=config.recent_days),
     }
     rows = filter_lookback(filter_playtime(usage), config.as_of, max(config.train_days, config.recent_days))
-    windowed = windowed_open_share_prefs(rows, firsts)
+    # Both windows' preferences are written once: the similarity reads one
+    # window and scoring the other, and neither should rescan the log.
+    windowed = stage_table(windowed_open_share_prefs(rows, firsts), "preferences")
     train = window_prefs(windowed, "train")
     recent = window_prefs(windowed, "recent")
     sims = round_similarity(item_similarity(train, config.method), config.sim_places)
