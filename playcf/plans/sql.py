@@ -12,6 +12,8 @@ rendering of the value.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 
 def bround_sql(x: str, places: int = 4) -> str:
     scale = 10**places
@@ -506,6 +508,79 @@ UNION ALL SELECT 'conflicting_pair', (SELECT n FROM v)
 UNION ALL SELECT 'one_way', (SELECT n FROM o)
 UNION ALL SELECT 'above_one', count(*) FILTER (WHERE "similar" > 1) FROM item_links"""
 
+def pair_measures_sql(prefs: str, out: str) -> str:
+    """CTE ``{out}``: the four measures for every ordered pair of a preference CTE."""
+    return f"""
+{out}_i AS (SELECT itemid, count(*) AS n, sum(pref * pref) AS q FROM {prefs} GROUP BY itemid),
+{out}_all AS (SELECT CAST(count(DISTINCT userid) AS DOUBLE) AS n FROM {prefs}),
+{out}_p AS (
+  SELECT a.itemid AS itemid1, b.itemid AS itemid2, count(*) AS n_shared, sum(a.pref * b.pref) AS dot,
+         sum((a.pref - b.pref) * (a.pref - b.pref)) AS sq_diff
+  FROM {prefs} a JOIN {prefs} b ON a.userid = b.userid AND a.itemid <> b.itemid
+  GROUP BY a.itemid, b.itemid),
+{out}_s AS (
+  SELECT p.*, i1.n AS n_1, i2.n AS n_2, i1.q AS q_1, i2.q AS q_2, (SELECT n FROM {out}_all) AS n_all
+  FROM {out}_p p JOIN {out}_i i1 ON i1.itemid = p.itemid1 JOIN {out}_i i2 ON i2.itemid = p.itemid2),
+{out} AS (
+  SELECT itemid1, itemid2,
+         n_shared / sqrt(CAST(n_1 AS DOUBLE) * CAST(n_2 AS DOUBLE)) AS cooccurrence,
+         CASE WHEN q_1 <> 0 AND q_2 <> 0 THEN dot / sqrt(q_1 * q_2) END AS cosine,
+         n_shared / (1.0 + sqrt(sq_diff)) AS euclidean,
+         1.0 - 1.0 / (1.0 + {_LLR_PAIR}) AS log_likelihood
+  FROM {out}_s)"""
+
+
+_MEASURE_COLUMNS = {
+    "cooccurrence": "cooccurrence",
+    "cosine": "cosine",
+    "euclidean": "euclidean",
+    "logLikelihoodSimilar": "log_likelihood",
+}
+
+
+def _daily_ctes(as_of: str, method: str = "cooccurrence", places: int | None = None, k: int = 8) -> str:
+    day = _dt.date.fromisoformat(as_of)
+    train_first = (day - _dt.timedelta(days=60)).isoformat()
+    recent_first = (day - _dt.timedelta(days=10)).isoformat()
+    column = _MEASURE_COLUMNS.get(method, "cooccurrence")
+    value = column if places is None else bround_sql(column, places)
+    return f"""
+{open_share_prefs_sql('train', train_first)},
+{open_share_prefs_sql('recent', recent_first)},
+{pair_measures_sql('train', 'measures')},
+sims AS (SELECT itemid1, itemid2, {value} AS "similar" FROM measures WHERE {column} IS NOT NULL),
+{top_neighbours_sql('sims', 'nb', k)},
+{rounded_scores_sql('recent', 'nb', 'scores')},
+{top_half_sql('scores', 'recs')}"""
+
+
+def daily_recommendations_sql(as_of: str, method: str = "cooccurrence", places: int | None = None) -> str:
+    """The daily run's recommendations for one ``as_of`` (run_ts = its midnight UTC)."""
+    ts = int(_dt.datetime.fromisoformat(as_of).replace(tzinfo=_dt.timezone.utc).timestamp())
+    return f"WITH {_daily_ctes(as_of, method, places)}\n{stamped_sql('recs', ts)}"
+
+
+def daily_metrics_sql(as_of: str, method: str = "cooccurrence", places: int | None = None) -> str:
+    return f"WITH {_daily_ctes(as_of, method, places)},{metrics_sql('recs', 'recent')}\nSELECT * FROM metrics"
+
+
+LLR_DAILY_RECOMMENDATIONS_SQL = daily_recommendations_sql("2019-01-01", "logLikelihoodSimilar", 6)
+
+METHOD_COMPARISON_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS method, * FROM ({daily_metrics_sql('2019-01-01', m, None if m == 'cooccurrence' else 6)})"
+    for m in _MEASURE_COLUMNS
+)
+
+
+def _backfill_days():
+    first = _dt.date(2018, 12, 2)
+    return [(first + _dt.timedelta(days=i)).isoformat() for i in range(31)]
+
+
+BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS as_of, * FROM ({daily_recommendations_sql(d)})" for d in _backfill_days()
+)
+
 # Recommendation store.
 
 _WINNERS = """
@@ -599,6 +674,9 @@ REFERENCE_SQL = {
     "streaming_daily_usage": STREAMED_DAILY_TOTALS_SQL,
     "daily_recommend_job": DAILY_RECOMMENDATIONS_SQL,
     "daily_recommend_metrics": DAILY_METRICS_SQL,
+    "daily_llr_recommend_job": LLR_DAILY_RECOMMENDATIONS_SQL,
+    "method_comparison": METHOD_COMPARISON_SQL,
+    "recommend_backfill": BACKFILL_SQL,
     "training_similarity": TRAINING_SIMILARITY_SQL,
     "training_neighbours": TRAINING_NEIGHBOURS_SQL,
     "daily_unseen_job": UNSEEN_DAILY_SQL,

@@ -23,6 +23,8 @@ JOBS = [
     (usage.load_usage_log, sql.VALID_USAGE_SQL),
     (daily.daily_recommend_job, sql.DAILY_RECOMMENDATIONS_SQL),
     (daily.daily_recommend_metrics, sql.DAILY_METRICS_SQL),
+    (daily.daily_llr_recommend_job, sql.LLR_DAILY_RECOMMENDATIONS_SQL),
+    (daily.method_comparison, sql.METHOD_COMPARISON_SQL),
     (daily.daily_unseen_job, sql.UNSEEN_DAILY_SQL),
     (daily.training_similarity, sql.TRAINING_SIMILARITY_SQL),
     (daily.training_neighbours, sql.TRAINING_NEIGHBOURS_SQL),
