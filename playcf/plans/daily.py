@@ -278,6 +278,31 @@ def users_without_recommendations(
     )
 
 
+def recommendation_coverage(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 8
+) -> DataFrame:
+    """How much of the catalogue the daily run recommends, per game.
+
+    One row per game of the training window: devices that have it
+    (``n_devices``), devices it is recommended to (``n_recommended_to``, 0 if
+    none) and its share of all recommendation rows.  Games never recommended
+    show the run's popularity bias; their share of the catalogue is its
+    coverage gap.
+    """
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    games = plan.train.groupBy("itemid").agg(F.count("*").alias("n_devices"))
+    recs = plan.recommendations.groupBy("itemid").agg(F.count("*").alias("n_recommended_to"))
+    total = plan.recommendations.select(F.count("*").cast("double")).scalar()
+    return games.join(recs, "itemid", "left").select(
+        "itemid",
+        "n_devices",
+        F.coalesce("n_recommended_to", F.lit(0)).alias("n_recommended_to"),
+        F.coalesce(F.try_divide(F.col("n_recommended_to").cast("double"), total), F.lit(0.0)).alias(
+            "share_of_recommendations"
+        ),
+    )
+
+
 def usage_shares_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -397,6 +422,7 @@ __all__ = [
     "holdout_evaluation",
     "legacy_fixed_start_prefs_job",
     "method_comparison",
+    "recommendation_coverage",
     "neighbour_count_sweep",
     "plan_daily",
     "run_daily_job",

@@ -572,6 +572,16 @@ METHOD_COMPARISON_SQL = "\nUNION ALL\n".join(
 )
 
 
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {_daily_ctes('2019-01-01')},
+g AS (SELECT itemid, count(*) AS n_devices FROM train GROUP BY itemid),
+r AS (SELECT itemid, count(*) AS n FROM recs GROUP BY itemid),
+t AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM recs)
+SELECT g.itemid, g.n_devices, coalesce(r.n, 0) AS n_recommended_to,
+       coalesce(r.n / NULLIF((SELECT n FROM t), 0), 0.0) AS share_of_recommendations
+FROM g LEFT JOIN r ON g.itemid = r.itemid"""
+
+
 def _backfill_days():
     first = _dt.date(2018, 12, 2)
     return [(first + _dt.timedelta(days=i)).isoformat() for i in range(31)]
@@ -676,6 +686,7 @@ REFERENCE_SQL = {
     "daily_recommend_metrics": DAILY_METRICS_SQL,
     "daily_llr_recommend_job": LLR_DAILY_RECOMMENDATIONS_SQL,
     "method_comparison": METHOD_COMPARISON_SQL,
+    "recommendation_coverage": RECOMMENDATION_COVERAGE_SQL,
     "recommend_backfill": BACKFILL_SQL,
     "training_similarity": TRAINING_SIMILARITY_SQL,
     "training_neighbours": TRAINING_NEIGHBOURS_SQL,
