@@ -40,7 +40,9 @@ def test_no_python_and_no_cartesian_product(spark, data_dir, job):
 
 
 def test_window_bounds_reach_the_scan(spark, data_dir):
-    plan = physical(daily.daily_recommend_metrics(spark, os.path.join(data_dir, "sf0.001")))
+    config = daily.DailyConfig()
+    usage = daily.load_usage(spark, os.path.join(data_dir, "sf0.001"), since=daily.first_day(config))
+    plan = physical(daily.usage_window(usage, config.as_of, config.train_days))
     assert "GreaterThan(playtime_sum,60)" in plan
     assert "LessThan(playtime_sum,3600)" in plan
     assert "GreaterThanOrEqual(ymd,20181102)" in plan
