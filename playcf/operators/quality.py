@@ -54,21 +54,34 @@ def repeated_rows(df: DataFrame) -> F.Column:
 
 
 def usage_log_quality(raw: DataFrame) -> DataFrame:
-    """One row per rule over a raw ``play_log``: rows meeting it and their share of all rows."""
+    """One row per rule over a raw ``play_log``: rows meeting it and their share of all rows.
+
+    Identical rows meet the same rules, so the log is first grouped into
+    distinct rows with their multiplicity ``k`` (a grouped aggregate that
+    combines map-side); every rule is then a ``k``-weighted conditional sum and
+    repeats are ``sum(k - 1)``.  One scan and one shuffle cover all ten rules.
+    """
+    grouped = raw.groupBy(*raw.columns).agg(F.count("*").alias("_k"))
+    k = F.col("_k")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, k).otherwise(0)), F.lit(0)).cast("long")
+
     day = compact_day("ymd")
     p = F.col("playtime_sum")
-    counts = raw.agg(
-        F.count("*").alias("_total"),
-        _count_if(F.col("onlyid").isNull()).alias("null_user"),
-        _count_if(F.col("packagename").isNull()).alias("null_item"),
-        _count_if(day.isNull()).alias("bad_day"),
-        _count_if(p.isNull()).alias("null_playtime"),
-        _count_if(F.col("open_number").isNull()).alias("null_opens"),
-        _count_if(F.col("open_number") == 0).alias("zero_opens"),
-        _count_if(p <= PLAYTIME_LOW).alias("below_range"),
-        _count_if(p >= PLAYTIME_HIGH).alias("above_range"),
-        _count_if(day.isNotNull() & (F.col("ingest_ts") >= ingest_deadline(day))).alias("late"),
-    ).withColumn("repeat", repeated_rows(raw))
+    counts = grouped.agg(
+        F.coalesce(F.sum(k), F.lit(0)).alias("_total"),
+        weighted(F.col("onlyid").isNull()).alias("null_user"),
+        weighted(F.col("packagename").isNull()).alias("null_item"),
+        weighted(day.isNull()).alias("bad_day"),
+        weighted(p.isNull()).alias("null_playtime"),
+        weighted(F.col("open_number").isNull()).alias("null_opens"),
+        weighted(F.col("open_number") == 0).alias("zero_opens"),
+        weighted(p <= PLAYTIME_LOW).alias("below_range"),
+        weighted(p >= PLAYTIME_HIGH).alias("above_range"),
+        F.coalesce(F.sum(k - 1), F.lit(0)).cast("long").alias("repeat"),
+        weighted(day.isNotNull() & (F.col("ingest_ts") >= ingest_deadline(day))).alias("late"),
+    )
     args = ", ".join(f"'{n}', `{n}`" for n in USAGE_RULES)
     rules = counts.selectExpr("_total", f"stack({len(USAGE_RULES)}, {args}) AS (rule, n_rows)")
     return rules.select(

@@ -196,6 +196,33 @@ def item_similarity(prefs: DataFrame, method: str, block_items: int = BLOCK_ITEM
     return measure(prefs, block_items)
 
 
+MEASURE_COLUMNS = {
+    "cooccurrence": "cooccurrence",
+    "cosine": "cosine",
+    "euclidean": "euclidean",
+    "logLikelihoodSimilar": "log_likelihood",
+}
+
+
+def similarity_by_methods(prefs: DataFrame, methods, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``method, itemid1, itemid2, similar`` for several measure names from one pair aggregation.
+
+    Unknown names give the co-occurrence rows, with a warning.
+    """
+    measures = similarity_all_measures(prefs, block_items)
+    out = None
+    for name in methods:
+        column = MEASURE_COLUMNS.get(name)
+        if column is None:
+            log.warning("unknown similarity method %r; using cooccurrence", name)
+            column = "cooccurrence"
+        rows = measures.where(F.col(column).isNotNull()).select(
+            F.lit(name).alias("method"), "itemid1", "itemid2", F.col(column).alias("similar")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def similarity_all_measures(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All four measures side by side for every ordered pair sharing users."""
     n_all = prefs.select(F.count_distinct("userid").cast("double")).scalar()

@@ -72,12 +72,7 @@ def similarity_by_method(
 
     Unknown names fall back to co-occurrence with a warning.
     """
-    prefs = feed_preferences(spark, source_dir)
-    out = None
-    for name in methods:
-        sims = similarity.item_similarity(prefs, name).select(F.lit(name).alias("method"), "*")
-        out = sims if out is None else out.unionByName(sims)
-    return out
+    return similarity.similarity_by_methods(feed_preferences(spark, source_dir), methods)
 
 
 def capped_user_cooccurrence(

@@ -57,3 +57,46 @@ def test_links_audit(spark):
     got = {r["issue"]: r["n"] for r in item_links_audit(links).collect()}
     assert got == {"self_pair": 1, "null_similar": 1, "repeated_row": 1, "conflicting_pair": 1,
                    "one_way": 1, "above_one": 1}
+
+
+def test_empty_log_reports_every_rule_with_zero(spark):
+    got = usage_log_quality(spark.createDataFrame([], PLAY_LOG)).collect()
+    assert sorted(r["rule"] for r in got) == sorted(
+        ["null_user", "null_item", "bad_day", "null_playtime", "null_opens", "zero_opens",
+         "below_range", "above_range", "repeat", "late"]
+    )
+    assert all(r["n_rows"] == 0 and r["share"] is None for r in got)
+
+
+def test_approximate_reach_within_ten_percent(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from playcf.operators.quality import approx_item_reach
+    from playcf.sources.tables import read_play_log
+
+    raw = read_play_log(spark, os.path.join(data_dir, "sf0.01"))
+    exact = {
+        r["packagename"]: r["n"]
+        for r in raw.where("packagename IS NOT NULL").groupBy("packagename")
+        .agg(F.count_distinct("onlyid").alias("n")).collect()
+    }
+    approx = {r["itemid"]: r["n_devices"] for r in approx_item_reach(raw).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[g] - exact[g]) <= 0.1 * exact[g] for g in exact)
+
+
+def test_load_keeps_valid_rows_and_quarantines_the_rest(spark, data_dir, work_dir):
+    import os
+
+    from playcf.plans.usage import load_usage_log, quarantined_usage
+    from playcf.sources.tables import read_play_log
+
+    src = os.path.join(data_dir, "odd")
+    valid = load_usage_log(spark, src, work_dir=work_dir)
+    bad = quarantined_usage(spark, work_dir)
+    assert valid.count() + bad.count() == read_play_log(spark, src).count()
+    reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"null_user", "null_item", "bad_day", "null_playtime", "null_opens", "negative_value"}
+    assert valid.where("userid IS NULL OR itemid IS NULL OR day IS NULL").count() == 0
