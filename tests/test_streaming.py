@@ -57,3 +57,33 @@ def test_store_stream_equals_batch_merge_in_any_order(spark, small, work_dir):
         os.symlink(os.path.join(path, f), os.path.join(src, f))
     got = store_merge.streaming_store_upsert(spark, src, work_dir=f"{work_dir}/job", max_files_per_trigger=1)
     assert_same(got, con, sql.STORE_UPSERT_SQL)
+
+
+def test_refresh_replaces_only_the_devices_that_played(spark, small, work_dir):
+    from pyspark.sql import functions as F
+
+    from playcf.sources.tables import read_table
+    from playcf.streaming import refresh
+
+    path, _ = small
+    src = os.path.join(work_dir, "src")
+    split_table(path, "play_log", src, 3, order="ingest_ts")
+    for f in ["user_recs.parquet"]:
+        os.symlink(os.path.join(path, f), os.path.join(src, f))
+    store = refresh.streaming_recommendation_refresh(
+        spark, src, work_dir=f"{work_dir}/job", max_files_per_trigger=1
+    )
+    stream_users = {
+        r[0]
+        for r in spark.read.parquet(f"{work_dir}/job/usage").select("userid").distinct().collect()
+    }
+    stored = read_table(spark, src, "user_recs")
+    untouched = stored.where(~F.col("userid").isin(list(stream_users)))
+    kept = store.join(untouched.select("recommid"), "recommid", "left_semi")
+    assert kept.count() == untouched.count()
+    assert store.groupBy("userid", "itemid").count().where("count > 1").count() == 0
+    # a refreshed device's records all come from its last refresh, stamped with that run
+    refreshed = store.where(F.col("userid").isin(list(stream_users)))
+    stamps = refreshed.groupBy("userid").agg(F.count_distinct("timestamp").alias("n"))
+    assert stamps.where("n > 1").count() == 0
+    assert refreshed.where(F.col("timestamp") % 86400 != 0).count() == 0
