@@ -85,12 +85,6 @@ def prefs_time_open_share(log: DataFrame) -> DataFrame:
     return _as_prefs(time_open_share_pref(usage_shares(log)))
 
 
-PREFERENCE_FORMULAS = {
-    "open_share": open_share_pref,
-    "time_open_share": time_open_share_pref,
-}
-
-
 def windowed_open_share_prefs(log: DataFrame, first_days: dict) -> DataFrame:
     """Open-share preferences of several windows from one pass over ``log``.
 

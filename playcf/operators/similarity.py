@@ -32,9 +32,6 @@ log = logging.getLogger(__name__)
 # Items per block when a heavy user's items are split across tasks.
 BLOCK_ITEMS = 2048
 
-METHODS = ("cooccurrence", "cosine", "euclidean", "logLikelihoodSimilar")
-
-
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's shuffle parallelism, for joins whose output outgrows their input."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

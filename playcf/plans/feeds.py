@@ -6,10 +6,7 @@ game; stored links from ``item_links`` reduced to clean, ranked neighbours.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playcf.operators import quality, similarity
 from playcf.operators.recommend import (
@@ -24,8 +21,6 @@ from playcf.plans.daily import staged_links
 from playcf.sources.feeds import clean_links, current_preferences
 from playcf.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Run stamp of the feed-driven recommenders: 2019-01-01 00:00 UTC.
 FEED_RUN_TS = 1546300800
 # Names tried by ``similarity_by_method``; the last is not a known measure.
