@@ -9,6 +9,7 @@ later steps read back, which also keeps lineage short.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,10 @@ def _day_delta(presence: DataFrame, dropped_day: dt.date) -> tuple[DataFrame, Da
     return pairs, items
 
 
-def _apply(half: DataFrame, items: DataFrame, dpairs: DataFrame, ditems: DataFrame):
+def _subtract(half: DataFrame, items: DataFrame, dpairs: DataFrame, ditems: DataFrame):
+    """Counts minus summed drops; pairs and games that reach zero disappear."""
+    dpairs = dpairs.groupBy("itemid1", "itemid2").agg(F.sum("n_drop").alias("n_drop"))
+    ditems = ditems.groupBy("itemid").agg(F.sum("n_drop").alias("n_drop"))
     half = (
         half.join(dpairs, ["itemid1", "itemid2"], "left")
         .select("itemid1", "itemid2", (F.col("n_shared") - F.coalesce("n_drop", F.lit(0))).alias("n_shared"))
@@ -151,6 +155,29 @@ def _apply(half: DataFrame, items: DataFrame, dpairs: DataFrame, ditems: DataFra
     return half, items
 
 
+_DROP_PAIRS = T.StructType(_HALF.fields[:2] + [T.StructField("n_drop", T.LongType())])
+_DROP_ITEMS = T.StructType([T.StructField("itemid", T.StringType()), T.StructField("n_drop", T.LongType())])
+
+
+def counts_state(spark: SparkSession, work: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Half pair counts and game counts after ``day`` of a sliding-count run in ``work``.
+
+    The state is the last full snapshot on or before ``day`` minus the daily
+    drops recorded after it.
+    """
+    progress = json.loads(read_marker(spark, f"{work}/progress") or "{}")
+    bases = sorted(dt.date.fromisoformat(b) for b in progress.get("bases", []))
+    base = max(b for b in bases if b <= day)
+    half = spark.read.schema(_HALF).parquet(f"{work}/base/{base.isoformat()}/pairs")
+    items = spark.read.schema(_ITEMS).parquet(f"{work}/base/{base.isoformat()}/items")
+    later = [base + dt.timedelta(days=i) for i in range(1, (day - base).days + 1)]
+    if not later:
+        return half, items
+    dpairs = spark.read.schema(_DROP_PAIRS).parquet(*[f"{work}/delta/{d.isoformat()}/pairs" for d in later])
+    ditems = spark.read.schema(_DROP_ITEMS).parquet(*[f"{work}/delta/{d.isoformat()}/items" for d in later])
+    return _subtract(half, items, dpairs, ditems)
+
+
 def incremental_cooccurrence_counts(
     spark: SparkSession,
     source_dir: str,
@@ -159,14 +186,18 @@ def incremental_cooccurrence_counts(
     days: int = 60,
     work_dir: str | None = None,
     stop_after: int | None = None,
+    compact_every: int = 7,
 ) -> DataFrame:
     """Shared-device counts per game pair over a 60-day window, stepped one day at a time.
 
-    The first day is a full count; each later day subtracts only the pairs
-    whose last shared day left the window.  The counts after every day are
-    written to ``state/<as_of>`` and the day is recorded in ``progress``; a
-    rerun in the same ``work_dir`` resumes after the last completed day.
-    ``stop_after`` ends the run after that many new days (for planned pauses).
+    The first day is a full count, written as a snapshot.  Each later day
+    records only the counts that leave the window (pairs whose last shared day
+    is the day that drops out), which is small next to the whole table; every
+    ``compact_every`` days the running state is written as a new snapshot.  The
+    counts after any completed day are the last snapshot minus the later daily
+    drops (``counts_state``).  ``progress`` records the last completed day and
+    the snapshots, so a rerun in the same ``work_dir`` resumes after the last
+    completed day.  ``stop_after`` ends the run after that many new days.
 
     Returns the final state: ordered pairs with ``n_shared``, ``n_1``, ``n_2``.
     """
@@ -174,43 +205,39 @@ def incremental_cooccurrence_counts(
     steps = _days(first_as_of, last_as_of)
     cutoffs = {d: d - dt.timedelta(days=days) for d in steps}
     presence = _presence(spark, source_dir, cutoffs[steps[0]], f"{work}/presence")
+    progress = json.loads(read_marker(spark, f"{work}/progress") or "{}")
+    done_day = dt.date.fromisoformat(progress["done"]) if progress.get("done") else None
+    bases = list(progress.get("bases", []))
 
-    def state_path(day: dt.date) -> str:
-        return f"{work}/state/{day.isoformat()}"
-
-    def read_state(day: dt.date):
-        return (
-            spark.read.schema(_HALF).parquet(f"{state_path(day)}/pairs"),
-            spark.read.schema(_ITEMS).parquet(f"{state_path(day)}/items"),
-        )
-
-    def write_state(day: dt.date, half: DataFrame, items: DataFrame) -> None:
-        half.write.mode("overwrite").parquet(f"{state_path(day)}/pairs")
-        items.write.mode("overwrite").parquet(f"{state_path(day)}/items")
-        write_marker(spark, f"{work}/progress", day.isoformat())
+    def record(day: dt.date) -> None:
+        write_marker(spark, f"{work}/progress", json.dumps({"done": day.isoformat(), "bases": bases}))
 
-    last_done = read_marker(spark, f"{work}/progress")
-    done_day = dt.date.fromisoformat(last_done) if last_done else None
     new_days = 0
-    for day in steps:
+    for i, day in enumerate(steps):
         if done_day is not None and day <= done_day:
             continue
         if stop_after is not None and new_days >= stop_after:
             break
         if done_day is None:
             half, items = _full_count(presence, cutoffs[day])
+            half.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/pairs")
+            items.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/items")
+            bases.append(day.isoformat())
         else:
-            half, items = read_state(done_day)
-            dropped = cutoffs[done_day]
-            while dropped < cutoffs[day]:
-                dpairs, ditems = _day_delta(presence, dropped)
-                half, items = _apply(half, items, dpairs, ditems)
-                dropped += dt.timedelta(days=1)
-        write_state(day, half, items)
+            dpairs, ditems = _day_delta(presence, cutoffs[done_day])
+            dpairs.write.mode("overwrite").parquet(f"{work}/delta/{day.isoformat()}/pairs")
+            ditems.write.mode("overwrite").parquet(f"{work}/delta/{day.isoformat()}/items")
+            if i % compact_every == 0:
+                record(day)
+                half, items = counts_state(spark, work, day)
+                half.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/pairs")
+                items.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/items")
+                bases.append(day.isoformat())
+        record(day)
         done_day = day
         new_days += 1
 
-    half, items = read_state(done_day)
+    half, items = counts_state(spark, work, done_day)
     return counts_view(half, items)
 
 

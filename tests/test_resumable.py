@@ -32,17 +32,14 @@ def test_backfill_resumes_without_doubling(spark, data_dir, work_dir):
 
 def test_sliding_counts_equal_a_recount_after_every_step(spark, data_dir, work_dir):
     src = os.path.join(data_dir, "sf0.001")
-    args = dict(first_as_of="2018-12-20", last_as_of="2019-01-01", work_dir=work_dir)
+    args = dict(first_as_of="2018-12-20", last_as_of="2019-01-01", work_dir=work_dir, compact_every=3)
     backfill.incremental_cooccurrence_counts(spark, src, stop_after=4, **args)
     final = backfill.incremental_cooccurrence_counts(spark, src, **args)
     presence = spark.read.parquet(f"{work_dir}/presence")
     cols = ["itemid1", "itemid2", "n_shared", "n_1", "n_2"]
-    for as_of in [dt.date(2018, 12, 23), dt.date(2019, 1, 1)]:
+    for as_of in [dt.date(2018, 12, 20), dt.date(2018, 12, 23), dt.date(2018, 12, 27), dt.date(2019, 1, 1)]:
         half, items = backfill._full_count(presence, as_of - dt.timedelta(days=60))
         recount = backfill.counts_view(half, items)
-        stepped = backfill.counts_view(
-            spark.read.parquet(f"{work_dir}/state/{as_of.isoformat()}/pairs"),
-            spark.read.parquet(f"{work_dir}/state/{as_of.isoformat()}/items"),
-        )
+        stepped = backfill.counts_view(*backfill.counts_state(spark, work_dir, as_of))
         assert sorted_rows(stepped, cols) == sorted_rows(recount, cols)
     assert sorted_rows(final, cols) == sorted_rows(recount, cols)
