@@ -41,7 +41,7 @@ from playcf.operators.recommend import (
 )
 from playcf.operators.similarity import item_similarity, similarity_all_measures
 from playcf.session import job_dir, stage_table
-from playcf.sinks.writers import KeyedStore, replace_parquet
+from playcf.sinks.writers import KeyedStore, replace_parquet, save_usage_shares, upsert_recommendations
 from playcf.sources.tables import read_play_log
 from playcf.sources.usage_log import read_usage_log
 
@@ -175,9 +175,9 @@ def run_daily_job(
     usage = load_usage(spark, source_dir, since=first_day(config))
     plan = plan_daily(usage, config)
     shares = open_share_pref(usage_shares(usage_window(usage, config.as_of, config.recent_days)))
-    replace_parquet(shares, f"{work}/user_game_level")
+    save_usage_shares(shares, f"{work}/user_game_level")
     recs = replace_parquet(plan.recommendations, f"{work}/runs/as_of={config.as_of}")
-    KeyedStore(spark, f"{work}/users_recomm", keys=("recommid",)).write(recs)
+    upsert_recommendations(recs, f"{work}/users_recomm")
     if report:
         metrics = precision_recall(recs, plan.recent).first()
         log.warning("daily run %s (%s): %s", config.as_of, config.method, metrics.asDict())
@@ -185,6 +185,21 @@ def run_daily_job(
     return recs
 
 
+def run_pipeline(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    train_days: int = 60,
+    recent_days: int = 10,
+    method: str = "cooccurrence",
+    k: int = 8,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The whole daily run with every parameter exposed (see ``run_daily_job``)."""
+    config = DailyConfig(as_of=as_of, train_days=train_days, recent_days=recent_days, k=k, method=method)
+    return run_daily_job(spark, source_dir, config, work_dir)
+
+
 def daily_recommend_job(
     spark: SparkSession,
     source_dir: str,
@@ -426,6 +441,7 @@ __all__ = [
     "neighbour_count_sweep",
     "plan_daily",
     "run_daily_job",
+    "run_pipeline",
     "training_neighbours",
     "training_similarity",
     "users_without_recommendations",

@@ -1,6 +1,23 @@
 """Table writers: snapshots, text tables and keyed recommendation stores."""
 
 from playcf.sinks.snapshots import SnapshotTable
-from playcf.sinks.writers import KeyedStore, append_text_table, replace_parquet, write_elasticsearch
+from playcf.sinks.writers import (
+    KeyedStore,
+    append_text_table,
+    expire_recommendations,
+    replace_parquet,
+    save_usage_shares,
+    upsert_recommendations,
+    write_elasticsearch,
+)
 
-__all__ = ["KeyedStore", "SnapshotTable", "append_text_table", "replace_parquet", "write_elasticsearch"]
+__all__ = [
+    "KeyedStore",
+    "SnapshotTable",
+    "append_text_table",
+    "expire_recommendations",
+    "replace_parquet",
+    "save_usage_shares",
+    "upsert_recommendations",
+    "write_elasticsearch",
+]

@@ -1,8 +1,9 @@
 """Sinks for preferences and recommendations.
 
-* ``replace_parquet``      -- replace a Parquet table (the usage shares table)
+* ``replace_parquet`` / ``save_usage_shares`` -- replace a Parquet table
 * ``append_text_table``    -- tab-delimited text table of user, game and score
-* ``KeyedStore``           -- recommendation store keyed by record id or pair
+* ``KeyedStore`` / ``upsert_recommendations`` / ``expire_recommendations``
+                           -- recommendation store keyed by record id or pair
 * ``write_elasticsearch``  -- the same documents to an Elasticsearch index
 
 Errors are never swallowed: a failed write fails the job.
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playcf.operators.store import RECORD_COLUMNS, upsert
+from playcf.operators.store import RECORD_COLUMNS, expire, upsert
 from playcf.sinks.snapshots import SnapshotTable
 from playcf.sources.schemas import RECOMMENDATIONS
 
@@ -34,6 +35,22 @@ def replace_parquet(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_usage_shares(shares: DataFrame, path: str) -> DataFrame:
+    """Replace the usage shares table (all share columns, plus pref when present)."""
+    return replace_parquet(shares, path)
+
+
+def upsert_recommendations(recs: DataFrame, store_root: str, keys=("recommid",)) -> DataFrame:
+    """Write recommendations into the keyed store at ``store_root``; returns the new snapshot."""
+    return KeyedStore(recs.sparkSession, store_root, keys).write(recs)
+
+
+def expire_recommendations(store_root: str, spark: SparkSession, as_of, days: int = 30) -> DataFrame:
+    """Rewrite the store at ``store_root`` without records older than ``days`` before ``as_of``."""
+    store = KeyedStore(spark, store_root)
+    return store.replace(expire(store.read(), as_of, days))
+
+
 def append_text_table(df: DataFrame, path: str) -> DataFrame:
     """Append ``userid, itemid, pref`` (as 32-bit float) to a tab-delimited text table.
 
