@@ -10,7 +10,7 @@ taken as doubles so that large totals neither overflow nor lose the sign.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # G2 values this close to zero are rounding noise of the entropy terms.
@@ -39,16 +39,39 @@ def entropy(*xs: Column | str) -> Column:
     return h
 
 
+def g_squared_raw(k11, k12, k21, k22) -> Column:
+    """2 * (H(rows) + H(columns) - H(cells)), before clipping and validity checks."""
+    a, b, c, d = (_c(k).cast("double") for k in (k11, k12, k21, k22))
+    return 2.0 * (entropy(a + b, c + d) + entropy(a + c, b + d) - entropy(a, b, c, d))
+
+
+def clip_g_squared(raw: Column | str, valid: Column | str) -> Column:
+    """G2 from its raw value: 0 below ``ZERO_TOLERANCE``, NULL where ``valid`` is not true."""
+    r = _c(raw)
+    return F.when(_c(valid), F.when(r < ZERO_TOLERANCE, F.lit(0.0)).otherwise(r))
+
+
+def counts_valid(k11, k12, k21, k22) -> Column:
+    """True when all four counts are known and not negative."""
+    a, b, c, d = (_c(k) for k in (k11, k12, k21, k22))
+    return (a >= 0) & (b >= 0) & (c >= 0) & (d >= 0)
+
+
 def g_squared(k11, k12, k21, k22) -> Column:
     """G2 of the counts; NULL when any count is NULL or negative."""
-    a, b, c, d = (_c(k).cast("double") for k in (k11, k12, k21, k22))
-    row = entropy(a + b, c + d)
-    col = entropy(a + c, b + d)
-    mat = entropy(a, b, c, d)
-    raw = 2.0 * (row + col - mat)
-    valid = (a >= 0) & (b >= 0) & (c >= 0) & (d >= 0)
-    clipped = F.when(raw < ZERO_TOLERANCE, F.lit(0.0)).otherwise(raw)
-    return F.when(valid, clipped)
+    return clip_g_squared(g_squared_raw(k11, k12, k21, k22), counts_valid(k11, k12, k21, k22))
+
+
+def with_g_squared(df: DataFrame, k11: str, k12: str, k21: str, k22: str, out: str = "g2") -> DataFrame:
+    """``df`` plus column ``out`` = G2 of four count columns.
+
+    The raw value is a column of its own, so the long entropy expression is
+    evaluated once per row rather than once per reference.
+    """
+    staged = df.withColumn("_g2_raw", g_squared_raw(k11, k12, k21, k22)).withColumn(
+        "_g2_ok", counts_valid(k11, k12, k21, k22)
+    )
+    return staged.withColumn(out, clip_g_squared("_g2_raw", "_g2_ok")).drop("_g2_raw", "_g2_ok")
 
 
 def squash(g2: Column | str) -> Column:

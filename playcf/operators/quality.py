@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcf.functions.dates import compact_day, ingest_deadline
-from playcf.functions.llr import g_squared, squash
+from playcf.functions.llr import squash, with_g_squared
 from playcf.operators.filters import PLAYTIME_HIGH, PLAYTIME_LOW
 
 USAGE_RULES = (
@@ -166,5 +166,4 @@ def item_links_audit(links: DataFrame) -> DataFrame:
 
 def llr_score(counts: DataFrame, k11="k11", k12="k12", k21="k21", k22="k22") -> DataFrame:
     """Add ``g2`` and ``similar = 1 - 1 / (1 + g2)`` to each row of 2x2 counts."""
-    g2 = g_squared(k11, k12, k21, k22)
-    return counts.withColumn("g2", g2).withColumn("similar", squash(F.col("g2")))
+    return with_g_squared(counts, k11, k12, k21, k22).withColumn("similar", squash(F.col("g2")))

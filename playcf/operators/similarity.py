@@ -25,7 +25,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcf.functions.llr import g_squared, squash
+from playcf.functions.llr import squash, with_g_squared
 
 log = logging.getLogger(__name__)
 
@@ -131,13 +131,23 @@ def euclidean_expr() -> Column:
     return F.col("n_shared") / (F.lit(1.0) + F.sqrt(F.col("sq_diff")))
 
 
-def log_likelihood_expr(n_all: Column) -> Column:
-    """1 - 1 / (1 + G2) of the pair's 2x2 table of user counts."""
+def with_log_likelihood(half: DataFrame, n_all: Column, out: str = "log_likelihood") -> DataFrame:
+    """Add ``out`` = 1 - 1 / (1 + G2) of each pair's 2x2 table of user counts.
+
+    k11 = k, k12 = n_j - k, k21 = n_i - k, k22 = N - n_i - n_j + k.  The cells
+    and the raw statistic are columns of their own, so the entropy terms are
+    computed once per pair.
+    """
     k = F.col("n_shared")
-    k12 = F.col("n_2") - k
-    k21 = F.col("n_1") - k
-    k22 = n_all - F.col("n_1") - F.col("n_2") + k
-    return squash(g_squared(k, k12, k21, k22))
+    cells = half.withColumn("_n_all", n_all).select(
+        "*",
+        k.cast("double").alias("_k11"),
+        (F.col("n_2") - k).cast("double").alias("_k12"),
+        (F.col("n_1") - k).cast("double").alias("_k21"),
+        (F.col("_n_all") - F.col("n_1") - F.col("n_2") + k).cast("double").alias("_k22"),
+    )
+    scored = with_g_squared(cells, "_k11", "_k12", "_k21", "_k22", out="_g2")
+    return scored.withColumn(out, squash(F.col("_g2"))).drop("_n_all", "_k11", "_k12", "_k21", "_k22", "_g2")
 
 
 def mirror(half: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -148,11 +158,22 @@ def mirror(half: DataFrame, value_cols: list[str]) -> DataFrame:
     return half.select(F.inline(F.array(fwd, back)))
 
 
-def _similarity(prefs: DataFrame, expr: Column, block_items: int) -> DataFrame:
-    half = pair_sums(prefs, block_items).select(
-        "itemid1", "itemid2", expr.alias("similar")
-    )
-    return mirror(half.where(F.col("similar").isNotNull()), ["similar"])
+def _similarity(
+    prefs: DataFrame, expr: Column, block_items: int, keep: Column | None = None
+) -> DataFrame:
+    """Mirror ``expr`` over the pair table; ``keep`` is a cheap condition on the pair sums.
+
+    Filtering on the pair sums, not on the computed value, keeps Spark from
+    evaluating a long expression twice (once in the filter, once in the projection).
+    """
+    half = pair_sums(prefs, block_items)
+    if keep is not None:
+        half = half.where(keep)
+    return mirror(half.select("itemid1", "itemid2", expr.alias("similar")), ["similar"])
+
+
+def _nonzero_norms() -> Column:
+    return (F.col("q_1") != 0) & (F.col("q_2") != 0)
 
 
 def sim_cooccurrence(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -162,7 +183,7 @@ def sim_cooccurrence(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFr
 
 def sim_cosine(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Cosine of the items' preference vectors; items with zero norm give no rows."""
-    return _similarity(prefs, cosine_expr(), block_items)
+    return _similarity(prefs, cosine_expr(), block_items, keep=_nonzero_norms())
 
 
 def sim_euclidean(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -171,9 +192,13 @@ def sim_euclidean(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame
 
 
 def sim_log_likelihood(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Log-likelihood-ratio similarity; N counts every distinct user, single-item ones too."""
+    """Log-likelihood-ratio similarity; N counts every distinct user, single-item ones too.
+
+    Pair counts are never negative here, so every pair has a value.
+    """
     n_all = prefs.select(F.count_distinct("userid").cast("double")).scalar()
-    return _similarity(prefs, log_likelihood_expr(n_all), block_items)
+    half = with_log_likelihood(pair_sums(prefs, block_items), n_all, out="similar")
+    return mirror(half.select("itemid1", "itemid2", "similar"), ["similar"])
 
 
 SIMILARITY_MEASURES = {
@@ -223,14 +248,14 @@ def similarity_by_methods(prefs: DataFrame, methods, block_items: int = BLOCK_IT
 def similarity_all_measures(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All four measures side by side for every ordered pair sharing users."""
     n_all = prefs.select(F.count_distinct("userid").cast("double")).scalar()
-    half = pair_sums(prefs, block_items).select(
+    half = with_log_likelihood(pair_sums(prefs, block_items), n_all).select(
         "itemid1",
         "itemid2",
         "n_shared",
         cooccurrence_expr().alias("cooccurrence"),
         cosine_expr().alias("cosine"),
         euclidean_expr().alias("euclidean"),
-        log_likelihood_expr(n_all).alias("log_likelihood"),
+        "log_likelihood",
     )
     return mirror(half, ["n_shared", "cooccurrence", "cosine", "euclidean", "log_likelihood"])
 
