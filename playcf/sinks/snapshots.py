@@ -110,13 +110,15 @@ class SnapshotTable:
             df = self.spark.createDataFrame([], self.schema)
         return df
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return that version, read back.
+    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the next (or the given) version and return it, read back.
 
-        Reading back cuts the lineage: later steps start from the written files.
+        An explicit ``version`` lets a replayed step overwrite its own
+        unfinished attempt.  Reading back cuts the lineage: later steps start
+        from the written files.
         """
         current = self.versions()
-        nxt = (current[-1] + 1) if current else 1
+        nxt = version if version is not None else ((current[-1] + 1) if current else 1)
         path = self._path(nxt)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("overwrite" if version is not None else "errorifexists").parquet(path)
         return self.read(nxt)

@@ -2,8 +2,9 @@
 
 The stream is the ingestion stream's on-time, de-duplicated rows with known
 device and game.  Each micro-batch is reduced to partial totals per
-(day, userid, itemid) and appended under its batch id; the totals table is
-the sum of those partials, compacted into a snapshot at the end of each run.
+(day, userid, itemid) and appended under its batch id, then folded into the
+totals table, a snapshot-versioned table whose version number records the
+batches it holds.
 Sums are associative, so the result is the same whatever the micro-batch
 boundaries, and appends keyed by batch id make replays after a restart
 harmless.  Late rows are never admitted, so no total changes after its day's
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playcf.session import job_dir
-from playcf.sinks.snapshots import SnapshotTable
-from playcf.streaming.common import read_batches, run_available, write_batch
+from playcf.sinks.snapshots import SnapshotTable, path_exists
+from playcf.streaming.common import batch_path, run_available, write_batch
 from playcf.streaming.ingest import deduplicated_usage_stream
 
 TOTALS = T.StructType(
@@ -60,19 +61,51 @@ def combine_totals(parts: DataFrame) -> DataFrame:
     )
 
 
+def fold_partials(table: SnapshotTable, partials_root: str, upto: int) -> None:
+    """Fold the partial totals of batches up to ``upto`` into the totals table.
+
+    Version ``v`` of the table holds batches ``0 .. v - 1``; a replayed batch
+    finds its version written (or overwrites an unfinished one), so no batch
+    is counted twice.
+    """
+    spark = table.spark
+    versions = table.versions()
+    done = versions[-1] if versions else 0
+    if done > upto:
+        return
+    paths = [batch_path(partials_root, b) for b in range(done, upto + 1)]
+    paths = [p for p in paths if path_exists(spark, f"{p}/_SUCCESS")]
+    parts = spark.read.schema(TOTALS).parquet(*paths) if paths else spark.createDataFrame([], TOTALS)
+    current = table.read() if versions else spark.createDataFrame([], TOTALS)
+    table.commit(combine_totals(current.unionByName(parts)), version=upto + 1)
+
+
 def streaming_daily_usage(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 1,
 ) -> DataFrame:
-    """Run the daily-totals stream over all available input and return the totals table."""
+    """Run the daily-totals stream over all available input and return the totals table.
+
+    Every micro-batch appends its partial totals; every ``compact_every``
+    batches (and at the end of the run) they are folded into the totals table,
+    which is rewritten as a new snapshot.
+    """
     work = work_dir or job_dir(spark, "streaming_daily_usage")
+    table = SnapshotTable(spark, f"{work}/totals", TOTALS)
+    partials = f"{work}/partials"
+    last = {"batch": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_partial_totals(usage_rows(batch)), f"{work}/partials", batch_id)
+        write_batch(_partial_totals(usage_rows(batch)), partials, batch_id)
+        last["batch"] = batch_id
+        if (batch_id + 1) % compact_every == 0:
+            fold_partials(table, partials, batch_id)
 
     stream = deduplicated_usage_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    table = SnapshotTable(spark, f"{work}/totals", TOTALS)
-    return table.commit(combine_totals(read_batches(spark, f"{work}/partials", TOTALS)))
+    if last["batch"] is not None:
+        fold_partials(table, partials, last["batch"])
+    return table.read_or_empty()

@@ -41,11 +41,14 @@ def test_ingest_is_the_same_across_batches_and_restarts(spark, small, work_dir):
     assert got.count() + side.count() == total
 
 
-def test_daily_totals_stream(spark, small, work_dir):
+def test_daily_totals_stream_across_a_restart(spark, small, work_dir):
     path, con = small
     src = os.path.join(work_dir, "src")
-    split_table(path, "play_log", src, 4, order="ingest_ts")
-    got = daily_usage.streaming_daily_usage(spark, src, work_dir=f"{work_dir}/job", max_files_per_trigger=1)
+    args = dict(work_dir=f"{work_dir}/job", max_files_per_trigger=1, compact_every=2)
+    split_table(path, "play_log", src, 5, order="ingest_ts", upto=3)
+    daily_usage.streaming_daily_usage(spark, src, **args)
+    split_table(path, "play_log", src, 5, order="ingest_ts")
+    got = daily_usage.streaming_daily_usage(spark, src, **args)
     assert_same(got, con, sql.STREAMED_DAILY_TOTALS_SQL)
 
 
