@@ -58,8 +58,11 @@ def test_store_stream_equals_batch_merge_in_any_order(spark, small, work_dir):
     split_table(path, "rec_updates", src, 4, order=[("timestamp", "descending")])
     for f in ["user_recs.parquet"]:
         os.symlink(os.path.join(path, f), os.path.join(src, f))
-    got = store_merge.streaming_store_upsert(spark, src, work_dir=f"{work_dir}/job", max_files_per_trigger=1)
+    args = dict(work_dir=f"{work_dir}/job", max_files_per_trigger=1, compact_every=3)
+    got = store_merge.streaming_store_upsert(spark, src, **args)
     assert_same(got, con, sql.STORE_UPSERT_SQL)
+    again = store_merge.streaming_store_upsert(spark, src, **args)
+    assert_same(again, con, sql.STORE_UPSERT_SQL)
 
 
 def test_refresh_replaces_only_the_devices_that_played(spark, small, work_dir):
