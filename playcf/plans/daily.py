@@ -318,6 +318,40 @@ def recommendation_coverage(
     )
 
 
+def neighbour_drift(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    previous: str = "2018-12-31",
+    k: int = 8,
+) -> DataFrame:
+    """How much each game's neighbour list changed between two daily runs.
+
+    One row per game with neighbours in either run: list sizes, neighbours in
+    common and their Jaccard index (1 = unchanged).  A sudden drop flags
+    games whose recommendations churn from one day to the next.
+    """
+    usage = load_usage(spark, source_dir, since=first_day(DailyConfig(as_of=min(as_of, previous))))
+    now = plan_daily(usage, DailyConfig(as_of=as_of, k=k)).neighbours.select("itemid1", "itemid2")
+    before = plan_daily(usage, DailyConfig(as_of=previous, k=k)).neighbours.select("itemid1", "itemid2")
+    both = now.withColumn("_now", F.lit(1)).join(
+        before.withColumn("_before", F.lit(1)), ["itemid1", "itemid2"], "full"
+    )
+    counts = both.groupBy("itemid1").agg(
+        F.count("_now").alias("n_now"),
+        F.count("_before").alias("n_before"),
+        F.count(F.when(F.col("_now").isNotNull() & F.col("_before").isNotNull(), 1)).alias("n_common"),
+    )
+    union = F.col("n_now") + F.col("n_before") - F.col("n_common")
+    return counts.select(
+        F.col("itemid1").alias("itemid"),
+        "n_now",
+        "n_before",
+        "n_common",
+        (F.col("n_common").cast("double") / union).alias("jaccard"),
+    )
+
+
 def usage_shares_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -437,6 +471,7 @@ __all__ = [
     "holdout_evaluation",
     "legacy_fixed_start_prefs_job",
     "method_comparison",
+    "neighbour_drift",
     "recommendation_coverage",
     "neighbour_count_sweep",
     "plan_daily",

@@ -582,6 +582,29 @@ SELECT g.itemid, g.n_devices, coalesce(r.n, 0) AS n_recommended_to,
 FROM g LEFT JOIN r ON g.itemid = r.itemid"""
 
 
+def _neighbours_sql(as_of: str, name: str) -> str:
+    day = _dt.date.fromisoformat(as_of)
+    train_first = (day - _dt.timedelta(days=60)).isoformat()
+    return f"""
+{open_share_prefs_sql(f'{name}_train', train_first)},
+{cooccurrence_sql(f'{name}_train', f'{name}_sims')},
+{top_neighbours_sql(f'{name}_sims', name)}"""
+
+
+NEIGHBOUR_DRIFT_SQL = f"""
+WITH {_neighbours_sql('2019-01-01', 'nb_now')},
+{_neighbours_sql('2018-12-31', 'nb_before')},
+b AS (
+  SELECT coalesce(a.itemid1, c.itemid1) AS itemid, a.itemid2 AS now2, c.itemid2 AS before2
+  FROM nb_now a FULL JOIN nb_before c ON a.itemid1 = c.itemid1 AND a.itemid2 = c.itemid2),
+g AS (
+  SELECT itemid, count(now2) AS n_now, count(before2) AS n_before,
+         count(*) FILTER (WHERE now2 IS NOT NULL AND before2 IS NOT NULL) AS n_common
+  FROM b GROUP BY itemid)
+SELECT itemid, n_now, n_before, n_common, CAST(n_common AS DOUBLE) / (n_now + n_before - n_common) AS jaccard
+FROM g"""
+
+
 def _backfill_days():
     first = _dt.date(2018, 12, 2)
     return [(first + _dt.timedelta(days=i)).isoformat() for i in range(31)]
@@ -687,6 +710,7 @@ REFERENCE_SQL = {
     "daily_llr_recommend_job": LLR_DAILY_RECOMMENDATIONS_SQL,
     "method_comparison": METHOD_COMPARISON_SQL,
     "recommendation_coverage": RECOMMENDATION_COVERAGE_SQL,
+    "neighbour_drift": NEIGHBOUR_DRIFT_SQL,
     "recommend_backfill": BACKFILL_SQL,
     "training_similarity": TRAINING_SIMILARITY_SQL,
     "training_neighbours": TRAINING_NEIGHBOURS_SQL,

@@ -26,6 +26,7 @@ JOBS = [
     (daily.daily_llr_recommend_job, sql.LLR_DAILY_RECOMMENDATIONS_SQL),
     (daily.method_comparison, sql.METHOD_COMPARISON_SQL),
     (daily.recommendation_coverage, sql.RECOMMENDATION_COVERAGE_SQL),
+    (daily.neighbour_drift, sql.NEIGHBOUR_DRIFT_SQL),
     (daily.daily_unseen_job, sql.UNSEEN_DAILY_SQL),
     (daily.training_similarity, sql.TRAINING_SIMILARITY_SQL),
     (daily.training_neighbours, sql.TRAINING_NEIGHBOURS_SQL),
