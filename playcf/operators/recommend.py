@@ -146,13 +146,15 @@ def top_n_per_user(scores: DataFrame, n: int, rank_places: int | None = None) ->
 def top_fraction_per_user(scores: DataFrame, fraction: float = 0.5) -> DataFrame:
     """The best ``floor(c * fraction)`` of each user's ``c`` candidates.
 
-    The count and the rank share one partitioning and one sort.
+    The count uses the rank's ordering with a whole-partition frame, so both
+    are computed by one window operator over one sort.
     """
-    everyone = Window.partitionBy("userid")
+    ordered = _by_score()
+    everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     keep = F.floor(F.col("_c") * F.lit(float(fraction)))
     return (
         scores.withColumn("_c", F.count("*").over(everyone))
-        .withColumn("_rank", F.row_number().over(_by_score()))
+        .withColumn("_rank", F.row_number().over(ordered))
         .where(F.col("_rank") <= keep)
         .drop("_c", "_rank")
     )

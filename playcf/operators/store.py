@@ -85,10 +85,11 @@ def top_n_stored(recs: DataFrame, n: int = 3) -> DataFrame:
 
 def top_fraction_stored(recs: DataFrame, fraction: float = 0.5) -> DataFrame:
     """Each user's best ``floor(c * fraction)`` of ``c`` stored records, rows unchanged."""
-    everyone = Window.partitionBy("userid")
+    ordered = _stored_order()
+    everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         recs.withColumn("_c", F.count("*").over(everyone))
-        .withColumn("_rank", F.row_number().over(_stored_order()))
+        .withColumn("_rank", F.row_number().over(ordered))
         .where(F.col("_rank") <= F.floor(F.col("_c") * F.lit(float(fraction))))
         .drop("_c", "_rank")
     )
