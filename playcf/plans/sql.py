@@ -2,7 +2,7 @@
 
 Each constant is one self-contained query over views named after the source
 tables (``play_log``, ``user_prefs``, ``item_links``, ``user_recs``,
-``rec_updates``, ``llr_counts``).  They are written for clarity, not speed,
+``rec_updates``, ``llr_counts``), named for what it computes.  They are written for clarity, not speed,
 and the tests compare the Spark jobs with them on small tables.
 
 Spark's ``bround`` rounds a double's shortest decimal form half-even; the
@@ -686,70 +686,3 @@ SELECT t.userid, t.truth_items, t.n_truth, r.rec_items, r.n_recs, CAST(coalesce(
 FROM t JOIN r ON t.userid = r.userid LEFT JOIN h ON h.userid = t.userid"""
 
 STORED_METRICS_SQL = f"WITH {_TRUTH},{metrics_sql('user_recs', 'truth')}\nSELECT * FROM metrics"
-
-# Query name -> reference SQL.
-REFERENCE_SQL = {
-    "read_usage_log": READ_USAGE_LOG_SQL,
-    "filter_lookback": LOOKBACK_ROWS_SQL,
-    "filter_playtime": PLAYTIME_BOUNDED_ROWS_SQL,
-    "user_item_totals": WINDOW_ITEM_TOTALS_SQL,
-    "user_totals": WINDOW_USER_TOTALS_SQL,
-    "usage_shares": WINDOW_SHARES_SQL,
-    "prefs_open_share": OPEN_SHARE_PREFS_SQL,
-    "prefs_time_open_share": TIME_OPEN_SHARE_PREFS_SQL,
-    "usage_shares_refresh": SHARES_REFRESH_SQL,
-    "legacy_fixed_start_prefs_job": LEGACY_PREFS_SQL,
-    "load_usage_log": VALID_USAGE_SQL,
-    "usage_log_quality": USAGE_QUALITY_SQL,
-    "dedupe_usage_log": DEDUPED_USAGE_SQL,
-    "device_id_variants": DEVICE_SPELLINGS_SQL,
-    "streaming_usage_ingest": INGESTED_USAGE_SQL,
-    "streaming_daily_usage": STREAMED_DAILY_TOTALS_SQL,
-    "daily_recommend_job": DAILY_RECOMMENDATIONS_SQL,
-    "daily_recommend_metrics": DAILY_METRICS_SQL,
-    "daily_llr_recommend_job": LLR_DAILY_RECOMMENDATIONS_SQL,
-    "method_comparison": METHOD_COMPARISON_SQL,
-    "recommendation_coverage": RECOMMENDATION_COVERAGE_SQL,
-    "neighbour_drift": NEIGHBOUR_DRIFT_SQL,
-    "recommend_backfill": BACKFILL_SQL,
-    "training_similarity": TRAINING_SIMILARITY_SQL,
-    "training_neighbours": TRAINING_NEIGHBOURS_SQL,
-    "daily_unseen_job": UNSEEN_DAILY_SQL,
-    "users_without_recommendations": USERS_WITHOUT_RECOMMENDATIONS_SQL,
-    "holdout_evaluation": HOLDOUT_METRICS_SQL,
-    "neighbour_count_sweep": SWEEP_METRICS_SQL,
-    "incremental_cooccurrence_counts": SLIDING_PAIR_COUNTS_SQL,
-    "current_preferences": CURRENT_PREFERENCES_SQL,
-    "item_stats": ITEM_STATS_SQL,
-    "item_pair_stats": ITEM_PAIR_STATS_SQL,
-    "sim_cooccurrence": COOCCURRENCE_SQL,
-    "sim_cosine": COSINE_SQL,
-    "sim_euclidean": EUCLIDEAN_SQL,
-    "sim_log_likelihood": LOG_LIKELIHOOD_SQL,
-    "similarity_all_measures": ALL_MEASURES_SQL,
-    "item_similarity_by_method": SIMILARITY_BY_METHOD_SQL,
-    "capped_user_cooccurrence": CAPPED_COOCCURRENCE_SQL,
-    "pair_contribution_profile": PAIR_CONTRIBUTION_SQL,
-    "recommend_top_half": FEED_TOP_HALF_SQL,
-    "recommend_unseen": FEED_UNSEEN_SQL,
-    "llr_score": LLR_SCORES_SQL,
-    "top_neighbours": STORED_TOP_NEIGHBOURS_SQL,
-    "similar_items_lists": SIMILAR_ITEMS_LISTS_SQL,
-    "score_candidates_exact": STORED_SCORES_EXACT_SQL,
-    "score_candidates_rounded": STORED_SCORES_ROUNDED_SQL,
-    "unseen_candidates": STORED_UNSEEN_SQL,
-    "recommend_from_stored_links": STORED_LINKS_TOP_HALF_SQL,
-    "item_links_audit": LINKS_AUDIT_SQL,
-    "store_upsert": STORE_UPSERT_SQL,
-    "streaming_store_upsert": STORE_UPSERT_SQL,
-    "keyed_store_export": STORE_EXPORT_SQL,
-    "store_expire": STORE_EXPIRE_SQL,
-    "store_maintenance": STORE_MAINTENANCE_SQL,
-    "text_table_export": TEXT_TABLE_SQL,
-    "migrate_recommids": MIGRATED_RECOMMIDS_SQL,
-    "top_n_stored_recs": TOP_N_STORED_SQL,
-    "top_half_stored_recs": TOP_HALF_STORED_SQL,
-    "user_recommendation_lists": USER_LISTS_SQL,
-    "user_hits": USER_HITS_SQL,
-    "precision_recall": STORED_METRICS_SQL,
-}
