@@ -1,13 +1,14 @@
 """Reference SQL (DuckDB dialect) stating what the jobs compute, for testing them.
 
-Each constant is one self-contained query over views named after the source
-tables (``play_log``, ``user_prefs``, ``item_links``, ``user_recs``,
-``rec_updates``, ``llr_counts``), named for what it computes.  They are written for clarity, not speed,
-and the tests compare the Spark jobs with them on small tables.
-
-Spark's ``bround`` rounds a double's shortest decimal form half-even; the
-``_bround`` fragment reproduces that in DuckDB by rounding the decimal
-rendering of the value.
+Each constant is one self-contained query, named for what it computes, over
+views named after the source tables (``play_log``, ``user_prefs``,
+``item_links``, ``user_recs``, ``rec_updates``, ``llr_counts``).  They are
+written for clarity, not speed, and the tests compare the Spark jobs with them
+on small tables.
+
+Spark's ``bround`` rounds a double's shortest decimal form half-even;
+``bround_sql`` reproduces that in DuckDB by rounding the decimal rendering of
+the value.
 """
 
 from __future__ import annotations
