@@ -29,10 +29,18 @@ TEXT_TABLE = T.StructType(
 
 
 def replace_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it, read back."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the table at ``path`` with ``df`` and return it, read back.
+
+    The table is snapshot-versioned (see ``SnapshotTable``): the new contents
+    become the current version and nothing already written is deleted, so a
+    reader of the previous version is never left with missing files.
+    """
+    return SnapshotTable(df.sparkSession, path).commit(df)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a table written by ``replace_parquet``."""
+    return SnapshotTable(spark, path).read()
 
 
 def save_usage_shares(shares: DataFrame, path: str) -> DataFrame:

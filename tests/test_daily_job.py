@@ -4,6 +4,7 @@ import os
 
 from playcf.plans import daily, sql
 from playcf.sinks.snapshots import SnapshotTable
+from playcf.sinks.writers import read_replaced
 
 from tests.oracle import assert_same, connect
 
@@ -18,7 +19,7 @@ def test_rerun_leaves_the_same_store(spark, data_dir, work_dir):
     assert first == second
     assert len(store.versions()) == 2
     assert recs == sorted(r[0] for r in first)
-    shares = spark.read.parquet(f"{work_dir}/user_game_level")
+    shares = read_replaced(spark, f"{work_dir}/user_game_level")
     assert_same(shares, connect(src), sql.SHARES_REFRESH_SQL)
 
 
