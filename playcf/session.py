@@ -8,30 +8,24 @@ that loses executors, or is stopped and restarted, finds its own work again.
 
 from __future__ import annotations
 
-import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
-    Without ``spark.checkpoint.dir`` the session's warehouse folder (where
-    Spark keeps managed tables, so also shared) is used instead.
+    A session on one machine (a ``local`` master) may leave it unset: its tables
+    then go to the warehouse folder.  On a cluster that folder can be local to the
+    driver's machine, so an unset ``spark.checkpoint.dir`` is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local(\[|$)", spark.sparkContext.master):
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not configured:
-            raise ValueError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        log.warning("spark.checkpoint.dir is not set; writing job tables under %s", configured)
+        raise ValueError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
     return configured.rstrip("/")
 
 
