@@ -124,65 +124,89 @@ def components(links: DataFrame) -> DataFrame:
     """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
     both = stage_table(both.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other"))), "links")
-    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))
+    labels = stage_table(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
     while True:
-        labels = stage_table(labels, "labels")
-        of = labels.select(F.col("node").alias("other"), F.col("component").alias("_next"))
-        near = both.join(of, "other").groupBy("node").agg(F.min("_next").alias("_near"))
-        lower = labels.join(near, "node").select("node", F.col("component").alias("_old"), F.least("component", "_near").alias("other"))
-        labels = stage_table(lower.join(of, "other").select("node", "_old", F.least("other", "_next").alias("component")), "labels")
-        if labels.where("component < _old").isEmpty():
-            return labels.drop("_old")
-        labels = labels.drop("_old")
+        of = labels.select(F.col("node").alias("other"), F.col("component").alias("label"))
+        near = both.join(of, "other").groupBy("node").agg(F.min("label").alias("other"))
+        lower = near.join(of, "other").select("node", F.least("other", "label").alias("lower"))
+        labels = stage_table(
+            labels.join(lower, "node").select("node", F.least("component", "lower").alias("component"), (F.col("lower") < F.col("component")).alias("changed")),
+            "labels",
+        )
+        if labels.where("changed").isEmpty():
+            return labels.select("node", "component")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``linked``: whether their full sets are similar enough."""
+    of_a, of_b = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    linked = 100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)
+    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", linked.alias("linked"))
+
+
+def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Verified links between the members of each bucket and its hub.
+
+    Each node is first compared with the most central of its hubs, which settles
+    groups of many copies at one comparison a node; then with its other hubs,
+    unless both already hang on the same one.
+    """
+    small, large = F.least("rank.size", "hub.size"), F.greatest("rank.size", "hub.size")
+    pairs = stage_table(
+        members.where((F.col("hub.node") != F.col("node")) & (100 * small >= percent * large))
+        .select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.weight").alias("weight")).distinct(),
+        "pairs",
+    )
+    best = pairs.groupBy("b").agg(F.max(F.struct("weight", "a")).alias("best")).select("b", F.col("best.a").alias("a"))
+    tried = stage_table(_compared(best, sets, percent), "tried")
+    hangs_on = F.when(F.col("linked"), F.col("a")).otherwise(F.col("b"))
+    rest = (
+        pairs.join(tried.select("b", F.col("a").alias("best"), hangs_on.alias("on_b")), "b")
+        .join(tried.select(F.col("b").alias("a"), hangs_on.alias("on_a")), "a", "left")
+        .where((F.col("a") != F.col("best")) & (F.col("on_b") != F.coalesce("on_a", "a"))).select("a", "b")
+    )
+    return stage_table(tried.unionByName(_compared(rest, sets, percent)).where("linked").select("a", "b"), "found")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document its set size, the smallest ``doc_id`` of its group, and whether it is the one kept.
 
     Documents are linked when their sets share ``percent`` of their union at least;
-    a group is all that links connect.  Documents without words stay alone.
+    a group is all that links connect.  Documents without words stay alone.  Both
+    sides of the joins hinted ``merge`` grow with the corpus, so neither is broadcast.
     """
     sketches = stage_table(sketch(docs, words), "sketches")
     nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = stage_table(nodes, "nodes")
     bands = (
-        sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        sketches.join(nodes.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
         .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     )
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stage_table(bands.join(shared, "bucket"), "members")
-    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    members = members.join(weight, "node").select("bucket", "node", F.struct("weight", (-F.col("node")).alias("minus_node"), "size").alias("rank"))
+    members = stage_table(bands.join(shared.hint("merge"), "bucket"), "members")
+    weight = stage_table(members.groupBy("node").agg(F.sum("n").alias("weight")), "weight")
+    members = members.join(weight, "node").select("bucket", "node", F.struct("weight", "node", "size").alias("rank"))
+    alike = docs.join(weight.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+    sets = stage_table(_sets(alike, words), "sets")
 
-    sets = stage_table(_sets(docs.join(weight.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), words), "sets")
     links = groups = None
     while True:
         hubs = members.groupBy("bucket").agg(F.max("rank").alias("hub"))
-        members = stage_table(members.join(hubs, "bucket"), "members")
-        small, large = F.least("rank.size", "hub.size"), F.greatest("rank.size", "hub.size")
-        pairs = (
-            members.select((-F.col("hub.minus_node")).alias("a"), F.col("node").alias("b"), small.alias("small"), large.alias("large"))
-            .where((F.col("a") != F.col("b")) & (100 * F.col("small") >= percent * F.col("large"))).distinct()
-        )
-        both = F.size(F.array_intersect("sa", "sb"))
-        found = stage_table(
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-            .where(100 * both >= percent * (F.col("small") + F.col("large") - both)).select("a", "b"),
-            "found",
-        )
+        members = stage_table(members.join(hubs, "bucket"), "hubs")
+        found = _linked_members(members, sets, percent)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         groups = components(links)
-        of = groups.select(F.col("node"), F.col("component").alias("_own"))
-        hub_of = groups.select(F.col("node").alias("_hub"), F.col("component").alias("_hubs"))
+        own = groups.select("node", F.col("component").alias("own"))
+        hub = groups.select(F.col("node").alias("hub_node"), F.col("component").alias("hubs"))
         members = (
-            members.withColumn("_hub", -F.col("hub.minus_node")).where("node != _hub")
-            .join(of, "node", "left").join(hub_of, "_hub", "left")
-            .where("_own is null or _hubs is null or _own != _hubs").select("bucket", "node", "rank")
+            members.withColumn("hub_node", F.col("hub.node")).where("node != hub_node")
+            .join(own, "node", "left").join(hub, "hub_node", "left")
+            .where("own is null or hubs is null or own != hubs").select("bucket", "node", "rank")
         )
-    result = sketches.join(nodes, "digest", "left")
+    result = sketches.drop("bands").join(nodes, "digest", "left")
     if groups is not None:
         result = result.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
     group = F.coalesce("node", "doc_id")
