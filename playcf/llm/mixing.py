@@ -100,6 +100,15 @@ def attach_rates(docs: DataFrame, rates: DataFrame, dimensions: Sequence[str] =
     return docs.join(rates, same, "left").drop(*(f"_{d}" for d in dimensions))
 
 
+def sample_documents(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | None = None, temper: float = TEMPER) -> DataFrame:
+    """The sampled documents, with the columns they came with."""
+    columns = {"topic": text_topic(F.col("text")), "n_tokens": count_tokens(F.col("text"))}
+    cells = token_cells(docs.select("source", "lang", *(c.alias(name) for name, c in columns.items())))
+    rates = sampling_rates(rake(cells, weights=weights, temper=temper))
+    chosen = attach_rates(docs.select(F.struct("*").alias("doc"), "source", "lang", columns["topic"].alias("topic")), rates)
+    return chosen.where(is_sampled(F.col("doc.doc_id"), F.col("probability"))).select("doc.*")
+
+
 def mixed_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per document: its cell, its sampling probability and whether it is in the sample."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select(
