@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcf.llm.decontamination import merge_spans
-from playcf.llm.text import BLOCK_BYTES, mix, prefix_hashes, span_hashes, text_blocks
+from playcf.llm.text import BLOCK_BYTES, mix, prefix_hashes, span_hashes, text_blocks, text_bytes
 from playcf.session import stage_table, table_path
 
 LENGTH, ANCHOR = 50, 24
 #: Text whose stretches are compared in one task.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 #: Bytes kept of an anchor's and a stretch's hash.
 ANCHOR_HASH, STRETCH_HASH = 6, 5
 
@@ -115,32 +115,36 @@ def _bundles(docs: DataFrame, n_groups: int) -> DataFrame:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("doc_id")
-            found = list(text_stretches(batch.column(1)))
-            sizes = np.array([len(f[0]) for f in found], np.int64)
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), sizes)
-            number = np.concatenate([np.arange(n) for n in sizes]) if len(found) else np.zeros(0, int)
-            anchors, full = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.uint64) for k in (2, 3))
-            key = anchors ^ full
-            order = np.argsort(key, kind="stable")
-            new = _runs(key[order])
-            settled = np.zeros(len(key), bool)
-            settled[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
-            group = np.where(settled, n_groups + ids % n_groups, (anchors >> np.uint64(40)).astype(np.int64) % n_groups)
-            order = np.argsort(group, kind="stable")
-            cuts = np.flatnonzero(np.append(_runs(group[order]), True)) if len(order) else []
-            rows = []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                own = order[a:b]
-                docs_new = np.flatnonzero(np.append(_runs(ids[own]), True))
-                hashed = not settled[own[0]]
-                rows.append((
-                    int(group[own[0]]), ids[own][docs_new[:-1]].astype("<i8").tobytes(), np.diff(docs_new).astype("<i4").tobytes(),
-                    number[own].astype("<i4").tobytes(), _pack(anchors[own], ANCHOR_HASH) if hashed else b"", _pack(full[own], STRETCH_HASH) if hashed else b"",
-                ))
-            for k in range(0, len(rows), 64):
-                columns = zip(*rows[k : k + 64], strict=True)
-                kinds = [pa.int64(), *[pa.binary()] * 5]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["bucket", "ids", "counts", "numbers", "anchors", "stretches"])
+            for start, end, *_ in text_blocks(batch.column(1), GROUP_BYTES):
+                yield from bundle_part(batch.slice(start, end - start))
+
+    def bundle_part(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = list(text_stretches(batch.column(1)))
+        sizes = np.array([len(f[0]) for f in found], np.int64)
+        ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), sizes)
+        number = np.concatenate([np.arange(n) for n in sizes])
+        anchors, full = (np.concatenate([f[k] for f in found]) for k in (2, 3))
+        key = anchors ^ full
+        order = np.argsort(key, kind="stable")
+        new = _runs(key[order])
+        settled = np.zeros(len(key), bool)
+        settled[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
+        group = np.where(settled, n_groups + ids % n_groups, (anchors >> np.uint64(40)).astype(np.int64) % n_groups)
+        order = np.argsort(group, kind="stable")
+        cuts = np.flatnonzero(np.append(_runs(group[order]), True)) if len(order) else []
+        rows = []
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            own = order[a:b]
+            docs_new = np.flatnonzero(np.append(_runs(ids[own]), True))
+            hashed = not settled[own[0]]
+            rows.append((
+                int(group[own[0]]), ids[own][docs_new[:-1]].astype("<i8").tobytes(), np.diff(docs_new).astype("<i4").tobytes(),
+                number[own].astype("<i4").tobytes(), _pack(anchors[own], ANCHOR_HASH) if hashed else b"", _pack(full[own], STRETCH_HASH) if hashed else b"",
+            ))
+        for k in range(0, len(rows), 64):
+            columns = zip(*rows[k : k + 64], strict=True)
+            kinds = [pa.int64(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["bucket", "ids", "counts", "numbers", "anchors", "stretches"])
 
     return docs.mapInArrow(bundle, "bucket long, ids binary, counts binary, numbers binary, anchors binary, stretches binary")
 
@@ -172,20 +176,25 @@ def _settle(bundles: pd.DataFrame) -> pd.DataFrame:
 
 
 def _locate(marked: DataFrame) -> DataFrame:
-    """Turns numbers of stretches into the byte ``spans`` to remove and the ``starts`` of passages to compare."""
+    """Turns numbers of stretches into the byte ``spans`` to remove and the ``stretches`` to compare, with their text."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("text", pa.binary())]))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, starts = [], []
+            data, offsets = text_bytes(batch.column(1))
+            spans, stretches = [], []
             for k, (first, size, *_) in enumerate(text_stretches(batch.column(1))):
                 repeated, unsure = (np.frombuffer(b"".join(batch.column(c)[k].as_py()), "<i4") for c in (2, 3))
                 runs = merge_spans(zip(first[repeated].tolist(), (first[repeated] + size[repeated] + LENGTH - 1).tolist(), strict=True))
                 spans.append([x for run in runs for x in run])
-                starts.append(np.repeat(first[unsure], size[unsure]) + np.concatenate([np.arange(0), *map(np.arange, size[unsure])]))
-            arrays = [batch.column(0), batch.column(1).cast(pa.binary()), pa.array(spans, pa.list_(pa.int32())), pa.array([s.astype(np.int32) for s in starts], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "bytes", "spans", "starts"])
+                text = data[offsets[k] : offsets[k + 1]].tobytes()
+                cuts = zip(first[unsure].tolist(), (first[unsure] + size[unsure] + LENGTH - 1).tolist(), strict=True)
+                stretches.append([{"start": a, "text": text[a:b]} for a, b in cuts])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int32())), pa.array(stretches, kind)], ["doc_id", "spans", "stretches"])
 
-    return marked.select("doc_id", "text", "repeated", "open").mapInArrow(locate, "doc_id long, bytes binary, spans array<int>, starts array<int>")
+    return marked.select("doc_id", "text", "repeated", "open").mapInArrow(
+        locate, "doc_id long, spans array<int>, stretches array<struct<start: int, text: binary>>"
+    )
 
 
 def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
@@ -235,20 +244,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     marks = _bundles(texts, 1 + size // GROUP_BYTES).groupBy("bucket").applyInPandas(_settle, "doc_id long, repeated binary, open binary")
     marks = marks.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("open").alias("open"))
-    return _cut(stage_table(_locate(texts.join(marks.hint("merge"), "doc_id")), "located"))
-
-
-def _cut(located: DataFrame) -> DataFrame:
-    passages = located.select("doc_id", "bytes", F.explode("starts").alias("start"))
-    passages = passages.select(F.substring("bytes", F.col("start") + 1, F.lit(LENGTH)).alias("suffix"), "doc_id", "start")
+    located = stage_table(_locate(texts.join(marks.hint("merge"), "doc_id")), "located")
+    stretches = located.select("doc_id", F.explode("stretches").alias("s")).select("doc_id", "s.*")
+    offsets = F.explode(F.sequence(F.lit(0), F.octet_length("text") - LENGTH)).alias("offset")
+    passages = stretches.select("*", offsets).select(
+        F.substring("text", F.col("offset") + 1, F.lit(LENGTH)).alias("suffix"), "doc_id", (F.col("start") + F.col("offset")).alias("start")
+    )
     more = _repeated_suffixes(passages).groupBy("doc_id").agg(F.collect_list("start").alias("more"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept = [], []
-            for text, known, more in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                runs = merge_spans([*zip(known[::2], known[1::2], strict=True), *((s, s + LENGTH) for s in more or [])])
-                text, rest, last = text.as_py(), [], 0
+            for text, known, starts in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                runs = merge_spans([*zip(known[::2], known[1::2], strict=True), *((s, s + LENGTH) for s in starts or [])])
+                text, rest, last = text.as_py().encode(), [], 0
                 for a, b in runs:
                     rest.append(text[last:a])
                     last = b
@@ -256,8 +265,9 @@ def _cut(located: DataFrame) -> DataFrame:
                 kept.append(b"".join([*rest, text[last:]]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int32())), pa.array(kept, pa.binary())], ["doc_id", "spans", "kept"])
 
-    joined = located.select("doc_id", "bytes", "spans").join(more.hint("merge"), "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id long, spans array<int>, kept binary").where(F.size("spans") > 0)
+    removals = located.select("doc_id", "spans").join(more, "doc_id", "left").where("size(spans) > 0 or more is not null")
+    joined = texts.join(removals.hint("merge"), "doc_id").select("doc_id", "text", "spans", "more")
+    return joined.mapInArrow(cut, "doc_id long, spans array<int>, kept binary")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
