@@ -107,8 +107,8 @@ def train(labelled: DataFrame, a_language: int = SAMPLE_A_LANGUAGE, epochs: int
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share
     rows = subword_shares(labelled.where(F.col("lang").isNotNull() & drawn)).toArrow()
     target = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
-    buckets = [np.asarray(x) for x in rows["buckets"].to_pylist()]
-    shares = [np.asarray(x, np.float32) for x in rows["shares"].to_pylist()]
+    buckets = [x.values.to_numpy() for x in rows["buckets"]]
+    shares = [x.values.to_numpy() for x in rows["shares"]]
 
     random = np.random.default_rng(1)
     order = random.permutation(len(target))
