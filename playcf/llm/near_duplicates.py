@@ -123,8 +123,8 @@ def components(links: DataFrame) -> DataFrame:
     keeps the plan short and lets a lost executor's work be read again.
     """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    both = stage_table(both.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other"))), "links")
-    labels = stage_table(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
+    both = both.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))
     while True:
         of = labels.select(F.col("node").alias("other"), F.col("component").alias("label"))
         near = both.join(of, "other").groupBy("node").agg(F.min("label").alias("other"))
@@ -158,6 +158,8 @@ def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         .select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.weight").alias("weight")).distinct(),
         "pairs",
     )
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     best = pairs.groupBy("b").agg(F.max(F.struct("weight", "a")).alias("best")).select("b", F.col("best.a").alias("a"))
     tried = stage_table(_compared(best, sets, percent), "tried")
     hangs_on = F.when(F.col("linked"), F.col("a")).otherwise(F.col("b"))
@@ -193,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = groups = None
     while True:
         hubs = members.groupBy("bucket").agg(F.max("rank").alias("hub"))
-        members = stage_table(members.join(hubs, "bucket"), "hubs")
+        members = members.join(hubs, "bucket")
         found = _linked_members(members, sets, percent)
         if found.isEmpty():
             break

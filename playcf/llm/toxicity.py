@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
 def score_toxicity(docs: DataFrame, chain: list[Link], categories: Sequence[str]) -> DataFrame:
     """Per document the probability of each category (``p_<name>``) and whether it reaches the threshold.
 
-    Null and empty texts have no words; all of them get the same, low scores.
+    Texts without words, null ones included, have a probability of 0 and reach no threshold.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
@@ -134,13 +134,13 @@ def score_toxicity(docs: DataFrame, chain: list[Link], categories: Sequence[str]
         for batch in batches:
             found = np.zeros((batch.num_rows, len(categories)))
             for i, features in enumerate(word_features(batch.column(1))):
-                for k, link in enumerate(shared.value):
+                for k, link in enumerate(shared.value if len(features[0]) else ()):
                     found[i, k] = link.probability(features, found[i, :k])
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T)], ["doc_id", *(f"p_{c}" for c in categories)])
 
     kinds = ", ".join(["doc_id long", *(f"`p_{c}` double" for c in categories)])
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, kinds)
-    return found.withColumns({c: F.col(f"p_{c}") >= link.threshold for c, link in zip(categories, chain, strict=True)})
+    return found.withColumns({c: (F.col(f"p_{c}") > 0) & (F.col(f"p_{c}") >= link.threshold) for c, link in zip(categories, chain, strict=True)})
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
