@@ -7,7 +7,8 @@ an expiry) therefore writes the next version beside the current one:
     <root>/v000001/  <root>/v000002/  ...
 
 A version counts once Spark's job commit has written its ``_SUCCESS`` marker,
-so a job that dies mid-write leaves the previous version current.  Versions
+so a job that dies mid-write leaves the previous version current; the next write
+takes a number above the unfinished folder.  Versions
 are never deleted here; retention is the table owner's decision.
 
 Folder listing goes through Hadoop's ``FileSystem`` API, so the same code
@@ -77,13 +78,13 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
+    def _folders(self) -> list[int]:
+        """Numbers of all version folders, unfinished ones included."""
+        names = list_names(self.spark, self.root)
+        return sorted(int(n[1:]) for n in names if n.startswith(_PREFIX) and n[1:].isdigit())
+
     def versions(self) -> list[int]:
-        done = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith(_PREFIX) and name[1:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    done.append(int(name[1:]))
-        return sorted(done)
+        return [v for v in self._folders() if path_exists(self.spark, f"{self._path(v)}/_SUCCESS")]
 
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:0{_WIDTH}d}"
@@ -117,8 +118,7 @@ class SnapshotTable:
         unfinished attempt.  Reading back cuts the lineage: later steps start
         from the written files.
         """
-        current = self.versions()
-        nxt = version if version is not None else ((current[-1] + 1) if current else 1)
+        nxt = version if version is not None else max(self._folders(), default=0) + 1
         path = self._path(nxt)
         df.write.mode("overwrite" if version is not None else "errorifexists").parquet(path)
         return self.read(nxt)

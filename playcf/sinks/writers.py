@@ -59,6 +59,13 @@ def expire_recommendations(store_root: str, spark: SparkSession, as_of, days: in
     return store.replace(expire(store.read(), as_of, days))
 
 
+#: Ids keep their spaces, and empty text (written as "") stays apart from NULL, written as \\N.
+TEXT_FORMAT = {
+    "sep": "\t", "lineSep": "\n", "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def append_text_table(df: DataFrame, path: str) -> DataFrame:
     """Append ``userid, itemid, pref`` (as 32-bit float) to a tab-delimited text table.
 
@@ -69,12 +76,12 @@ def append_text_table(df: DataFrame, path: str) -> DataFrame:
     rows = df.select(
         F.col("userid").cast("string"), F.col("itemid").cast("string"), F.col("pref").cast("float")
     )
-    rows.write.mode("append").option("sep", "\t").option("lineSep", "\n").csv(path)
+    rows.write.mode("append").options(**TEXT_FORMAT).csv(path)
     return read_text_table(spark, path)
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TEXT_TABLE).option("sep", "\t").option("lineSep", "\n").csv(path)
+    return spark.read.schema(TEXT_TABLE).options(**TEXT_FORMAT).csv(path)
 
 
 class KeyedStore:

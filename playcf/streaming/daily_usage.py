@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from playcf.session import job_dir
 from playcf.sinks.snapshots import SnapshotTable, path_exists
 from playcf.streaming.common import batch_path, run_available, write_batch
-from playcf.streaming.ingest import deduplicated_usage_stream
+from playcf.streaming.ingest import log_new_rows, usage_stream
 
 TOTALS = T.StructType(
     [
@@ -99,12 +99,12 @@ def streaming_daily_usage(
     last = {"batch": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_partial_totals(usage_rows(batch)), partials, batch_id)
+        write_batch(_partial_totals(usage_rows(log_new_rows(batch, f"{work}/log", batch_id))), partials, batch_id)
         last["batch"] = batch_id
         if (batch_id + 1) % compact_every == 0:
             fold_partials(table, partials, batch_id)
 
-    stream = deduplicated_usage_stream(spark, source_dir, max_files_per_trigger)
+    stream = usage_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
     if last["batch"] is not None:
         fold_partials(table, partials, last["batch"])

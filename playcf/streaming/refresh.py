@@ -29,7 +29,7 @@ from playcf.sources.schemas import RECOMMENDATIONS
 from playcf.sources.tables import read_table
 from playcf.streaming.common import batch_path, run_available
 from playcf.streaming.daily_usage import usage_rows
-from playcf.streaming.ingest import deduplicated_usage_stream
+from playcf.streaming.ingest import log_new_rows, usage_stream
 
 
 def refresh_users(
@@ -65,9 +65,9 @@ def streaming_recommendation_refresh(
     usage_path = f"{work}/usage"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        rows = usage_rows(batch)
+        rows = usage_rows(log_new_rows(batch, f"{work}/log", batch_id))
         rows.write.mode("overwrite").partitionBy("day").parquet(batch_path(usage_path, batch_id))
-        usage = spark.read.parquet(usage_path).drop("batch")
+        usage = spark.read.schema(rows.schema).parquet(usage_path)
         newest = usage.agg(F.max("day")).first()[0]
         if newest is None:
             return
@@ -77,6 +77,6 @@ def streaming_recommendation_refresh(
         kept = store.read_or_empty().join(users, "userid", "left_anti")
         store.commit(kept.unionByName(fresh.select(*RECORD_COLUMNS)))
 
-    stream = deduplicated_usage_stream(spark, source_dir, max_files_per_trigger)
+    stream = usage_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(refresh), f"{work}/checkpoint")
     return store.read_or_empty()

@@ -1,3 +1,4 @@
+import os
 import datetime as dt
 
 from playcf.operators.store import (
@@ -90,3 +91,17 @@ def test_text_table_appends(spark, work_dir):
     rows = table.collect()
     assert len(rows) == 2 and abs(rows[0]["pref"] - 0.1234) < 1e-6
     assert table.schema.simpleString() == "struct<userid:string,itemid:string,pref:float>"
+
+
+def test_a_killed_write_does_not_block_later_ones(spark, work_dir):
+    table = SnapshotTable(spark, f"{work_dir}/table")
+    table.commit(spark.range(2))
+    os.makedirs(f"{work_dir}/table/v000002")
+    assert table.commit(spark.range(3)).count() == 3
+    assert table.read().count() == 3
+
+
+def test_text_table_keeps_spaces_and_empty_ids(spark, work_dir):
+    ids = ["ab ", " ab", "", None]
+    recs = spark.createDataFrame([(i, "game", 0.5) for i in ids], "userid string, itemid string, pref double")
+    assert {r.userid for r in append_text_table(recs, f"{work_dir}/text").collect()} == set(ids)

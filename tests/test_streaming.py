@@ -93,3 +93,13 @@ def test_refresh_replaces_only_the_devices_that_played(spark, small, work_dir):
     stamps = refreshed.groupBy("userid").agg(F.count_distinct("timestamp").alias("n"))
     assert stamps.where("n > 1").count() == 0
     assert refreshed.where(F.col("timestamp") % 86400 != 0).count() == 0
+
+
+def test_no_row_is_lost_when_files_arrive_newest_first(spark, small, work_dir):
+    path, con = small
+    src = os.path.join(work_dir, "src")
+    split_table(path, "play_log", src, 4, order=[("ingest_ts", "descending")])
+    got = ingest.streaming_usage_ingest(spark, src, work_dir=f"{work_dir}/job", max_files_per_trigger=1)
+    assert_same(got, con, sql.INGESTED_USAGE_SQL)
+    total = con.sql("SELECT count(*) FROM (SELECT DISTINCT * FROM play_log)").fetchall()[0][0]
+    assert got.count() + ingest.diverted_usage(spark, f"{work_dir}/job").count() == total
