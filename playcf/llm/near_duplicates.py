@@ -154,7 +154,7 @@ def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """
     small, large = F.least("rank.size", "hub.size"), F.greatest("rank.size", "hub.size")
     pairs = stage_table(
-        members.where((F.col("hub.node") != F.col("node")) & (100 * small >= percent * large))
+        members.where((F.col("hub.group") != F.col("rank.group")) & (100 * small >= percent * large))
         .select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.weight").alias("weight")).distinct(),
         "pairs",
     )
@@ -188,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stage_table(bands.join(shared.hint("merge"), "bucket"), "members")
     weight = stage_table(members.groupBy("node").agg(F.sum("n").alias("weight")), "weight")
-    members = members.join(weight, "node").select("bucket", "node", F.struct("weight", "node", "size").alias("rank"))
+    members = members.join(weight, "node").select("bucket", "node", F.struct("weight", "node", "size", F.col("node").alias("group")).alias("rank"))
     alike = docs.join(weight.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     sets = stage_table(_sets(alike, words), "sets")
 
@@ -203,10 +203,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         groups = components(links)
         own = groups.select("node", F.col("component").alias("own"))
         hub = groups.select(F.col("node").alias("hub_node"), F.col("component").alias("hubs"))
-        members = (
-            members.withColumn("hub_node", F.col("hub.node")).where("node != hub_node")
-            .join(own, "node", "left").join(hub, "hub_node", "left")
-            .where("own is null or hubs is null or own != hubs").select("bucket", "node", "rank")
+        group = F.coalesce("own", "node")
+        members = stage_table(
+            members.withColumn("hub_node", F.col("hub.node"))
+            .join(own, "node", "left").join(hub, "hub_node", "left").where(group != F.coalesce("hubs", "hub_node"))
+            .select("bucket", "node", F.struct("rank.weight", "node", "rank.size", group.alias("group")).alias("rank")),
+            "members",
         )
     result = sketches.drop("bands").join(nodes, "digest", "left")
     if groups is not None:
