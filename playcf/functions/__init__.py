@@ -7,19 +7,17 @@ from playcf.functions.dates import (
     epoch_midnight,
     ingest_deadline,
 )
-from playcf.functions.llr import entropy, g_squared, squash, x_log_x
+from playcf.functions.llr import squash, with_g_squared
 from playcf.functions.rounding import exact_sum_of_rounded, round_half_even
 
 __all__ = [
     "compact_day",
     "date_lit",
     "day_cutoff",
-    "entropy",
     "epoch_midnight",
     "exact_sum_of_rounded",
-    "g_squared",
     "ingest_deadline",
     "round_half_even",
     "squash",
-    "x_log_x",
+    "with_g_squared",
 ]

@@ -1,11 +1,13 @@
 """Dunning's log-likelihood ratio (G-squared) for 2x2 contingency counts.
 
-With f(x) = x ln x (0 at 0) and H(x1..xm) = f(sum x) - sum f(x):
+A cell's count is ``1 ± det / (row total * column total)`` times what independent
+items would give, where ``det = k11 * k22 - k12 * k21``.  So
 
-    G2 = max(0, 2 * (H(k11+k12, k21+k22) + H(k11+k21, k12+k22) - H(k11, k12, k21, k22)))
+    G2 = 2 * sum(k * ln(1 ± det / (row * column)))
 
-and the similarity squashes it into [0, 1) as 1 - 1 / (1 + G2).  Counts are
-taken as doubles so that large totals neither overflow nor lose the sign.
+over the cells that aren't 0, with plus for k11 and k22 and minus for the others.
+``det`` is computed in exact integers, so a small G2 stays right among counts of
+10^12.  The similarity squashes G2 into [0, 1) as 1 - 1 / (1 + G2).
 """
 
 from __future__ import annotations
@@ -13,42 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# G2 values this close to zero are rounding noise of the entropy terms.
-ZERO_TOLERANCE = 1e-12
-
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def x_log_x(x: Column | str) -> Column:
-    """x * ln(x), with 0 at x = 0; NULL for NULL or negative x."""
-    d = _c(x).cast("double")
-    return F.when(d == 0, F.lit(0.0)).when(d > 0, d * F.log(d))
-
-
-def entropy(*xs: Column | str) -> Column:
-    """Unnormalised entropy H(x1..xm) = f(sum x) - sum f(x)."""
-    cols = [_c(x).cast("double") for x in xs]
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    h = x_log_x(total)
-    for c in cols:
-        h = h - x_log_x(c)
-    return h
-
+def determinant(k11, k12, k21, k22) -> Column:
+    """k11 * k22 - k12 * k21 of whole counts, rounded once, at the end."""
+    a, b, c, d = (_c(k).cast("decimal(19,0)") for k in (k11, k12, k21, k22))
+    return (a * d - b * c).cast("double")
 
-def g_squared_raw(k11, k12, k21, k22) -> Column:
-    """2 * (H(rows) + H(columns) - H(cells)), before clipping and validity checks."""
-    a, b, c, d = (_c(k).cast("double") for k in (k11, k12, k21, k22))
-    return 2.0 * (entropy(a + b, c + d) + entropy(a + c, b + d) - entropy(a, b, c, d))
 
-
-def clip_g_squared(raw: Column | str, valid: Column | str) -> Column:
-    """G2 from its raw value: 0 below ``ZERO_TOLERANCE``, NULL where ``valid`` is not true."""
-    r = _c(raw)
-    return F.when(_c(valid), F.when(r < ZERO_TOLERANCE, F.lit(0.0)).otherwise(r))
+def _cell(count: Column, row: Column, column: Column, det: Column) -> Column:
+    return F.when(count == 0, F.lit(0.0)).otherwise(count * F.log1p(F.try_divide(det, row * column)))
 
 
 def counts_valid(k11, k12, k21, k22) -> Column:
@@ -57,21 +36,21 @@ def counts_valid(k11, k12, k21, k22) -> Column:
     return (a >= 0) & (b >= 0) & (c >= 0) & (d >= 0)
 
 
-def g_squared(k11, k12, k21, k22) -> Column:
-    """G2 of the counts; NULL when any count is NULL or negative."""
-    return clip_g_squared(g_squared_raw(k11, k12, k21, k22), counts_valid(k11, k12, k21, k22))
-
-
 def with_g_squared(df: DataFrame, k11: str, k12: str, k21: str, k22: str, out: str = "g2") -> DataFrame:
-    """``df`` plus column ``out`` = G2 of four count columns.
+    """``df`` plus column ``out`` = G2 of four count columns; NULL when a count is NULL or negative.
 
-    The raw value is a column of its own, so the long entropy expression is
-    evaluated once per row rather than once per reference.
+    The determinant and the sum are columns of their own, so each is evaluated
+    once per row rather than once per reference.
     """
-    staged = df.withColumn("_g2_raw", g_squared_raw(k11, k12, k21, k22)).withColumn(
-        "_g2_ok", counts_valid(k11, k12, k21, k22)
+    a, b, c, d = (F.col(k).cast("double") for k in (k11, k12, k21, k22))
+    det = F.col("_det")
+    cells = (
+        _cell(a, a + b, a + c, det) + _cell(d, c + d, b + d, det)
+        + _cell(b, a + b, b + d, -det) + _cell(c, c + d, a + c, -det)
     )
-    return staged.withColumn(out, clip_g_squared("_g2_raw", "_g2_ok")).drop("_g2_raw", "_g2_ok")
+    staged = df.withColumn("_det", determinant(k11, k12, k21, k22)).withColumn("_g2", 2.0 * cells)
+    g2 = F.when(counts_valid(k11, k12, k21, k22), F.greatest(F.lit(0.0), "_g2"))
+    return staged.withColumn(out, g2).drop(*({"_det", "_g2"} - {out}))
 
 
 def squash(g2: Column | str) -> Column:

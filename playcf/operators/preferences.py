@@ -85,11 +85,11 @@ def prefs_time_open_share(log: DataFrame) -> DataFrame:
     return _as_prefs(time_open_share_pref(usage_shares(log)))
 
 
-def windowed_open_share_prefs(log: DataFrame, first_days: dict) -> DataFrame:
+def windowed_open_share_prefs(log: DataFrame, first_days: dict, end_days: dict | None = None) -> DataFrame:
     """Open-share preferences of several windows from one pass over ``log``.
 
-    ``first_days`` maps a window name to its first day; every window runs to
-    the end of the log.  The rows are aggregated once per (userid, itemid)
+    ``first_days`` maps a window name to its first day; a window runs to the end
+    of the log, or to the day before the one ``end_days`` gives for it.  The rows are aggregated once per (userid, itemid)
     with per-window conditional sums, and per-device totals are one window
     function over that aggregate, so the log is scanned and shuffled once
     however many windows are asked for.  The result has ``pref_<name>``
@@ -101,6 +101,8 @@ def windowed_open_share_prefs(log: DataFrame, first_days: dict) -> DataFrame:
     aggs = []
     for name, first in first_days.items():
         inside = F.col("day") >= F.lit(first).cast("date")
+        if end_days and name in end_days:
+            inside &= F.col("day") < F.lit(end_days[name]).cast("date")
         aggs += [
             F.sum(F.when(inside, F.col("opens"))).alias(f"_o_{name}"),
             F.count(F.when(inside, F.lit(1))).alias(f"_n_{name}"),

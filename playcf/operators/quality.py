@@ -128,12 +128,18 @@ def device_id_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_item_reach(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct devices per game (HyperLogLog++), over all rows and days."""
+def approx_item_reach(raw: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """Approximate distinct devices per game, over all rows and days.
+
+    A sketch lists its first few hundred devices one by one, so small games are
+    all but exact; beyond that it keeps ``2 ** lg_buckets`` buckets, for a
+    standard error below 2%.  Sketches skip empty text, hence the prefix.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("id:"), "onlyid"), lg_buckets)
     return (
         raw.where(F.col("packagename").isNotNull())
         .groupBy(F.col("packagename").alias("itemid"))
-        .agg(F.approx_count_distinct("onlyid", rsd).cast("long").alias("n_devices"))
+        .agg(F.hll_sketch_estimate(sketch).cast("long").alias("n_devices"))
     )
 
 

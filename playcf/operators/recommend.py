@@ -42,28 +42,7 @@ def neighbour_lists(neighbours: DataFrame) -> DataFrame:
     )
 
 
-# Salt buckets of the scoring join: a popular item's preference rows are spread
-# over this many join keys (its links are copied to each).
-SCORE_SALT = 16
-# Largest link table (rows) that scoring broadcasts to every task.
-BROADCAST_LINK_ROWS = 2_000_000
-
-
-def links_fit_broadcast(links: DataFrame, max_rows: int = BROADCAST_LINK_ROWS) -> bool:
-    """Whether a (materialised) link table is small enough to broadcast.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on large tables.
-    """
-    return links.limit(max_rows + 1).count() <= max_rows
-
-
-def score_candidates(
-    prefs: DataFrame,
-    sims: DataFrame,
-    places: int | None = None,
-    salt: int = SCORE_SALT,
-    broadcast_links: bool = False,
-) -> DataFrame:
+def score_candidates(prefs: DataFrame, sims: DataFrame, places: int | None = None) -> DataFrame:
     """Sparse product of preferences and similarities.
 
     For user u and item j reached through a link (i, j) from one of u's items
@@ -71,31 +50,18 @@ def score_candidates(
     rounded half-even first and the sum is taken exactly, as the live
     recommender scores.  Items the user already has are included when reached.
 
-    ``broadcast_links`` (for link tables checked with ``links_fit_broadcast``)
-    ships the links to every task and keeps the preferences partitioned by
-    user: each user's terms are then joined and summed inside one task, with
-    no shuffle of the expanded rows.  Otherwise the join on the item is salted
-    by user: preference rows of item i go to one of ``salt`` buckets and i's
-    links are copied to every bucket, so an item held by a large share of
-    users is split over ``salt`` tasks.  Either way the join's output is many
-    times its input, so the partition count is fixed explicitly rather than
-    left to adaptive coalescing.
+    Spark picks the join by the size in bytes of ``sims``, which is known when
+    that is a written table.  Small links go to every task, and since the
+    preferences are partitioned by user, each user's terms are summed where
+    they are joined, with no shuffle of the expanded rows; the fixed partition
+    count keeps adaptive coalescing from packing that output into a few tasks.
+    Large links are joined by item, where adaptive execution splits the items
+    that many users have.
     """
     n = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if broadcast_links:
-        left = prefs.select("userid", "itemid", "pref").repartition(n, "userid")
-        links = F.broadcast(sims.select("itemid1", "itemid2", "similar"))
-        joined = left.join(links, left["itemid"] == links["itemid1"])
-    else:
-        left = prefs.select("userid", "itemid", "pref").withColumn(
-            "_s", F.pmod(F.xxhash64("userid"), F.lit(salt)).cast("int")
-        )
-        links = sims.select("itemid1", "itemid2", "similar").withColumn(
-            "_s", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))
-        )
-        left = left.repartition(n, "itemid", "_s")
-        links = links.repartition(n, "itemid1", "_s")
-        joined = left.join(links, (left["itemid"] == links["itemid1"]) & (left["_s"] == links["_s"]))
+    left = prefs.select("userid", "itemid", "pref").repartition(n, "userid")
+    links = sims.select("itemid1", "itemid2", "similar")
+    joined = left.join(links, left["itemid"] == links["itemid1"])
     term = F.col("pref") * F.col("similar")
     agg = exact_sum_of_rounded(term, places) if places is not None else F.sum(term)
     return (
@@ -183,10 +149,9 @@ def recommend_from_neighbours(
     fraction: float = 0.5,
     places: int = 4,
     sep: str = "_",
-    broadcast_links: bool = False,
 ) -> DataFrame:
     """Score candidates through ranked neighbours and keep each user's better ``fraction``."""
-    scores = score_candidates(prefs, neighbours, places, broadcast_links=broadcast_links)
+    scores = score_candidates(prefs, neighbours, places)
     return stamp_recommendations(top_fraction_per_user(scores, fraction), run_ts, sep)
 
 
@@ -209,17 +174,10 @@ def recommend_top_half(
     return recommend_from_neighbours(neighbours, prefs, run_ts, fraction, places, sep)
 
 
-def recommend_unseen(
-    sims: DataFrame,
-    prefs: DataFrame,
-    n: int,
-    run_ts: int,
-    sep: str = "_",
-    broadcast_links: bool = False,
-) -> DataFrame:
+def recommend_unseen(sims: DataFrame, prefs: DataFrame, n: int, run_ts: int, sep: str = "_") -> DataFrame:
     """Top ``n`` new items per user, scored over all neighbours without rounding.
 
     Scores equal to ``RANK_PLACES`` decimals tie and are ordered by item id.
     """
-    scores = exclude_seen(score_candidates(prefs, sims, broadcast_links=broadcast_links), prefs)
+    scores = exclude_seen(score_candidates(prefs, sims), prefs)
     return stamp_recommendations(top_n_per_user(scores, n, RANK_PLACES), run_ts, sep)

@@ -134,20 +134,18 @@ def euclidean_expr() -> Column:
 def with_log_likelihood(half: DataFrame, n_all: Column, out: str = "log_likelihood") -> DataFrame:
     """Add ``out`` = 1 - 1 / (1 + G2) of each pair's 2x2 table of user counts.
 
-    k11 = k, k12 = n_j - k, k21 = n_i - k, k22 = N - n_i - n_j + k.  The cells
-    and the raw statistic are columns of their own, so the entropy terms are
-    computed once per pair.
+    k11 = k, k12 = n_j - k, k21 = n_i - k, k22 = N - n_i - n_j + k.
     """
     k = F.col("n_shared")
     cells = half.withColumn("_n_all", n_all).select(
         "*",
-        k.cast("double").alias("_k11"),
-        (F.col("n_2") - k).cast("double").alias("_k12"),
-        (F.col("n_1") - k).cast("double").alias("_k21"),
-        (F.col("_n_all") - F.col("n_1") - F.col("n_2") + k).cast("double").alias("_k22"),
+        k.alias("_k11"),
+        (F.col("n_2") - k).alias("_k12"),
+        (F.col("n_1") - k).alias("_k21"),
+        (F.col("_n_all") - F.col("n_1") - F.col("n_2") + k).alias("_k22"),
     )
-    scored = with_g_squared(cells, "_k11", "_k12", "_k21", "_k22", out="_g2")
-    return scored.withColumn(out, squash(F.col("_g2"))).drop("_n_all", "_k11", "_k12", "_k21", "_k22", "_g2")
+    scored = with_g_squared(cells, "_k11", "_k12", "_k21", "_k22", out="_llr")
+    return scored.withColumn(out, squash(F.col("_llr"))).drop("_n_all", "_k11", "_k12", "_k21", "_k22", "_llr")
 
 
 def mirror(half: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -196,7 +194,7 @@ def sim_log_likelihood(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> Data
 
     Pair counts are never negative here, so every pair has a value.
     """
-    n_all = prefs.select(F.count_distinct("userid").cast("double")).scalar()
+    n_all = prefs.select(F.count_distinct("userid")).scalar()
     half = with_log_likelihood(pair_sums(prefs, block_items), n_all, out="similar")
     return mirror(half.select("itemid1", "itemid2", "similar"), ["similar"])
 
@@ -247,7 +245,7 @@ def similarity_by_methods(prefs: DataFrame, methods, block_items: int = BLOCK_IT
 
 def similarity_all_measures(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All four measures side by side for every ordered pair sharing users."""
-    n_all = prefs.select(F.count_distinct("userid").cast("double")).scalar()
+    n_all = prefs.select(F.count_distinct("userid")).scalar()
     half = with_log_likelihood(pair_sums(prefs, block_items), n_all).select(
         "itemid1",
         "itemid2",

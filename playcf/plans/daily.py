@@ -12,8 +12,8 @@ Every function here builds one lazy plan; only the sinks and the caller run it.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playcf.functions.dates import epoch_midnight
 from playcf.functions.rounding import round_half_even
 from playcf.operators.evaluation import precision_recall
-from playcf.operators.filters import filter_days, filter_lookback, filter_playtime, filter_since
+from playcf.operators.filters import filter_lookback, filter_playtime
 from playcf.operators.preferences import (
     open_share_pref,
     window_prefs,
@@ -31,12 +31,9 @@ from playcf.operators.preferences import (
     usage_shares,
 )
 from playcf.operators.recommend import (
-    links_fit_broadcast,
     recommend_from_neighbours,
     recommend_unseen,
     score_candidates,
-    stamp_recommendations,
-    top_fraction_per_user,
     top_neighbours,
 )
 from playcf.operators.similarity import item_similarity, similarity_all_measures
@@ -45,8 +42,6 @@ from playcf.sinks.writers import KeyedStore, replace_parquet, save_usage_shares,
 from playcf.sources.tables import read_play_log
 from playcf.sources.usage_log import read_usage_log
 
-log = logging.getLogger(__name__)
-
 # Run date of the bundled usage period (it ends on 2018-12-31).
 DEFAULT_AS_OF = "2019-01-01"
 # Fixed first day of the older loader.
@@ -93,21 +88,24 @@ def round_similarity(sims: DataFrame, places: int | None) -> DataFrame:
 
 @dataclass
 class DailyPlan:
-    """DataFrames of one daily run; only the neighbour table is materialised."""
+    """DataFrames of one daily run.
+
+    The neighbour table (at most ``k`` rows per game) is written when it is first
+    asked for, so a job that only needs the similarity computes its pairs once.
+    """
 
     config: DailyConfig
     train: DataFrame
     recent: DataFrame
     similarity: DataFrame
-    neighbours: DataFrame
-    broadcast_links: bool
-    recommendations: DataFrame
 
+    @cached_property
+    def neighbours(self) -> DataFrame:
+        return stage_table(top_neighbours(self.similarity, self.config.k), "neighbours")
 
-def staged_links(links: DataFrame, name: str) -> tuple[DataFrame, bool]:
-    """Materialise a link table once and say whether it is small enough to broadcast."""
-    stored = stage_table(links, name)
-    return stored, links_fit_broadcast(stored)
+    @cached_property
+    def recommendations(self) -> DataFrame:
+        return recommend_from_neighbours(self.neighbours, self.recent, self.config.stamp)
 
 
 def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPlan:
@@ -115,9 +113,7 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
 
     Both windows come out of one aggregation of the log (see
     ``windowed_open_share_prefs``), written once and read by both the
-    similarity and the scoring, so the log is scanned once.  The neighbour
-    table (at most ``k`` rows per game) is also computed and written once;
-    its row count decides whether scoring broadcasts it.
+    similarity and the scoring, so the log is scanned once.
     """
     as_of = dt.date.fromisoformat(config.as_of)
     firsts = {
@@ -131,9 +127,7 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
     train = window_prefs(windowed, "train")
     recent = window_prefs(windowed, "recent")
     sims = round_similarity(item_similarity(train, config.method), config.sim_places)
-    neighbours, small = staged_links(top_neighbours(sims, config.k), "neighbours")
-    recs = recommend_from_neighbours(neighbours, recent, config.stamp, broadcast_links=small)
-    return DailyPlan(config, train, recent, sims, neighbours, small, recs)
+    return DailyPlan(config, train, recent, sims)
 
 
 def load_usage(spark: SparkSession, source_dir: str, since=None) -> DataFrame:
@@ -154,14 +148,15 @@ def _plan(spark: SparkSession, source_dir: str, config: DailyConfig) -> DailyPla
     return plan_daily(load_usage(spark, source_dir, since=first_day(config)), config)
 
 
-def run_daily_job(
-    spark: SparkSession,
-    source_dir: str,
-    config: DailyConfig = DailyConfig(),
-    work_dir: str | None = None,
-    report: bool = True,
-) -> DataFrame:
-    """Run the daily job with its side effects and return its recommendations.
+def reported_metrics(config: DailyConfig, recs: DataFrame, truth: DataFrame) -> DataFrame:
+    """Precision and recall of a run, computed once and printed."""
+    metrics = stage_table(precision_recall(recs, truth), "metrics")
+    print(f"daily run {config.as_of} {config.method}: {metrics.first().asDict()}")
+    return metrics
+
+
+def run_daily(usage: DataFrame, config: DailyConfig, work: str, report: bool = True) -> DataFrame:
+    """Run the daily job over a working usage log, with its side effects in ``work``.
 
     1. replace the usage shares table with the recent window's shares;
     2. write the run's recommendations to ``runs/as_of=<day>`` (replacing a
@@ -169,22 +164,30 @@ def run_daily_job(
     3. upsert them into the recommendation store by ``recommid``;
     4. print precision and recall against the recent preferences.
 
-    Any failing write raises and fails the run.
+    Any failing write raises and fails the run.  Returns the recommendations.
     """
-    work = work_dir or job_dir(spark, "daily_recommend_job")
-    usage = load_usage(spark, source_dir, since=first_day(config))
     plan = plan_daily(usage, config)
     shares = open_share_pref(usage_shares(usage_window(usage, config.as_of, config.recent_days)))
     save_usage_shares(shares, f"{work}/user_game_level")
     recs = replace_parquet(plan.recommendations, f"{work}/runs/as_of={config.as_of}")
     upsert_recommendations(recs, f"{work}/users_recomm")
     if report:
-        metrics = precision_recall(recs, plan.recent).first()
-        log.warning("daily run %s (%s): %s", config.as_of, config.method, metrics.asDict())
-        print(f"daily run {config.as_of} {config.method}: {metrics.asDict()}")
+        reported_metrics(config, recs, plan.recent)
     return recs
 
 
+def run_daily_job(
+    spark: SparkSession,
+    source_dir: str,
+    config: DailyConfig = DailyConfig(),
+    work_dir: str | None = None,
+    report: bool = True,
+) -> DataFrame:
+    """``run_daily`` over the usage log of a source folder."""
+    usage = load_usage(spark, source_dir, since=first_day(config))
+    return run_daily(usage, config, work_dir or job_dir(spark, "daily_recommend_job"), report)
+
+
 def run_pipeline(
     spark: SparkSession,
     source_dir: str,
@@ -229,9 +232,9 @@ def daily_llr_recommend_job(
 def daily_recommend_metrics(
     spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 8
 ) -> DataFrame:
-    """In-sample precision and recall of the daily run against its recent preferences."""
+    """In-sample precision and recall of the daily run against its recent preferences, also printed."""
     plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
-    return precision_recall(plan.recommendations, plan.recent)
+    return reported_metrics(plan.config, plan.recommendations, plan.recent)
 
 
 def daily_unseen_job(
@@ -245,8 +248,7 @@ def daily_unseen_job(
     config = DailyConfig(as_of=as_of)
     work = work_dir or job_dir(spark, "daily_unseen_job")
     plan = _plan(spark, source_dir, config)
-    sims, small = staged_links(plan.similarity, "similarity")
-    recs = recommend_unseen(sims, plan.recent, n, config.stamp, broadcast_links=small)
+    recs = recommend_unseen(stage_table(plan.similarity, "similarity"), plan.recent, n, config.stamp)
     recs = replace_parquet(recs, f"{work}/runs/as_of={as_of}")
     KeyedStore(spark, f"{work}/users_recomm", keys=("recommid",)).write(recs)
     return recs
@@ -283,7 +285,7 @@ def users_without_recommendations(
     exactly when ``c <= 1``; that is decided from counts, without ranking.
     """
     plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
-    scores = score_candidates(plan.recent, plan.neighbours, 4, broadcast_links=plan.broadcast_links)
+    scores = score_candidates(plan.recent, plan.neighbours, 4)
     candidates = scores.groupBy("userid").agg(F.count("*").alias("n_candidates"))
     items = plan.recent.groupBy("userid").agg(F.count("*").alias("n_items"))
     return (
@@ -394,15 +396,12 @@ def holdout_evaluation(
     """Out-of-sample metrics: learn and recommend before ``split_day``, score on usage from it on."""
     s = dt.date.fromisoformat(split_day)
     usage = load_usage(spark, source_dir, since=s - dt.timedelta(days=max(train_days, recent_days)))
-    train_rows = filter_days(usage, s - dt.timedelta(days=train_days), s)
-    recent_rows = filter_days(usage, s - dt.timedelta(days=recent_days), s)
-    train = prefs_open_share(filter_playtime(train_rows))
-    recent = prefs_open_share(filter_playtime(recent_rows))
-    truth = prefs_open_share(filter_playtime(filter_since(usage, s)))
-    sims = item_similarity(train, "cooccurrence")
-    neighbours, small = staged_links(top_neighbours(sims, k), "neighbours")
-    recs = recommend_from_neighbours(neighbours, recent, epoch_midnight(s), broadcast_links=small)
-    return precision_recall(recs, truth)
+    firsts = {"train": s - dt.timedelta(days=train_days), "recent": s - dt.timedelta(days=recent_days), "truth": s}
+    windowed = windowed_open_share_prefs(filter_playtime(usage), firsts, {"train": s, "recent": s})
+    windowed = stage_table(windowed, "preferences")
+    train, recent, truth = (window_prefs(windowed, name) for name in firsts)
+    neighbours = stage_table(top_neighbours(item_similarity(train, "cooccurrence"), k), "neighbours")
+    return precision_recall(recommend_from_neighbours(neighbours, recent, epoch_midnight(s)), truth)
 
 
 def method_comparison(
@@ -410,15 +409,12 @@ def method_comparison(
 ) -> DataFrame:
     """In-sample metrics of the daily run for each similarity measure.
 
-    The four measures come from one pair aggregation; the measures other than
-    co-occurrence are rounded to 6 places so rankings do not hang on
+    The four measures come from one pair aggregation, written once; the measures
+    other than co-occurrence are rounded to 6 places so rankings do not hang on
     summation order.
     """
-    config = DailyConfig(as_of=as_of, k=k)
-    usage = load_usage(spark, source_dir, since=first_day(config))
-    train = window_preferences(usage, as_of, config.train_days)
-    recent = window_preferences(usage, as_of, config.recent_days)
-    measures = similarity_all_measures(train)
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    measures = stage_table(similarity_all_measures(plan.train), "measures")
     columns = {
         "cooccurrence": ("cooccurrence", None),
         "cosine": ("cosine", 6),
@@ -431,9 +427,9 @@ def method_comparison(
             "itemid1", "itemid2", F.col(column).alias("similar")
         )
         sims = round_similarity(sims, places)
-        neighbours, small = staged_links(top_neighbours(sims, k), f"neighbours_{method}")
-        recs = recommend_from_neighbours(neighbours, recent, config.stamp, broadcast_links=small)
-        row = precision_recall(recs, recent).select(F.lit(method).alias("method"), "*")
+        neighbours = stage_table(top_neighbours(sims, k), f"neighbours_{method}")
+        recs = recommend_from_neighbours(neighbours, plan.recent, plan.config.stamp)
+        row = precision_recall(recs, plan.recent).select(F.lit(method).alias("method"), "*")
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -449,13 +445,10 @@ def neighbour_count_sweep(
     Neighbours are ranked once for the largest k; each smaller k takes a prefix
     of that ranking, which is the same set because ties are broken by id.
     """
-    config = DailyConfig(as_of=as_of)
-    plan = _plan(spark, source_dir, config)
-    ranked, small = staged_links(top_neighbours(plan.similarity, max(ks)), "neighbours")
+    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=max(ks)))
     out = None
     for k in ks:
-        scores = score_candidates(plan.recent, ranked.where(F.col("rank") <= k), 4, broadcast_links=small)
-        recs = stamp_recommendations(top_fraction_per_user(scores, 0.5), config.stamp)
+        recs = recommend_from_neighbours(plan.neighbours.where(F.col("rank") <= k), plan.recent, plan.config.stamp)
         row = precision_recall(recs, plan.recent).select(F.lit(k).cast("int").alias("k"), "*")
         out = row if out is None else out.unionByName(row)
     return out

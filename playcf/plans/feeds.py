@@ -17,7 +17,7 @@ from playcf.operators.recommend import (
     score_candidates,
     top_neighbours,
 )
-from playcf.plans.daily import staged_links
+from playcf.session import stage_table
 from playcf.sources.feeds import clean_links, current_preferences
 from playcf.sources.tables import read_table
 
@@ -86,15 +86,14 @@ def pair_contribution_profile(spark: SparkSession, source_dir: str) -> DataFrame
 def feed_recommend_top_half(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """The live recommender over the feed: better half of k-neighbour candidates."""
     prefs = feed_preferences(spark, source_dir)
-    neighbours, small = staged_links(top_neighbours(similarity.sim_cooccurrence(prefs), k), "neighbours")
-    return recommend_from_neighbours(neighbours, prefs, FEED_RUN_TS, broadcast_links=small)
+    neighbours = stage_table(top_neighbours(similarity.sim_cooccurrence(prefs), k), "neighbours")
+    return recommend_from_neighbours(neighbours, prefs, FEED_RUN_TS)
 
 
 def feed_recommend_unseen(spark: SparkSession, source_dir: str, n: int = 8) -> DataFrame:
     """Top ``n`` unseen games per user over all co-occurrence neighbours."""
     prefs = feed_preferences(spark, source_dir)
-    sims, small = staged_links(similarity.sim_cooccurrence(prefs), "similarity")
-    return recommend_unseen(sims, prefs, n, FEED_RUN_TS, broadcast_links=small)
+    return recommend_unseen(stage_table(similarity.sim_cooccurrence(prefs), "similarity"), prefs, n, FEED_RUN_TS)
 
 
 def llr_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,8 +138,8 @@ def stored_unseen_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommend_from_stored_links(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """The top-half recommender driven by the stored links instead of fresh similarity."""
     prefs = feed_preferences(spark, source_dir)
-    neighbours, small = staged_links(stored_top_neighbours(spark, source_dir, k), "neighbours")
-    return recommend_from_neighbours(neighbours, prefs, FEED_RUN_TS, broadcast_links=small)
+    neighbours = stage_table(stored_top_neighbours(spark, source_dir, k), "neighbours")
+    return recommend_from_neighbours(neighbours, prefs, FEED_RUN_TS)
 
 
 def item_links_audit(spark: SparkSession, source_dir: str) -> DataFrame:

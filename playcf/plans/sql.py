@@ -373,22 +373,20 @@ stats AS (
   FROM pair p JOIN item i1 ON i1.itemid = p.itemid1 JOIN item i2 ON i2.itemid = p.itemid2)"""
 
 
-def _xlogx(x: str) -> str:
-    return f"(CASE WHEN ({x}) = 0 THEN 0.0 ELSE CAST({x} AS DOUBLE) * ln(CAST({x} AS DOUBLE)) END)"
-
-
-def _entropy(*xs: str) -> str:
-    total = " + ".join(f"CAST({x} AS DOUBLE)" for x in xs)
-    return f"({_xlogx(total)} - " + " - ".join(_xlogx(x) for x in xs) + ")"
+def _g2(k11: str, k12: str, k21: str, k22: str) -> str:
+    """G-squared from the exact determinant; ln(1 + x) is written as 2 * atanh(x / (2 + x))."""
+    a, b, c, d = (f"CAST({k} AS HUGEINT)" for k in (k11, k12, k21, k22))
 
+    def cell(count: str, row: str, column: str, sign: str) -> str:
+        x = f"({sign}1.0 * CAST({a} * {d} - {b} * {c} AS DOUBLE) / (CAST({row} AS DOUBLE) * CAST({column} AS DOUBLE)))"
+        return f"(CASE WHEN {count} = 0 THEN 0.0 ELSE CAST({count} AS DOUBLE) * 2.0 * atanh({x} / (2.0 + {x})) END)"
 
-def _g2(k11: str, k12: str, k21: str, k22: str) -> str:
-    raw = (
-        f"2.0 * ({_entropy(f'{k11} + {k12}', f'{k21} + {k22}')} + "
-        f"{_entropy(f'{k11} + {k21}', f'{k12} + {k22}')} - {_entropy(k11, k12, k21, k22)})"
+    cells = (
+        f"{cell(a, f'({a} + {b})', f'({a} + {c})', '+')} + {cell(d, f'({c} + {d})', f'({b} + {d})', '+')} + "
+        f"{cell(b, f'({a} + {b})', f'({b} + {d})', '-')} + {cell(c, f'({c} + {d})', f'({a} + {c})', '-')}"
     )
     valid = f"{k11} >= 0 AND {k12} >= 0 AND {k21} >= 0 AND {k22} >= 0"
-    return f"(CASE WHEN {valid} THEN (CASE WHEN {raw} < 1e-12 THEN 0.0 ELSE {raw} END) END)"
+    return f"(CASE WHEN {valid} THEN greatest(0.0, 2.0 * ({cells})) END)"
 
 
 _LLR_PAIR = _g2("n_shared", "(n_2 - n_shared)", "(n_1 - n_shared)", "(n_all - n_1 - n_2 + n_shared)")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playcf.functions.dates import epoch_midnight
 from playcf.operators.filters import filter_lookback, filter_playtime
 from playcf.operators.preferences import prefs_open_share
-from playcf.operators.recommend import recommend_top_half, top_neighbours
+from playcf.operators.recommend import recommend_top_half
 from playcf.operators.store import RECORD_COLUMNS
 from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_daily
 from playcf.session import job_dir
@@ -56,7 +56,7 @@ def streaming_recommendation_refresh(
     neighbours_path = f"{work}/neighbours"
     if not path_exists(spark, f"{neighbours_path}/_SUCCESS"):
         plan = plan_daily(load_usage(spark, source_dir), DailyConfig(as_of=as_of, k=k))
-        top_neighbours(plan.similarity, k).write.mode("overwrite").parquet(neighbours_path)
+        plan.neighbours.write.mode("overwrite").parquet(neighbours_path)
     neighbours = spark.read.parquet(neighbours_path)
 
     store = SnapshotTable(spark, f"{work}/users_recomm", RECOMMENDATIONS)

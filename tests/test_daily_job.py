@@ -2,7 +2,7 @@
 
 import os
 
-from playcf.plans import daily, sql
+from playcf.plans import daily, sql, submit
 from playcf.sinks.snapshots import SnapshotTable
 from playcf.sinks.writers import read_replaced
 
@@ -30,3 +30,23 @@ def test_pipeline_parameters_reach_the_run(spark, data_dir, work_dir):
         daily.load_usage(spark, src), daily.DailyConfig(as_of="2018-12-31", method="cosine", k=4)
     ).recommendations
     assert sorted(tuple(r) for r in recs.collect()) == sorted(tuple(r) for r in expect.collect())
+
+
+def test_jobs_without_neighbours_never_rank_them(spark, data_dir, work_dir, monkeypatch):
+    def unexpected(*_):
+        raise AssertionError("neighbours were computed")
+
+    monkeypatch.setattr(daily, "top_neighbours", unexpected)
+    src = os.path.join(data_dir, "sf0.001")
+    assert daily.training_similarity(spark, src, work_dir=work_dir).count() > 0
+    assert daily.daily_unseen_job(spark, src, work_dir=f"{work_dir}/unseen").count() > 0
+
+
+def test_program_reads_a_catalogue_table(spark, data_dir, work_dir, capsys):
+    src = os.path.join(data_dir, "sf0.001")
+    daily.read_play_log(spark, src).createOrReplaceTempView("usage_of_games")
+    submit.main(["--table", "usage_of_games", "--as-of", "2019-01-01", "--store", work_dir])
+    assert capsys.readouterr().out.count("precision") == 1
+    stored = SnapshotTable(spark, f"{work_dir}/users_recomm").read()
+    expected = daily.daily_recommend_job(spark, src)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))

@@ -1,3 +1,5 @@
+from decimal import Decimal, localcontext
+
 import pytest
 
 from playcf.operators.quality import llr_score
@@ -28,3 +30,20 @@ def test_null_negative_and_zero_counts(spark):
     assert got[1] == (None, None) and got[2] == (None, None)
     assert got[3] == (0.0, 0.0)
     assert got[4][0] > 0
+
+
+def exact_g_squared(k11, k12, k21, k22):
+    """The textbook form in 60 digits."""
+    with localcontext() as context:
+        context.prec = 60
+        a, b, c, d = map(Decimal, (k11, k12, k21, k22))
+        cells = [(a, a + b, a + c), (b, a + b, b + d), (c, c + d, a + c), (d, c + d, b + d)]
+        return float(2 * sum(k * (k * (a + b + c + d) / (row * column)).ln() for k, row, column in cells if k))
+
+
+def test_small_values_among_large_counts(spark):
+    cases = [(0, 3, 4, 706242526051), (1, 10**6, 10**6, 10**12), (7, 0, 0, 10**12), (10**9, 2, 3, 10**12), (2, 10**12, 10**12, 5)]
+    rows = [(i, *c) for i, c in enumerate(cases)]
+    got = {r["pair_id"]: r["g2"] for r in llr_score(spark.createDataFrame(rows, LLR_COUNTS)).collect()}
+    for i, c in enumerate(cases):
+        assert got[i] == pytest.approx(exact_g_squared(*c), rel=1e-6, abs=1e-14)

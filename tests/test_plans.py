@@ -22,6 +22,7 @@ LAZY_JOBS = [
     daily.daily_recommend_metrics,
     daily.method_comparison,
     daily.holdout_evaluation,
+    daily.users_without_recommendations,
     feeds.feed_similarity_all_measures,
     feeds.feed_recommend_unseen,
     feeds.recommend_from_stored_links,

@@ -87,6 +87,18 @@ def test_approximate_reach_within_ten_percent(spark, data_dir):
     assert all(abs(approx[g] - exact[g]) <= 0.1 * exact[g] for g in exact)
 
 
+def test_approximate_reach_of_small_games(spark):
+    from pyspark.sql import functions as F
+
+    from playcf.operators.quality import approx_item_reach
+
+    ids = spark.range(9 * 20_000).select(
+        F.concat(F.lit("g"), (F.col("id") / 9).cast("long")).alias("packagename"),
+        F.when(F.col("id") % 9 == 0, "").otherwise(F.col("id").cast("string")).alias("onlyid"),
+    )
+    assert [r["n_devices"] for r in approx_item_reach(ids).select("n_devices").distinct().collect()] == [9]
+
+
 def test_load_keeps_valid_rows_and_quarantines_the_rest(spark, data_dir, work_dir):
     import os
 
