@@ -26,7 +26,6 @@ from playcf.operators.preferences import (
     open_share_pref,
     window_prefs,
     windowed_open_share_prefs,
-    prefs_open_share,
     time_open_share_pref,
     usage_shares,
 )
@@ -75,11 +74,6 @@ def usage_window(usage: DataFrame, as_of, days: int) -> DataFrame:
     return filter_lookback(filter_playtime(usage), as_of, days)
 
 
-def window_preferences(usage: DataFrame, as_of, days: int) -> DataFrame:
-    """Open-share preferences over the ``days``-day window before ``as_of``."""
-    return prefs_open_share(usage_window(usage, as_of, days))
-
-
 def round_similarity(sims: DataFrame, places: int | None) -> DataFrame:
     if places is None:
         return sims
