@@ -218,7 +218,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that another of their group stands for."""
+    """The documents without those that another of their group stands for.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
     groups = near_duplicate_groups(docs, words, percent)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -237,11 +237,11 @@ def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document that loses text: ``doc_id``, the byte ``spans`` removed and the bytes ``kept``.
 
-    Null and short texts lose nothing.  Copies of a whole text are the caller's to
-    leave out, if only to save work.
+    Null and short texts lose nothing.  Rows without an id neither lose text nor
+    cost others any.  An id names one text; rows that repeat it lose the same.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = _bundles(texts, 1 + size // GROUP_BYTES).groupBy("bucket").applyInPandas(_settle, "doc_id long, repeated binary, open binary")
     marks = marks.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("open").alias("open"))
     located = stage_table(_locate(texts.join(marks.hint("merge"), "doc_id")), "located")
@@ -265,7 +265,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 kept.append(b"".join([*rest, text[last:]]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int32())), pa.array(kept, pa.binary())], ["doc_id", "spans", "kept"])
 
-    removals = located.select("doc_id", "spans").join(more, "doc_id", "left").where("size(spans) > 0 or more is not null")
+    removals = located.select("doc_id", "spans").dropDuplicates(["doc_id"]).join(more, "doc_id", "left").where("size(spans) > 0 or more is not null")
     joined = texts.join(removals.hint("merge"), "doc_id").select("doc_id", "text", "spans", "more")
     return joined.mapInArrow(cut, "doc_id long, spans array<int>, kept binary")
 
@@ -277,7 +277,7 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     whole = stage_table(docs.select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("sha")), "whole")
     cut = remove_repeats(docs).select(
         "doc_id", F.sha2("kept", 256).alias("kept_sha"), (F.size("spans") / 2).cast("long").alias("spans"), F.octet_length("kept").cast("long").alias("left")
-    )
+    ).dropDuplicates(["doc_id"])
     return whole.join(cut, "doc_id", "left").select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
         F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha", "sha").alias("kept_sha256"),
