@@ -138,7 +138,8 @@ def first_day(config: DailyConfig) -> dt.date:
     return dt.date.fromisoformat(config.as_of) - dt.timedelta(days=span)
 
 
-def _plan(spark: SparkSession, source_dir: str, config: DailyConfig) -> DailyPlan:
+def plan_source(spark: SparkSession, source_dir: str, config: DailyConfig) -> DailyPlan:
+    """The daily run over the usage log of a source folder."""
     return plan_daily(load_usage(spark, source_dir, since=first_day(config)), config)
 
 
@@ -227,7 +228,7 @@ def daily_recommend_metrics(
     spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 8
 ) -> DataFrame:
     """In-sample precision and recall of the daily run against its recent preferences, also printed."""
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     return reported_metrics(plan.config, plan.recommendations, plan.recent)
 
 
@@ -241,7 +242,7 @@ def daily_unseen_job(
     """The other recommender: the ``n`` best unseen games per recent device, unrounded."""
     config = DailyConfig(as_of=as_of)
     work = work_dir or job_dir(spark, "daily_unseen_job")
-    plan = _plan(spark, source_dir, config)
+    plan = plan_source(spark, source_dir, config)
     recs = recommend_unseen(stage_table(plan.similarity, "similarity"), plan.recent, n, config.stamp)
     recs = replace_parquet(recs, f"{work}/runs/as_of={as_of}")
     KeyedStore(spark, f"{work}/users_recomm", keys=("recommid",)).write(recs)
@@ -253,7 +254,7 @@ def training_similarity(
 ) -> DataFrame:
     """The run's similarity table (co-occurrence over 60 days), written in place of the last one."""
     work = work_dir or job_dir(spark, "training_similarity")
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of))
     return replace_parquet(plan.similarity, f"{work}/item_similarity")
 
 
@@ -266,7 +267,7 @@ def training_neighbours(
 ) -> DataFrame:
     """Each game's ``k`` nearest neighbours over 60 days, written in place of the last table."""
     work = work_dir or job_dir(spark, "training_neighbours")
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     return replace_parquet(plan.neighbours, f"{work}/item_neighbours")
 
 
@@ -278,7 +279,7 @@ def users_without_recommendations(
     A device gets ``floor(c / 2)`` rows from ``c`` candidates, so it is left out
     exactly when ``c <= 1``; that is decided from counts, without ranking.
     """
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     scores = score_candidates(plan.recent, plan.neighbours, 4)
     candidates = scores.groupBy("userid").agg(F.count("*").alias("n_candidates"))
     items = plan.recent.groupBy("userid").agg(F.count("*").alias("n_items"))
@@ -300,7 +301,7 @@ def recommendation_coverage(
     show the run's popularity bias; their share of the catalogue is its
     coverage gap.
     """
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     games = plan.train.groupBy("itemid").agg(F.count("*").alias("n_devices"))
     recs = plan.recommendations.groupBy("itemid").agg(F.count("*").alias("n_recommended_to"))
     total = plan.recommendations.select(F.count("*").cast("double")).scalar()
@@ -379,6 +380,29 @@ def legacy_fixed_start_prefs_job(
     return table.where(F.col("pref").isNotNull()).select("userid", "itemid", "pref")
 
 
+@dataclass
+class Holdout:
+    """What was learned and recommended before a split day, and the usage from it on."""
+
+    train: DataFrame
+    recommendations: DataFrame
+    truth: DataFrame
+
+
+def plan_holdout(
+    spark: SparkSession, source_dir: str, split_day: str, train_days: int = 60, recent_days: int = 10, k: int = 8
+) -> Holdout:
+    """Learn and recommend before ``split_day``; all three windows come from one scan of the log."""
+    s = dt.date.fromisoformat(split_day)
+    usage = load_usage(spark, source_dir, since=s - dt.timedelta(days=max(train_days, recent_days)))
+    firsts = {"train": s - dt.timedelta(days=train_days), "recent": s - dt.timedelta(days=recent_days), "truth": s}
+    windowed = windowed_open_share_prefs(filter_playtime(usage), firsts, {"train": s, "recent": s})
+    windowed = stage_table(windowed, "preferences")
+    train, recent, truth = (window_prefs(windowed, name) for name in firsts)
+    neighbours = stage_table(top_neighbours(item_similarity(train, "cooccurrence"), k), "neighbours")
+    return Holdout(train, recommend_from_neighbours(neighbours, recent, epoch_midnight(s)), truth)
+
+
 def holdout_evaluation(
     spark: SparkSession,
     source_dir: str,
@@ -388,14 +412,8 @@ def holdout_evaluation(
     k: int = 8,
 ) -> DataFrame:
     """Out-of-sample metrics: learn and recommend before ``split_day``, score on usage from it on."""
-    s = dt.date.fromisoformat(split_day)
-    usage = load_usage(spark, source_dir, since=s - dt.timedelta(days=max(train_days, recent_days)))
-    firsts = {"train": s - dt.timedelta(days=train_days), "recent": s - dt.timedelta(days=recent_days), "truth": s}
-    windowed = windowed_open_share_prefs(filter_playtime(usage), firsts, {"train": s, "recent": s})
-    windowed = stage_table(windowed, "preferences")
-    train, recent, truth = (window_prefs(windowed, name) for name in firsts)
-    neighbours = stage_table(top_neighbours(item_similarity(train, "cooccurrence"), k), "neighbours")
-    return precision_recall(recommend_from_neighbours(neighbours, recent, epoch_midnight(s)), truth)
+    holdout = plan_holdout(spark, source_dir, split_day, train_days, recent_days, k)
+    return precision_recall(holdout.recommendations, holdout.truth)
 
 
 def method_comparison(
@@ -407,7 +425,7 @@ def method_comparison(
     other than co-occurrence are rounded to 6 places so rankings do not hang on
     summation order.
     """
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=k))
     measures = stage_table(similarity_all_measures(plan.train), "measures")
     columns = {
         "cooccurrence": ("cooccurrence", None),
@@ -439,7 +457,7 @@ def neighbour_count_sweep(
     Neighbours are ranked once for the largest k; each smaller k takes a prefix
     of that ranking, which is the same set because ties are broken by id.
     """
-    plan = _plan(spark, source_dir, DailyConfig(as_of=as_of, k=max(ks)))
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=max(ks)))
     out = None
     for k in ks:
         recs = recommend_from_neighbours(plan.neighbours.where(F.col("rank") <= k), plan.recent, plan.config.stamp)

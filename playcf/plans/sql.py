@@ -685,3 +685,49 @@ SELECT t.userid, t.truth_items, t.n_truth, r.rec_items, r.n_recs, CAST(coalesce(
 FROM t JOIN r ON t.userid = r.userid LEFT JOIN h ON h.userid = t.userid"""
 
 STORED_METRICS_SQL = f"WITH {_TRUTH},{metrics_sql('user_recs', 'truth')}\nSELECT * FROM metrics"
+
+
+UPTAKE_SQL = f"""
+WITH recs AS (SELECT recommid, userid, itemid, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS run_day FROM user_recs),
+plays AS (SELECT * FROM ({USAGE_ROWS}) WHERE playtime > 60 AND playtime < 3600 AND day IS NOT NULL),
+judged AS (
+  SELECT run_day,
+         EXISTS (SELECT 1 FROM plays p WHERE p.userid = r.userid AND p.itemid = r.itemid
+                 AND p.day BETWEEN r.run_day + 1 AND r.run_day + 10) AS played,
+         EXISTS (SELECT 1 FROM plays p WHERE p.userid = r.userid AND p.itemid = r.itemid AND p.day <= r.run_day) AS known
+  FROM recs r)
+SELECT run_day, count(*) AS n_recs, count(*) FILTER (played) AS n_played,
+       count(*) FILTER (played AND NOT known) AS n_first, count(*) FILTER (played) / count(*) AS uptake
+FROM judged GROUP BY run_day"""
+
+_BY_POPULARITY = """
+by_popularity AS (
+  SELECT itemid, row_number() OVER (ORDER BY count(*) DESC, itemid) AS place FROM train GROUP BY itemid)"""
+
+POPULARITY_BASELINE_SQL = f"""
+WITH {open_share_prefs_sql('train', '2018-10-23', '2018-12-22')},
+{open_share_prefs_sql('recent', '2018-12-12', '2018-12-22')},
+{open_share_prefs_sql('truth', '2018-12-22')},
+{cooccurrence_sql('train', 'sims')},
+{top_neighbours_sql('sims', 'nb')},
+{rounded_scores_sql('recent', 'nb', 'scores')},
+{top_half_sql('scores', 'recs')},{_BY_POPULARITY},
+popular AS (
+  SELECT u.userid, b.itemid FROM (SELECT userid, count(*) AS m FROM recs GROUP BY userid) u
+  JOIN by_popularity b ON b.place <= u.m)
+SELECT 'similar' AS recommender, * FROM (WITH {metrics_sql('recs', 'truth')} SELECT * FROM metrics)
+UNION ALL
+SELECT 'popular' AS recommender, * FROM (WITH {metrics_sql('popular', 'truth')} SELECT * FROM metrics)"""
+
+FILLED_LISTS_SQL = f"""
+WITH {_DAILY_CTES},{_BY_POPULARITY},
+listed AS (SELECT userid, itemid, pref, row_number() OVER (PARTITION BY userid ORDER BY pref DESC, itemid) AS rank FROM recs),
+users AS (SELECT r.userid, (SELECT count(*) FROM recs x WHERE x.userid = r.userid) AS n FROM (SELECT DISTINCT userid FROM recent) r),
+free AS (
+  SELECT u.userid, u.n, b.itemid, row_number() OVER (PARTITION BY u.userid ORDER BY b.place) AS j
+  FROM users u, by_popularity b
+  WHERE NOT EXISTS (SELECT 1 FROM recs x WHERE x.userid = u.userid AND x.itemid = b.itemid)
+    AND NOT EXISTS (SELECT 1 FROM recent x WHERE x.userid = u.userid AND x.itemid = b.itemid))
+SELECT userid, itemid, CAST(rank AS INTEGER) AS rank, 'similar' AS source, pref FROM listed
+UNION ALL
+SELECT userid, itemid, CAST(n + j AS INTEGER), 'popular', NULL FROM free WHERE n + j <= 8"""

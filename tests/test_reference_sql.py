@@ -4,11 +4,14 @@ import os
 
 import pytest
 
-from playcf.plans import daily, feeds, sql, store, usage
+from playcf.plans import audience, daily, feeds, sql, store, usage
 
 from tests.oracle import assert_same, connect
 
 JOBS = [
+    (audience.recommendation_uptake, sql.UPTAKE_SQL),
+    (audience.popularity_baseline_evaluation, sql.POPULARITY_BASELINE_SQL),
+    (audience.filled_recommendation_lists, sql.FILLED_LISTS_SQL),
     (usage.usage_log, sql.READ_USAGE_LOG_SQL),
     (usage.usage_lookback, sql.LOOKBACK_ROWS_SQL),
     (usage.usage_in_playtime_bounds, sql.PLAYTIME_BOUNDED_ROWS_SQL),
