@@ -30,6 +30,12 @@ def latest_per_key(batch: DataFrame, keys=PAIR_KEY) -> DataFrame:
     )
 
 
+def best_per_recommid(recs: DataFrame) -> DataFrame:
+    """One record of a run per ``recommid``: the highest ``pref``, then the smallest ``userid`` and ``itemid``."""
+    best = F.min(F.struct((-F.col("pref")).alias("_low"), "userid", "itemid", "pref", "timestamp")).alias("_w")
+    return recs.groupBy("recommid").agg(best).select("recommid", *(f"_w.{c}" for c in RECORD_COLUMNS[1:]))
+
+
 def upsert(stored: DataFrame, batch: DataFrame, keys=PAIR_KEY) -> DataFrame:
     """Merge ``batch`` into ``stored`` by ``keys``.
 

@@ -36,8 +36,9 @@ from playcf.operators.recommend import (
     top_neighbours,
 )
 from playcf.operators.similarity import item_similarity, similarity_all_measures
+from playcf.operators.store import best_per_recommid, expire, upsert
 from playcf.session import job_dir, stage_table
-from playcf.sinks.writers import KeyedStore, replace_parquet, save_usage_shares, upsert_recommendations
+from playcf.sinks.writers import KeyedStore, name_in_catalogue, replace_parquet, save_usage_shares
 from playcf.sources.tables import read_play_log
 from playcf.sources.usage_log import read_usage_log
 
@@ -150,22 +151,35 @@ def reported_metrics(config: DailyConfig, recs: DataFrame, truth: DataFrame) ->
     return metrics
 
 
-def run_daily(usage: DataFrame, config: DailyConfig, work: str, report: bool = True) -> DataFrame:
+def run_daily(
+    usage: DataFrame,
+    config: DailyConfig,
+    work: str,
+    report: bool = True,
+    keep_days: int | None = None,
+    shares_name: str | None = None,
+) -> DataFrame:
     """Run the daily job over a working usage log, with its side effects in ``work``.
 
-    1. replace the usage shares table with the recent window's shares;
+    1. replace the usage shares table with the recent window's shares, also under
+       catalogue name ``shares_name`` if given;
     2. write the run's recommendations to ``runs/as_of=<day>`` (replacing a
        previous run of the same day, so a rerun is idempotent);
-    3. upsert them into the recommendation store by ``recommid``;
+    3. upsert them into the recommendation store by ``recommid``, without records
+       older than ``keep_days`` days if given;
     4. print precision and recall against the recent preferences.
 
     Any failing write raises and fails the run.  Returns the recommendations.
     """
     plan = plan_daily(usage, config)
     shares = open_share_pref(usage_shares(usage_window(usage, config.as_of, config.recent_days)))
-    save_usage_shares(shares, f"{work}/user_game_level")
+    saved = save_usage_shares(shares, f"{work}/user_game_level")
+    if shares_name:
+        name_in_catalogue(saved, f"{work}/user_game_level", shares_name)
     recs = replace_parquet(plan.recommendations, f"{work}/runs/as_of={config.as_of}")
-    upsert_recommendations(recs, f"{work}/users_recomm")
+    store = KeyedStore(recs.sparkSession, f"{work}/users_recomm")
+    merged = upsert(store.read(), best_per_recommid(recs), store.keys)
+    store.replace(merged if keep_days is None else expire(merged, config.as_of, keep_days))
     if report:
         reported_metrics(config, recs, plan.recent)
     return recs

@@ -1,6 +1,7 @@
 """Sinks for preferences and recommendations.
 
 * ``replace_parquet`` / ``save_usage_shares`` -- replace a Parquet table
+* ``name_in_catalogue``    -- show a replaced table under a catalogue name
 * ``append_text_table``    -- tab-delimited text table of user, game and score
 * ``KeyedStore`` / ``upsert_recommendations`` / ``expire_recommendations``
                            -- recommendation store keyed by record id or pair
@@ -48,6 +49,20 @@ def save_usage_shares(shares: DataFrame, path: str) -> DataFrame:
     return replace_parquet(shares, path)
 
 
+def name_in_catalogue(table: DataFrame, path: str, name: str) -> None:
+    """Make catalogue table ``name`` show the current contents of a table written by ``replace_parquet``.
+
+    An existing table of that name is pointed at the new files; its old ones stay.
+    """
+    spark = table.sparkSession
+    current = SnapshotTable(spark, path).current_path()
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{current}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, current, "parquet")
+
+
 def upsert_recommendations(recs: DataFrame, store_root: str, keys=("recommid",)) -> DataFrame:
     """Write recommendations into the keyed store at ``store_root``; returns the new snapshot."""
     return KeyedStore(recs.sparkSession, store_root, keys).write(recs)

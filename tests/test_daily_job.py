@@ -2,6 +2,7 @@
 
 import os
 
+from playcf.operators.store import best_per_recommid
 from playcf.plans import daily, sql, submit
 from playcf.sinks.snapshots import SnapshotTable
 from playcf.sinks.writers import read_replaced
@@ -45,8 +46,17 @@ def test_jobs_without_neighbours_never_rank_them(spark, data_dir, work_dir, monk
 def test_program_reads_a_catalogue_table(spark, data_dir, work_dir, capsys):
     src = os.path.join(data_dir, "sf0.001")
     daily.read_play_log(spark, src).createOrReplaceTempView("usage_of_games")
-    submit.main(["--table", "usage_of_games", "--as-of", "2019-01-01", "--store", work_dir])
+    program = ["--table", "usage_of_games", "--as-of", "2019-01-01", "--store", work_dir, "--shares-table", "shares_of_games"]
+    submit.main(program)
     assert capsys.readouterr().out.count("precision") == 1
+    submit.main(program)
+    assert_same(spark.table("shares_of_games"), connect(src), sql.SHARES_REFRESH_SQL)
     stored = SnapshotTable(spark, f"{work_dir}/users_recomm").read()
     expected = daily.daily_recommend_job(spark, src)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_equal_record_ids_keep_the_higher_score(spark):
+    rows = [("a_b_c", "a_b", "c", 0.5, 1), ("a_b_c", "a", "b_c", 0.5, 1), ("x_y", "x", "y", 0.1, 1), ("x_y", "x", "y", 0.2, 1)]
+    recs = spark.createDataFrame(rows, "recommid string, userid string, itemid string, pref double, timestamp long")
+    assert sorted(map(tuple, best_per_recommid(recs).collect())) == [rows[1], rows[3]]
