@@ -14,7 +14,10 @@ sets.  No group is expanded into all its pairs:
 * in each band bucket, all members are compared with one hub, the member that
   shares most buckets with others (of edited copies, usually the original);
 * members that the hub doesn't reach are searched again among themselves, with
-  a hub of their own, for as long as that finds links.
+  a hub of their own, for as long as that finds links;
+* what can still be linked in a bucket is found by what its members add to the
+  hub or lack from it.  Two alike documents of which the hub is alike to one at
+  most always share such a difference, so no link within a bucket is missed.
 """
 
 from __future__ import annotations
@@ -171,6 +174,58 @@ def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return stage_table(tried.unionByName(_compared(rest, sets, percent)).where("linked").select("a", "b"), "found")
 
 
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """One row per ``hub``, ``node`` and ``shingle`` that only one of them has, as far as a search needs them.
+
+    Shingles that the node adds come first, as fewer others share them, then those it
+    lacks; ``place`` counts them and ``n`` is their number.  Alike nodes x and y share
+    (n_x + n_y - |x xor y|) / 2 differences.  From that and the limits of size and
+    likeness follows the least number that a node shares with any partner, and all
+    but that many, plus one, are enough to meet it.
+    """
+    of_hub, of_node = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in ("hub", "node"))
+    both = pairs.join(of_hub, "hub").join(of_node, "node").select(
+        "hub", "node", "group", "apart", F.size("of_node").alias("size"), F.size("of_hub").alias("hub_size"),
+        F.concat(F.array_except("of_node", "of_hub"), F.array_except("of_hub", "of_node")).alias("all"),
+    )
+    n = F.size("all")
+    linked = (100 + percent) * n <= (100 - percent) * (F.col("size") + F.col("hub_size"))
+    needed = F.when(linked, n - F.floor(n * percent / (100 + percent))).otherwise(F.floor((100 - percent) * F.col("size") / percent) + 1)
+    return both.select(
+        "hub", "node", "group", "apart", "size", n.alias("n"), F.posexplode(F.slice("all", 1, F.least(n, needed).cast("int"))).alias("place", "shingle")
+    )
+
+
+def _links_beside_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Verified links between members of a bucket that are in different groups, neither of them its hub.
+
+    ``members`` have been compared with the ``hub`` of their bucket.
+    """
+    of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hubs"))
+    members = (
+        members.join(groups, "node", "left").join(of_hub, "hub", "left")
+        .select("bucket", "hub", "node", F.coalesce("component", "node").alias("group"), F.coalesce("hubs", "hub").alias("hubs"))
+    )
+    open_ones = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
+    pairs = stage_table(
+        members.join(open_ones, "bucket", "left_semi").select("hub", "node", "group", (F.col("group") != F.col("hubs")).alias("apart")).distinct(),
+        "open_members",
+    )
+    rows = stage_table(_differences(pairs, sets, percent), "differences")
+    mixed = rows.groupBy("hub", "shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rows = stage_table(rows.join(mixed.select("hub", "shingle").hint("merge"), ["hub", "shingle"], "left_semi"), "shared_differences")
+    a, b = (rows.select("hub", "shingle", "apart", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "group", "size", "n", "place"))) for k in "ab")
+    total = F.col("size_a") + F.col("size_b")
+    shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    found = (
+        a.where("apart").drop("apart").join(b.withColumnRenamed("apart", "b_apart").hint("merge"), ["hub", "shingle"])
+        .where((F.col("group_a") != F.col("group_b")) & (~F.col("b_apart") | (F.col("node_a") < F.col("node_b"))))
+        .where((100 + percent) * (F.col("n_a") + F.col("n_b") - 2 * shared) <= (100 - percent) * total)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    )
+    return stage_table(_compared(stage_table(found, "open_pairs"), sets, percent).where("linked").select("a", "b"), "found")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document its set size, the smallest ``doc_id`` of its group, and whether it is the one kept.
 
@@ -192,10 +247,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     alike = docs.join(weight.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     sets = stage_table(_sets(alike, words), "sets")
 
-    links = groups = None
+    links = compared = None
+    groups = weight.select("node", F.col("node").alias("component"))
     while True:
         hubs = members.groupBy("bucket").agg(F.max("rank").alias("hub"))
         members = members.join(hubs, "bucket")
+        if compared is None:
+            compared = members.where("node != hub.node").select("bucket", "node", F.col("hub.node").alias("hub"))
         found = _linked_members(members, sets, percent)
         if found.isEmpty():
             break
@@ -210,9 +268,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .select("bucket", "node", F.struct("rank.weight", "node", "rank.size", group.alias("group")).alias("rank")),
             "members",
         )
-    result = sketches.drop("bands").join(nodes, "digest", "left")
-    if groups is not None:
-        result = result.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    found = _links_beside_hubs(compared, groups, sets, percent)
+    if not found.isEmpty():
+        groups = components(found if links is None else links.unionByName(found))
+    result = sketches.drop("bands").join(nodes, "digest", "left").join(groups, "node", "left")
+    result = result.withColumn("node", F.coalesce("component", "node"))
     group = F.coalesce("node", "doc_id")
     return result.select("doc_id", "n_shingles", group.alias("component_id"), group.eqNullSafe(F.col("doc_id")).alias("kept"))
 

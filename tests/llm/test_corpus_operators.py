@@ -72,8 +72,7 @@ def test_cuckoo_index_grows_from_its_stored_keys():
     assert len(list(index)) == 2000 and index.get(keys[1000])
 
 
-@pytest.mark.parametrize("words", [4, 5])
-def test_near_duplicates_match_all_pairs(docs, texts, words):
+def assert_groups_match_all_pairs(docs, texts, words):
     sets = []
     for t in texts:
         w = re.findall("[^\x20\x09-\x0d]+", lower(t))
@@ -81,13 +80,33 @@ def test_near_duplicates_match_all_pairs(docs, texts, words):
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
     found = rows(near_duplicates.near_duplicate_groups(docs, words), "n_shingles", "component_id", "kept")
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("words", [4, 5])
+def test_near_duplicates_match_all_pairs(docs, texts, words):
+    assert_groups_match_all_pairs(docs, texts, words)
+
+
+def replaced(random, words, n):
+    """``words`` with ``n`` of them replaced by random numbers."""
+    places = set(random.sample(range(len(words)), n))
+    return [str(random.randrange(5000)) if k in places else w for k, w in enumerate(words)]
+
+
+def test_copies_of_copies_join_their_group(spark):
+    """The heavier edits are alike to a light copy, but not to the original, which the light copies hang on."""
+    rnd = random.Random(120)
+    original = [str(rnd.randrange(5000)) for _ in range(200)]
+    light = [replaced(rnd, original, rnd.randint(1, 3)) for _ in range(120)]
+    texts = [" ".join(w) for w in [original, *light, *(replaced(rnd, rnd.choice(light), 5) for _ in range(120))]]
+    assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts, 4)
+
+
 def test_repeated_passages_match_a_scan_of_all_positions(docs, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
