@@ -107,6 +107,16 @@ def test_copies_of_copies_join_their_group(spark):
     assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts, 4)
 
 
+def test_form_letters_pair_up(spark):
+    """All letters share a frame that alone doesn't make them alike."""
+    rnd = random.Random(150)
+    frame, texts = [str(rnd.randrange(5000)) for _ in range(160)], []
+    for _ in range(150):
+        fields = [str(rnd.randrange(5000)) for _ in range(20)]
+        texts += [" ".join(frame + replaced(rnd, fields, 3)) for _ in range(2)]
+    assert_groups_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts, 4)
+
+
 def test_repeated_passages_match_a_scan_of_all_positions(docs, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
