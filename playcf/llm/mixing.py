@@ -3,8 +3,10 @@
 The corpus is summed to one row per cell (source, language, topic).  The cells'
 token weights are then raked: scaled to the target shares of each dimension in
 turn until all of them hold together.  A document is sampled with the
-probability that its cell's raked weight asks for, by a draw that depends on its
-id alone, so a repeated or partly lost run keeps the same documents.
+probability that its cell's raked weight asks for within a budget of tokens.
+Cells too scarce for their weight stay whole, and the others fill the budget.
+The draw depends on the document's id alone, so a repeated or partly lost run
+keeps the same documents.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPER = 0.7
 #: Raking ends when every share is this close to its target, relatively, or after so many rounds.
 TOLERANCE, ROUNDS = 0.01, 12
+#: The sample's budget as a share of the corpus's tokens.
+BUDGET = 0.5
 
 
 def text_topic(text: Column) -> Column:
@@ -82,10 +86,26 @@ def rake(
     return cells
 
 
-def sampling_rates(cells: DataFrame) -> DataFrame:
-    """Adds ``probability``: proportional to weight over tokens, and 1 for the cell most asked for."""
+def sampling_rates(cells: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """Adds ``probability``: weight over tokens times a factor, 1 at most.
+
+    The factor is the one at which the sample is expected to hold the share
+    ``budget`` of all tokens.  Each round gives what whole cells leave of the
+    budget to the others, until no further cell is whole.  If all cells with a
+    weight hold less than the budget, they all stay whole.
+    """
     ratio = F.col("weight") / F.col("tokens")
-    return cells.withColumn("probability", ratio / F.lit(cells.agg(F.max(ratio)).first()[0] or 1.0))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    factor, whole = 0.0, -1
+    while True:
+        is_whole = (ratio * F.lit(factor) >= 1) & (ratio > 0)
+        n, kept, weight = cells.agg(
+            F.count_if(is_whole), F.sum(F.when(is_whole, F.col("tokens")).otherwise(0.0)), F.sum(F.when(is_whole, 0.0).otherwise(F.col("weight")))
+        ).first()
+        if n == whole or not weight:
+            break
+        factor, whole = max(factor, (budget * total - kept) / weight), n
+    return cells.withColumn("probability", F.least(F.lit(1.0), ratio * F.lit(factor)))
 
 
 def is_sampled(key: Column, probability: Column, seed: int = 0) -> Column:

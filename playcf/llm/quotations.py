@@ -4,6 +4,7 @@ Mail and forum messages repeat what they answer in lines that begin with ``>``,
 more of them for older text.  Each message is split into its own words and its
 quotes by level.  Quotes are cut into sentences, which survive new line breaks,
 and joined by hash with the first message of the conversation that said them.
+A quote of short sentences only is joined as a whole.
 The message quoted most at the outermost level is the one replied to.
 """
 
@@ -22,7 +23,7 @@ from playcf.session import stage_table, table_path
 _MARKS = re.compile(r"(?:\s{0,3}>)+ ?")
 _INTRODUCTION = re.compile(r"^.{0,200}\b(?:wrote|schrieb|escribió|a écrit)\s*:\s*$")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
-#: Shorter sentences ("Yes.", "Thanks!") are said by many and link nothing.
+#: Shorter sentences ("Yes.", "Thanks!") are said by many and link only as a whole message.
 SHORTEST_PASSAGE = 12
 
 
@@ -41,12 +42,13 @@ def split_quotes(text: str) -> list[tuple[int, str]]:
 
 
 def passages(text: str) -> list[tuple[int, int]]:
-    """(hash, length) of the sentences, without regard to case and white space."""
-    sentences = (" ".join(s.lower().split()) for s in _SENTENCE_END.split(text))
-    return [
-        (int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest(), "big", signed=True), len(s))
-        for s in sentences if len(s) >= SHORTEST_PASSAGE
-    ]
+    """(hash, length) of the sentences, without regard to case and white space.
+
+    A text without a sentence of ``SHORTEST_PASSAGE`` is one passage.
+    """
+    sentences = [" ".join(s.lower().split()) for s in _SENTENCE_END.split(text)]
+    long = [s for s in sentences if len(s) >= SHORTEST_PASSAGE] or list(filter(None, [" ".join(text.lower().split())]))
+    return [(int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest(), "big", signed=True), len(s)) for s in long]
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

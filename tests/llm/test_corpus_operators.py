@@ -184,6 +184,15 @@ def test_raked_weights_meet_all_targets(spark):
         assert sum(r.weight for r in raked if r.lang == k) == pytest.approx(1 / 3, rel=0.02)
 
 
+def test_a_scarce_cell_stays_whole_and_shrinks_no_other(spark):
+    cells = [("a", 6e6, 0.5), ("b", 4e6, 0.4), ("scarce", 50.0, 0.1), ("shut out", 100.0, 0.0)]
+    rates = mixing.sampling_rates(spark.createDataFrame(cells, "source string, tokens double, weight double"), 0.5).collect()
+    of = {r.source: r.probability for r in rates}
+    assert of["scarce"] == 1 and of["shut out"] == 0
+    assert sum(r.probability * r.tokens for r in rates) == pytest.approx(0.5 * (1e7 + 150))
+    assert of["a"] * 6e6 / (of["b"] * 4e6) == pytest.approx(0.5 / 0.4)
+
+
 def test_sampling_keeps_the_columns(docs):
     sampled = mixing.sample_documents(docs)
     assert sampled.columns == docs.columns and sampled.count() <= docs.count()
