@@ -241,6 +241,14 @@ def test_replies_follow_what_they_quote(spark):
     assert [(of[1, t].parent_turn, of[1, t].thread_turn, of[1, t].depth) for t in range(4)] == [(None, 0, 0), (None, 1, 0), (0, 0, 1), (2, 0, 2)]
 
 
+def test_a_quoted_short_answer_is_the_parent(spark):
+    """The messages are made up for the test."""
+    question = "Is the northern inlet open today?"
+    messages = [(1, 0, "user", question), (1, 1, "user", f"> {question}\nYes. It is."), (1, 2, "user", f"> > {question}\n> Yes.\n> It is.\nThanks!")]
+    found = quotations.link_quotations(spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.turn, r.parent_turn, r.depth) for r in found] == [(0, None, 0), (1, 0, 1), (2, 1, 2)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([("1", "one two")], "item_id string, text string")
