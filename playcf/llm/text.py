@@ -73,14 +73,19 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """n + 1 running sums, from which :func:`span_hashes` takes the hash of any span."""
-    up, _ = _power_tables(max(len(data) + 1, BLOCK_BYTES))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+def running_hashes(codes: np.ndarray) -> np.ndarray:
+    """n + 1 running sums of 64-bit codes, from which :func:`span_hashes` takes the hash of any span."""
+    up, _ = _power_tables(max(len(codes) + 1, BLOCK_BYTES))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=sums[1:])
     return sums
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """The running sums of bytes."""
+    return running_hashes(_BYTE_CODES[data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans; equal bytes give equal hashes wherever they stand."""
     _, down = _power_tables(len(sums))
