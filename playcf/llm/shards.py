@@ -1,17 +1,17 @@
 """Sharding by a weighted hash tree of regions, racks and shards.
 
-A document descends the tree: at each level every child draws a number from the
-document's key and its own name, scaled by its weight, and the smallest draw
-wins.  A child's chance is its share of the weight.  When a weight changes, only
-draws of that child change, so rows move only into or out of the subtrees whose
-weights changed; all other placements stay.  The descent is one expression of
-built-in functions: no shuffle, no Python.
+Every shard draws a number from the document's key and its own, scaled by its
+weight; a rack's draw is the smallest of its shards' draws, and a region's the
+smallest of its racks'.  A document descends the tree to the child with the
+smallest draw at each level, so each child's chance is its share of the weight.
+When a shard is added or its weight changes, only its own draw changes: rows move
+only into or out of that shard, whatever rack and region it stands in.  The descent
+is one expression of built-in functions: no shuffle, no Python.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -36,45 +36,20 @@ def even_tree(n_shards: int, shards_a_rack: int = 2, racks_a_region: int = 2) ->
     return [Shard(f"region{r // racks_a_region}", f"rack{r}", k) for k, r in enumerate(racks)]
 
 
-def with_new_shard(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree with one more shard, in a region of its own.
-
-    The other regions keep their weights, so rows move into the new shard only.
-    """
-    new = max((s.shard for s in tree), default=-1) + 1
-    return [*tree, Shard(f"added{new}", f"added{new}", new, weight)]
-
-
-def _draw(children: Column, key: Column) -> Column:
-    """The name of the child with the smallest weighted draw."""
-    scored = F.transform(
-        children,
-        lambda c: F.struct(
-            (-F.ln((F.shiftrightunsigned(F.xxhash64(key, c["name"]), 11) + F.lit(0.5)) / F.lit(2.0**53)) / c["weight"]).alias("draw"),
-            c["name"].alias("name"),
-        ),
-    )
-    return F.array_min(scored)["name"]
-
-
 def place(key: Column, tree: Sequence[Shard]) -> Column:
     """The shard of each key; null is a key like any other.  Weights of 0 take no rows."""
-    children: dict[str, dict[str, float]] = defaultdict(lambda: defaultdict(float))
-    for s in tree:
-        if s.weight < 0:
-            raise ValueError(f"shard {s.shard} has a negative weight")
-        if s.weight:
-            rack = f"{s.region}/{s.rack}"
-            for parent, child in (("", s.region), (s.region, rack), (rack, f"{rack}/{s.shard}")):
-                children[parent][child] += s.weight
-    if not children:
+    if any(s.weight < 0 for s in tree):
+        raise ValueError("a shard has a negative weight")
+    leaves = [{**s._asdict(), "weight": float(s.weight)} for s in tree if s.weight]
+    if not leaves:
         raise ValueError("no shard has a weight above 0")
-    levels = {p: [{"name": n, "weight": w} for n, w in sorted(c.items())] for p, c in children.items()}
-    tree_map = F.from_json(F.lit(json.dumps(levels)), "map<string, array<struct<name: string, weight: double>>>")
-    node = F.lit("")
-    for _ in ("region", "rack", "shard"):
-        node = _draw(F.element_at(tree_map, node), key)
-    return F.substring_index(node, "/", -1).cast("int")
+    uniform = lambda s: (F.shiftrightunsigned(F.xxhash64(key, s["shard"]), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    draws = F.transform(
+        F.from_json(F.lit(json.dumps(leaves)), "array<struct<region: string, rack: string, shard: int, weight: double>>"),
+        lambda s: F.struct((-F.ln(uniform(s)) / s["weight"]).alias("draw"), s["region"].alias("region"), s["rack"].alias("rack"), s["shard"].alias("shard")),
+    )
+    # The smallest draw of all is that of its region, of its rack there, and of its shard there.
+    return F.array_min(draws)["shard"]
 
 
 def number_rows(df: DataFrame, group: str, key: Sequence[str], name: str) -> DataFrame:
@@ -110,7 +85,6 @@ def document_shards(spark: SparkSession, source_dir: str, n_shards: int = 8) ->
     A null text has size 1 and the checksum of the empty text.  Equal ids share a
     shard.  ``grown_shard`` is the shard once one more is added.
     """
-    tree = even_tree(n_shards)
     text = F.coalesce("text", F.lit(""))
     placed = stage_table(
         spark.read.parquet(table_path(source_dir, "documents")).select(
@@ -118,8 +92,8 @@ def document_shards(spark: SparkSession, source_dir: str, n_shards: int = 8) ->
             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.lit("key").alias("law"),
-            place(F.col("doc_id"), tree).alias("shard"),
-            place(F.col("doc_id"), with_new_shard(tree)).alias("grown_shard"),
+            place(F.col("doc_id"), even_tree(n_shards)).alias("shard"),
+            place(F.col("doc_id"), even_tree(n_shards + 1)).alias("grown_shard"),
         ),
         "placed",
     )

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,18 +156,32 @@ def test_contamination_matches_a_window_search(spark, docs, texts):
 
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
-    tree = shards.even_tree(8)
-    placed = spark.range(20_000).select(shards.place(F.col("id"), tree).alias("old"), shards.place(F.col("id"), shards.with_new_shard(tree)).alias("new"))
-    assert placed.where("new != old and new != 8").isEmpty()
-    sizes = [r["count"] for r in placed.groupBy("old").count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+    placed = spark.range(20_000).select(*(shards.place(F.col("id"), shards.even_tree(n)).alias(f"of{n}") for n in range(1, 14))).cache()
+    for n in range(1, 13):
+        assert placed.where(f"of{n + 1} != of{n} and of{n + 1} != {n}").isEmpty()
+        sizes = [r["count"] for r in placed.groupBy(f"of{n}").count().collect()]
+        assert len(sizes) == n and max(sizes) < 1.25 * min(sizes)
 
 
-def test_a_changed_weight_moves_rows_only_through_its_subtree(spark):
+def test_a_changed_weight_moves_rows_only_through_its_shard(spark):
     tree = shards.even_tree(8)
     heavier = [s._replace(weight=2.0) if s.shard == 0 else s for s in tree]
     placed = spark.range(20_000).select(shards.place(F.col("id"), tree).alias("old"), shards.place(F.col("id"), heavier).alias("new"))
-    assert placed.where("new != old and new > 3").isEmpty()
+    assert placed.where("new != old and new != 0").isEmpty()
+    assert 1.7 < placed.where("new = 0").count() / placed.where("old = 0").count() < 1.9
+
+
+def test_document_shards_grow_by_one(spark, docs, texts, work_dir):
+    docs.write.parquet(f"{work_dir}/documents.parquet")
+    found = {r.doc_id: r for r in shards.document_shards(spark, work_dir, 3).collect()}
+    grown = {r.doc_id: r.shard for r in shards.document_shards(spark, work_dir, 4).collect()}
+    assert {i: r.grown_shard for i, r in found.items()} == grown and len(grown) == len(texts)
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        assert (found[i].size, found[i].text_crc32) == (len(data) + 1, zlib.crc32(data))
+    for shard in range(3):
+        slots = sorted(r.slot for r in found.values() if r.shard == shard)
+        assert slots == list(range(len(slots)))
 
 
 def test_numbers_have_no_gaps(docs):
