@@ -206,28 +206,27 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW
     hits, null ones included, stay as they are.
     """
     matcher = docs.sparkSession.sparkContext.broadcast(load_matcher(items, window))
-    at = docs.columns.index("text")
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep, changed = np.ones(batch.num_rows, bool), {}
-            for k, (starts, ends, words) in enumerate(_hashed_texts(batch.column(at))):
-                if spans := merge_spans(matcher.value.find(words)):
-                    keep[k] = sum(b - a for a, b in spans) <= most_covered * len(words)
-                    text, rest, last = batch.column(at)[k].as_py().encode(), [], 0
-                    for a, b in spans:
-                        rest.append(text[last : starts[a]])
-                        last = ends[b - 1]
-                    changed[k] = b"".join([*rest, text[last:]]).decode()
-            if changed:
-                texts = batch.column(at).to_pylist()
-                for k, text in changed.items():
-                    texts[k] = text
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-            yield batch.filter(pa.array(keep))
-
-    cleaned = docs.mapInArrow(clean, docs.schema)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
+    @F.arrow_udf("struct<keep: boolean, text: string>")
+    def clean(texts: pa.Array) -> pa.Array:
+        keep, changed = np.ones(len(texts), bool), [None] * len(texts)
+        for k, (starts, ends, words) in enumerate(_hashed_texts(texts)):
+            if spans := merge_spans(matcher.value.find(words)):
+                keep[k] = sum(b - a for a, b in spans) <= most_covered * len(words)
+                text, rest, last = texts[k].as_py().encode(), [], 0
+                for a, b in spans:
+                    rest.append(text[last : starts[a]])
+                    last = ends[b - 1]
+                changed[k] = b"".join([*rest, text[last:]]).decode()
+        return pa.StructArray.from_arrays([pa.array(keep), pa.array(changed, pa.string())], ["keep", "text"])
+
+    # Only texts go to Python, and only changed ones come back.  Marked as not
+    # deterministic so that Spark doesn't match once for the filter and once for the text.
+    found = docs.select(F.struct("*").alias("doc"), clean.asNondeterministic()("text").alias("found")).where("found.keep")
+    cleaned = {"text": F.coalesce("found.text", "doc.text")}
+    if "n_chars" in docs.columns:
+        cleaned["n_chars"] = F.length(cleaned["text"]).cast(docs.schema["n_chars"].dataType)
+    return found.select(*(cleaned.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -156,17 +156,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language the model is sure of; a missing ``lang`` is filled in."""
-    shared, at, lang = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text"), docs.columns.index("lang")
+    """The documents whose language the model is sure of; a missing ``lang`` is filled in.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = shared.value.predict(batch.column(at))
-            sure = [n != UNKNOWN and s >= shared.value.threshold for n, s in zip(names, scores, strict=True)]
-            filled = [old or new for old, new in zip(batch.column(lang).to_pylist(), names, strict=True)]
-            yield batch.set_column(lang, batch.schema.field(lang), pa.array(filled, batch.schema.field(lang).type)).filter(pa.array(sure, pa.bool_()))
+    Only texts go to Python, and only a language comes back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def sure_language(texts: pa.Array) -> pa.Array:
+        names, scores = shared.value.predict(texts)
+        return pa.array([n if n != UNKNOWN and s >= shared.value.threshold else None for n, s in zip(names, scores, strict=True)], pa.string())
 
-    return docs.mapInArrow(keep, docs.schema)
+    # Marked as not deterministic so that Spark doesn't predict once for the filter and once for the column.
+    found = docs.select(F.struct("*").alias("doc"), sure_language.asNondeterministic()("text").alias("found")).where("found is not null")
+    filled = F.coalesce("doc.lang", F.col("found").cast(docs.schema["lang"].dataType)).alias("lang")
+    return found.select(*(filled if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def in_holdout(doc_id: Column) -> Column:
