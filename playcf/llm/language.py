@@ -10,6 +10,7 @@ prediction is rejected.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -78,7 +79,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def subword_shares(docs: DataFrame) -> DataFrame:
-    """``lang`` and, per document, its subword buckets with their shares."""
+    """``lang``, an ``order`` of the documents and, per document, its subword buckets with their shares."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,30 +90,44 @@ def subword_shares(docs: DataFrame) -> DataFrame:
                     n = sum((np.bincount(ids, minlength=1 << BUCKET_BITS) for ids in subwords(data[a:b])), np.zeros(1 << BUCKET_BITS))
                     buckets.append(np.flatnonzero(n).astype(np.int32))
                     shares.append((n[buckets[-1]] / max(n.sum(), 1)).astype(np.float32))
-            arrays = [batch.column(0), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["lang", "buckets", "shares"])
+            arrays = [batch.column(0), batch.column(2), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["lang", "order", "buckets", "shares"])
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, buckets array<int>, shares array<float>")
+    order = F.xxhash64("doc_id", "text").alias("order")
+    return docs.select("lang", "text", order).mapInArrow(count, "lang string, order long, buckets array<int>, shares array<float>")
 
 
 def train(labelled: DataFrame, a_language: int = SAMPLE_A_LANGUAGE, epochs: int = 12, rate: float = 60.0) -> LanguageModel:
-    """Fits the model on a sample of ``a_language`` documents per language, drawn by ``doc_id``."""
+    """Fits the model on a sample of ``a_language`` documents per language, drawn by ``doc_id``.
+
+    The sample is bounded and goes to one task; only the model comes back.
+    """
     counts = {r[0]: r[1] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     languages = sorted(counts)
-    if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)
     share = F.lit(0.0)
     for name in languages:
         share = F.when(F.col("lang") == name, min(1.0, a_language / counts[name])).otherwise(share)
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share
-    rows = subword_shares(labelled.where(F.col("lang").isNotNull() & drawn)).toArrow()
+    sample = subword_shares(labelled.where(F.col("lang").isNotNull() & drawn))
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            model = fit(pa.Table.from_batches(batches), languages, epochs, rate)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    fitted = sample.repartition(1).sortWithinPartitions("order", "lang").mapInArrow(fit_sample, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)
+
+
+def fit(rows: pa.Table, languages: list[str], epochs: int, rate: float) -> LanguageModel:
+    """Stochastic gradient descent over the subword shares of labelled documents; there is one at least."""
     target = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
     buckets = [x.values.to_numpy() for x in rows["buckets"]]
     shares = [x.values.to_numpy() for x in rows["shares"]]
 
     random = np.random.default_rng(1)
     order = random.permutation(len(target))
-    held, fit = np.split(order, [len(order) // 5])
+    held, fitted = np.split(order, [len(order) // 5])
     table = random.normal(0, 1 / WIDTH, (1 << BUCKET_BITS, WIDTH)).astype(np.float32)
     layer, bias = random.normal(0, 1 / WIDTH, (WIDTH, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
 
@@ -124,7 +139,7 @@ def train(labelled: DataFrame, a_language: int = SAMPLE_A_LANGUAGE, epochs: int
 
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for batch in np.array_split(random.permutation(fit), max(1, len(fit) // 64)):
+        for batch in np.array_split(random.permutation(fitted), max(1, len(fitted) // 64)):
             x = dense(batch)
             mean = x @ table
             error = _softmax(mean @ layer + bias)
