@@ -59,6 +59,11 @@ def expire(recs: DataFrame, as_of, days: int = 30) -> DataFrame:
     return recs.where(F.col("timestamp") >= F.lit(expiry_cutoff(as_of, days)))
 
 
+def expired(recs: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """The records that :func:`expire` drops, those without a timestamp too."""
+    return recs.where(F.col("timestamp").isNull() | (F.col("timestamp") < F.lit(expiry_cutoff(as_of, days))))
+
+
 def migrate_recommids(recs: DataFrame, sep: str = "_") -> DataFrame:
     """One record per (userid, itemid) with ``recommid = userid + sep + itemid``.
 

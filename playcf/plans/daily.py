@@ -36,7 +36,7 @@ from playcf.operators.recommend import (
     top_neighbours,
 )
 from playcf.operators.similarity import item_similarity, similarity_all_measures
-from playcf.operators.store import best_per_recommid, expire, upsert
+from playcf.operators.store import best_per_recommid
 from playcf.session import job_dir, stage_table
 from playcf.sinks.writers import KeyedStore, name_in_catalogue, replace_parquet, save_usage_shares
 from playcf.sources.tables import read_play_log
@@ -177,9 +177,7 @@ def run_daily(
     if shares_name:
         name_in_catalogue(saved, f"{work}/user_game_level", shares_name)
     recs = replace_parquet(plan.recommendations, f"{work}/runs/as_of={config.as_of}")
-    store = KeyedStore(recs.sparkSession, f"{work}/users_recomm")
-    merged = upsert(store.read(), best_per_recommid(recs), store.keys)
-    store.replace(merged if keep_days is None else expire(merged, config.as_of, keep_days))
+    KeyedStore(recs.sparkSession, f"{work}/users_recomm").write(best_per_recommid(recs), config.as_of, keep_days)
     if report:
         reported_metrics(config, recs, plan.recent)
     return recs

@@ -1,8 +1,8 @@
 """Jobs over the recommendation store (``user_recs``) and incoming batches (``rec_updates``).
 
-Store jobs seed a snapshot-versioned store from ``user_recs`` in their work
-folder (once), apply their change as a new snapshot, and return the snapshot
-read back.
+Store jobs seed a partitioned store from ``user_recs`` in their work folder
+(once), apply their change as a new version that rewrites only the partitions it
+touches, and return the store read back.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def _store(spark: SparkSession, source_dir: str, work: str, keys) -> KeyedStore:
 
 
 def store_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge ``rec_updates`` into the store by (userid, itemid) as a new snapshot."""
+    """Merge ``rec_updates`` into the store by (userid, itemid) as a new version."""
     work = work_dir or job_dir(spark, "store_upsert")
     store = _store(spark, source_dir, work, ops.PAIR_KEY)
     return store.write(read_table(spark, source_dir, "rec_updates"))
@@ -50,10 +50,10 @@ def store_expire(
     days: int = 30,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Rewrite the store without records older than ``days`` days before ``as_of``."""
+    """Drop from the store records older than ``days`` days before ``as_of``."""
     work = work_dir or job_dir(spark, "store_expire")
     store = _store(spark, source_dir, work, ("recommid",))
-    return store.replace(ops.expire(store.read(), as_of, days))
+    return store.expire(as_of, days)
 
 
 def store_maintenance(
@@ -65,13 +65,12 @@ def store_maintenance(
 ) -> DataFrame:
     """Nightly upkeep: merge the new batch by (userid, itemid), then expire old records.
 
-    Both steps go into one snapshot, so readers never see the merged but
+    Both steps go into one version, so readers never see the merged but
     unexpired state, and a rerun with the same batch writes the same contents.
     """
     work = work_dir or job_dir(spark, "store_maintenance")
     store = _store(spark, source_dir, work, ops.PAIR_KEY)
-    merged = ops.upsert(store.read(), read_table(spark, source_dir, "rec_updates"), ops.PAIR_KEY)
-    return store.replace(ops.expire(merged, as_of, days))
+    return store.write(read_table(spark, source_dir, "rec_updates"), as_of, days)
 
 
 def text_table_export(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

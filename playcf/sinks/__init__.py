@@ -1,5 +1,6 @@
 """Table writers: snapshots, text tables and keyed recommendation stores."""
 
+from playcf.sinks.partitioned import PartitionedTable
 from playcf.sinks.snapshots import SnapshotTable
 from playcf.sinks.writers import (
     KeyedStore,
@@ -13,6 +14,7 @@ from playcf.sinks.writers import (
 
 __all__ = [
     "KeyedStore",
+    "PartitionedTable",
     "SnapshotTable",
     "append_text_table",
     "expire_recommendations",

@@ -58,6 +58,14 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def rename(spark: SparkSession, path: str, to: str) -> bool:
+    """Moves a file to a path where none is; false if that fails."""
+    fs, hpath = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
+    fs.mkdirs(target.getParent())
+    return bool(fs.rename(hpath, target))
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playcf.operators.store import RECORD_COLUMNS, expire, upsert
+from playcf.operators.store import RECORD_COLUMNS, expire, expired, upsert
+from playcf.sinks.partitioned import PartitionedTable
 from playcf.sinks.snapshots import SnapshotTable
 from playcf.sources.schemas import RECOMMENDATIONS
 
@@ -69,9 +70,8 @@ def upsert_recommendations(recs: DataFrame, store_root: str, keys=("recommid",))
 
 
 def expire_recommendations(store_root: str, spark: SparkSession, as_of, days: int = 30) -> DataFrame:
-    """Rewrite the store at ``store_root`` without records older than ``days`` before ``as_of``."""
-    store = KeyedStore(spark, store_root)
-    return store.replace(expire(store.read(), as_of, days))
+    """Drop records older than ``days`` before ``as_of`` from the store at ``store_root``."""
+    return KeyedStore(spark, store_root).expire(as_of, days)
 
 
 #: Ids keep their spaces, and empty text (written as "") stays apart from NULL, written as \\N.
@@ -100,35 +100,45 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class KeyedStore:
-    """A recommendation store on a snapshot table, keyed by ``keys``.
+    """A recommendation store keyed by ``keys``, in partitions by the hash of the first one.
 
     ``write(batch)`` replaces every stored record whose key has a new record
     with the batch's winner for that key (largest timestamp, then pref) and
     keeps everything else; writing the same batch twice leaves the same
-    contents.  Each write is a new snapshot, so readers never see a half-merged
-    table.
+    contents.  Only partitions with keys of the batch are rewritten, so with
+    ``userid`` first, a batch for one user costs one partition.  Readers never
+    see a half-merged table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys=("recommid",)):
-        self.table = SnapshotTable(spark, root, RECOMMENDATIONS)
+    def __init__(self, spark: SparkSession, root: str, keys=("recommid",), partitions: int | None = None):
         self.keys = tuple(keys)
+        self.table = PartitionedTable(spark, root, RECOMMENDATIONS, self.keys[0], partitions)
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty()
+        return self.table.read()
 
     def seed(self, records: DataFrame) -> DataFrame:
         """Start an empty store from existing records (no-op if it has a version)."""
-        if self.table.versions():
-            return self.read()
-        return self.table.commit(records.select(*RECORD_COLUMNS))
+        return self.read() if self.table.versions() else self.replace(records)
 
-    def write(self, batch: DataFrame) -> DataFrame:
-        merged = upsert(self.read(), batch.select(*RECORD_COLUMNS), self.keys)
-        return self.table.commit(merged)
+    def write(self, batch: DataFrame, as_of=None, days: int | None = None) -> DataFrame:
+        """Merge ``batch``, and drop records older than ``days`` days before ``as_of`` if given, as one version.
+
+        ``batch`` is read twice, so a costly one should be written first.
+        """
+        batch = batch.select(*RECORD_COLUMNS)
+        if days is None:
+            return self.table.update(self.table.parts_of(batch), lambda stored: upsert(stored, batch, self.keys))
+        parts = self.table.parts_of(batch, expired(self.read(), as_of, days))
+        return self.table.update(parts, lambda stored: expire(upsert(stored, batch, self.keys), as_of, days))
+
+    def expire(self, as_of, days: int = 30) -> DataFrame:
+        """Rewrite the partitions that hold records older than ``days`` days before ``as_of``, without them."""
+        return self.table.update(self.table.parts_of(expired(self.read(), as_of, days)), lambda stored: expire(stored, as_of, days))
 
     def replace(self, records: DataFrame) -> DataFrame:
-        """Write ``records`` as the whole next version (e.g. after expiry)."""
-        return self.table.commit(records.select(*RECORD_COLUMNS))
+        """Write ``records`` as the whole next version (e.g. after a change of ids)."""
+        return self.table.replace(records)
 
 
 def write_elasticsearch(

@@ -3,8 +3,8 @@
 The stream is the ingestion stream's on-time, de-duplicated rows with known
 device and game.  Each micro-batch is reduced to partial totals per
 (day, userid, itemid) and appended under its batch id, then folded into the
-totals table, a snapshot-versioned table whose version number records the
-batches it holds.
+totals table, which is partitioned by device and notes how many batches it
+holds; only partitions of devices with new rows are rewritten.
 Sums are associative, so the result is the same whatever the micro-batch
 boundaries, and appends keyed by batch id make replays after a restart
 harmless.  Late rows are never admitted, so no total changes after its day's
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playcf.session import job_dir
-from playcf.sinks.snapshots import SnapshotTable, path_exists
+from playcf.sinks.partitioned import PartitionedTable
+from playcf.sinks.snapshots import path_exists
 from playcf.streaming.common import batch_path, run_available, write_batch
 from playcf.streaming.ingest import log_new_rows, usage_stream
 
@@ -61,23 +62,21 @@ def combine_totals(parts: DataFrame) -> DataFrame:
     )
 
 
-def fold_partials(table: SnapshotTable, partials_root: str, upto: int) -> None:
+def fold_partials(table: PartitionedTable, partials_root: str, upto: int) -> None:
     """Fold the partial totals of batches up to ``upto`` into the totals table.
 
-    Version ``v`` of the table holds batches ``0 .. v - 1``; a replayed batch
-    finds its version written (or overwrites an unfinished one), so no batch
-    is counted twice.
+    The table notes how many batches it holds, in the same step that publishes
+    their rows, so a replayed batch is never counted twice.
     """
     spark = table.spark
-    versions = table.versions()
-    done = versions[-1] if versions else 0
+    done = table.note().get("batches", 0)
     if done > upto:
         return
     paths = [batch_path(partials_root, b) for b in range(done, upto + 1)]
     paths = [p for p in paths if path_exists(spark, f"{p}/_SUCCESS")]
-    parts = spark.read.schema(TOTALS).parquet(*paths) if paths else spark.createDataFrame([], TOTALS)
-    current = table.read() if versions else spark.createDataFrame([], TOTALS)
-    table.commit(combine_totals(current.unionByName(parts)), version=upto + 1)
+    if paths:
+        new = spark.read.schema(TOTALS).parquet(*paths)
+        table.update(table.parts_of(new), lambda stored: combine_totals(stored.unionByName(new)), {"batches": upto + 1})
 
 
 def streaming_daily_usage(
@@ -90,11 +89,10 @@ def streaming_daily_usage(
     """Run the daily-totals stream over all available input and return the totals table.
 
     Every micro-batch appends its partial totals; every ``compact_every``
-    batches (and at the end of the run) they are folded into the totals table,
-    which is rewritten as a new snapshot.
+    batches (and at the end of the run) they are folded into the totals table.
     """
     work = work_dir or job_dir(spark, "streaming_daily_usage")
-    table = SnapshotTable(spark, f"{work}/totals", TOTALS)
+    table = PartitionedTable(spark, f"{work}/totals", TOTALS, "userid")
     partials = f"{work}/partials"
     last = {"batch": None}
 
@@ -108,4 +106,4 @@ def streaming_daily_usage(
     run_available(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
     if last["batch"] is not None:
         fold_partials(table, partials, last["batch"])
-    return table.read_or_empty()
+    return table.read()

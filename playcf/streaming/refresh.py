@@ -24,7 +24,8 @@ from playcf.operators.recommend import recommend_top_half
 from playcf.operators.store import RECORD_COLUMNS
 from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_daily
 from playcf.session import job_dir
-from playcf.sinks.snapshots import SnapshotTable, path_exists
+from playcf.sinks.partitioned import PartitionedTable
+from playcf.sinks.snapshots import path_exists
 from playcf.sources.schemas import RECOMMENDATIONS
 from playcf.sources.tables import read_table
 from playcf.streaming.common import batch_path, run_available
@@ -59,24 +60,26 @@ def streaming_recommendation_refresh(
         plan.neighbours.write.mode("overwrite").parquet(neighbours_path)
     neighbours = spark.read.parquet(neighbours_path)
 
-    store = SnapshotTable(spark, f"{work}/users_recomm", RECOMMENDATIONS)
+    store = PartitionedTable(spark, f"{work}/users_recomm", RECOMMENDATIONS, "userid")
     if not store.versions():
-        store.commit(read_table(spark, source_dir, "user_recs").select(*RECORD_COLUMNS))
+        store.replace(read_table(spark, source_dir, "user_recs"))
     usage_path = f"{work}/usage"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         rows = usage_rows(log_new_rows(batch, f"{work}/log", batch_id))
         rows.write.mode("overwrite").partitionBy("day").parquet(batch_path(usage_path, batch_id))
         usage = spark.read.schema(rows.schema).parquet(usage_path)
-        newest = usage.agg(F.max("day")).first()[0]
+        rows = spark.read.schema(rows.schema).parquet(batch_path(usage_path, batch_id))
+        seen = store.note().get("newest")
+        newest = max(filter(None, [rows.agg(F.max("day")).first()[0], seen and dt.date.fromisoformat(seen)]), default=None)
         if newest is None:
             return
         run_day = newest + dt.timedelta(days=1)
         users = rows.select("userid").distinct()
         fresh = refresh_users(usage, users, neighbours, run_day, recent_days, k)
-        kept = store.read_or_empty().join(users, "userid", "left_anti")
-        store.commit(kept.unionByName(fresh.select(*RECORD_COLUMNS)))
+        fresh = fresh.select(*RECORD_COLUMNS)
+        store.update(store.parts_of(users), lambda stored: stored.join(users, "userid", "left_anti").unionByName(fresh), {"newest": newest.isoformat()})
 
     stream = usage_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(refresh), f"{work}/checkpoint")
-    return store.read_or_empty()
+    return store.read()

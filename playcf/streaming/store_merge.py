@@ -2,8 +2,8 @@
 
 Each micro-batch is reduced to one winner per key (largest timestamp, then
 pref) and appended under its batch id.  The winners are then folded into the
-store, a snapshot-versioned table whose version number records the batches it
-holds: for every key with new records, the best of the new records and of any
+store, a partitioned table that notes which batches it holds.  A fold rewrites
+only the partitions of users with new records: for every key with new records, the best of the new records and of any
 record an earlier batch put there replaces all stored rows of that key; other
 keys stay unchanged.  A later batch therefore never replaces a record by one
 with a smaller timestamp, and the final store equals one batch merge of all
@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from playcf.operators.store import PAIR_KEY, RECORD_COLUMNS, latest_per_key
 from playcf.session import job_dir
-from playcf.sinks.snapshots import SnapshotTable, path_exists
+from playcf.sinks.partitioned import PartitionedTable
+from playcf.sinks.snapshots import path_exists
 from playcf.sources.schemas import RECOMMENDATIONS
 from playcf.sources.tables import read_table
 from playcf.streaming.common import batch_path, read_stream, run_available, write_batch
@@ -51,21 +52,21 @@ def streaming_store_upsert(
     at the end of the run; between folds they are already durable.
     """
     work = work_dir or job_dir(spark, "streaming_store_upsert")
-    store = SnapshotTable(spark, f"{work}/users_recomm", _STORE)
+    store = PartitionedTable(spark, f"{work}/users_recomm", _STORE, keys[0])
     winners_root = f"{work}/winners"
     if not store.versions():
         seed = read_table(spark, source_dir, "user_recs").select(*RECORD_COLUMNS)
-        store.commit(seed.withColumn("_streamed", F.lit(False)), version=0)
+        store.replace(seed.withColumn("_streamed", F.lit(False)), {"batches": 0})
 
     def fold(upto: int) -> None:
-        done = store.versions()[-1]
+        done = store.note()["batches"]
         if done > upto:
             return
         paths = [batch_path(winners_root, b) for b in range(done, upto + 1)]
         paths = [p for p in paths if path_exists(spark, f"{p}/_SUCCESS")]
         if paths:
             winners = spark.read.schema(RECOMMENDATIONS).parquet(*paths).select(*RECORD_COLUMNS)
-            store.commit(fold_winners(store.read(), winners, keys), version=upto + 1)
+            store.update(store.parts_of(winners), lambda stored: fold_winners(stored, winners, keys), {"batches": upto + 1})
 
     last = {"batch": None}
 

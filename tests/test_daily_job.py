@@ -4,8 +4,7 @@ import os
 
 from playcf.operators.store import best_per_recommid
 from playcf.plans import daily, sql, submit
-from playcf.sinks.snapshots import SnapshotTable
-from playcf.sinks.writers import read_replaced
+from playcf.sinks.writers import KeyedStore, read_replaced
 
 from tests.oracle import assert_same, connect
 
@@ -13,12 +12,12 @@ from tests.oracle import assert_same, connect
 def test_rerun_leaves_the_same_store(spark, data_dir, work_dir):
     src = os.path.join(data_dir, "sf0.001")
     recs = sorted(r["recommid"] for r in daily.daily_recommend_job(spark, src, work_dir=work_dir).collect())
-    store = SnapshotTable(spark, f"{work_dir}/users_recomm")
+    store = KeyedStore(spark, f"{work_dir}/users_recomm")
     first = sorted(tuple(r) for r in store.read().collect())
     daily.daily_recommend_job(spark, src, work_dir=work_dir)
     second = sorted(tuple(r) for r in store.read().collect())
     assert first == second
-    assert len(store.versions()) == 2
+    assert len(store.table.versions()) == 2
     assert recs == sorted(r[0] for r in first)
     shares = read_replaced(spark, f"{work_dir}/user_game_level")
     assert_same(shares, connect(src), sql.SHARES_REFRESH_SQL)
@@ -51,7 +50,7 @@ def test_program_reads_a_catalogue_table(spark, data_dir, work_dir, capsys):
     assert capsys.readouterr().out.count("precision") == 1
     submit.main(program)
     assert_same(spark.table("shares_of_games"), connect(src), sql.SHARES_REFRESH_SQL)
-    stored = SnapshotTable(spark, f"{work_dir}/users_recomm").read()
+    stored = KeyedStore(spark, f"{work_dir}/users_recomm").read()
     expected = daily.daily_recommend_job(spark, src)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
 

@@ -81,7 +81,7 @@ def test_snapshots_and_keyed_store(spark, work_dir):
     after = triples(store.read())
     store.write(recs(spark, [("u1_a", "u1", "a", 2.0, T0 + 1), ("u2_b", "u2", "b", 1.0, T0 + 1)]))
     assert triples(store.read()) == after == [("u1", "a", 2.0), ("u2", "b", 1.0)]
-    assert SnapshotTable(spark, f"{work_dir}/store").versions() == [1, 2, 3]
+    assert store.table.versions() == [1, 2, 3]
 
 
 def test_text_table_appends(spark, work_dir):
