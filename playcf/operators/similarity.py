@@ -104,6 +104,23 @@ def pair_sums(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     )
 
 
+def moved_pair_counts(presence: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Per unordered pair of items, the users who have both and of whose two rows one at least ``moved``.
+
+    ``presence`` has one row per (userid, itemid).  Users with many items are split
+    into blocks as in ``pair_sums``.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.count("*").over(Window.partitionBy("userid")) / F.lit(block_items))).cast("int")
+    rows = presence.withColumn("_nb", blocks).withColumn("_blk", F.pmod(F.xxhash64("itemid"), F.col("_nb")).cast("int"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    left = rows.where("moved").select("userid", F.col("itemid").alias("_a"), F.col("_blk").alias("_bl"), every_block.alias("_br"))
+    right = rows.select("userid", F.col("itemid").alias("_b"), "moved", every_block.alias("_bl"), F.col("_blk").alias("_br"))
+    keys, n = ["userid", "_bl", "_br"], shuffle_partitions(presence)
+    pairs = left.repartition(n, *keys).join(right.repartition(n, *keys), keys)
+    pairs = pairs.where((F.col("_a") != F.col("_b")) & (~F.col("moved") | (F.col("_a") < F.col("_b"))))
+    return pairs.groupBy(F.least("_a", "_b").alias("itemid1"), F.greatest("_a", "_b").alias("itemid2")).agg(F.count("*").alias("n_moved"))
+
+
 def item_pair_stats(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per unordered pair of items sharing users: ``n_shared``, ``dot``, ``sq_diff``.
 

@@ -4,6 +4,11 @@ Both jobs record every completed day in their work folder and skip completed
 days when restarted, so a stop (or a lost driver) costs at most the day in
 flight, and no day is written twice.  Per-day outputs are written tables that
 later steps read back, which also keeps lineage short.
+
+Both also notice when the log has grown between two runs.  Windows have no upper
+bound, so new rows change every date: the backfill starts anew, from one
+aggregation of the log for all dates, and the pair counts take in what the new
+rows add.
 """
 
 from __future__ import annotations
@@ -16,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playcf.operators.filters import filter_lookback, filter_playtime
-from playcf.operators.similarity import pair_sums
-from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_daily
+from playcf.operators.preferences import prefs_by_first_day
+from playcf.operators.similarity import moved_pair_counts, pair_sums
+from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_from_prefs
 from playcf.session import job_dir
 from playcf.sinks.snapshots import list_names, path_exists, read_marker, write_marker
+from playcf.sources.tables import read_play_log
 
 
 def _days(first: str, last: str) -> list[dt.date]:
@@ -27,17 +34,29 @@ def _days(first: str, last: str) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def _staged_usage(spark: SparkSession, source_dir: str, since: dt.date, path: str) -> DataFrame:
-    """Working usage rows from ``since`` on within the play-time bounds, written once.
+def log_state(spark: SparkSession, source_dir: str) -> str:
+    """Names the log's contents by its rows and its latest arrival, so that added rows give another name."""
+    n, last = read_play_log(spark, source_dir).agg(F.count("*"), F.unix_micros(F.max("ingest_ts"))).first()
+    return f"log-{n}-{last or 0}"
 
-    Every daily run of a backfill reads this table instead of the raw log:
-    the log is scanned once, and later windows prune by day.  Rows stay
-    unaggregated because the play-time bounds apply to raw rows.
-    """
+
+_PREFS = T.StructType(
+    [
+        T.StructField("userid", T.StringType()),
+        T.StructField("itemid", T.StringType()),
+        T.StructField("pref", T.DoubleType()),
+        T.StructField("first_day", T.DateType()),
+    ]
+)
+
+
+def _window_prefs(spark: SparkSession, source_dir: str, first_days: list[dt.date], path: str) -> DataFrame:
+    """The preferences of all windows, one partition per first day, from one aggregation of the log."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        rows = filter_playtime(filter_lookback(load_usage(spark, source_dir), since, 0))
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        rows = filter_playtime(filter_lookback(load_usage(spark, source_dir, since=min(first_days)), min(first_days), 0))
+        prefs = prefs_by_first_day(rows, first_days)
+        prefs.hint("rebalance", F.col("first_day")).write.mode("overwrite").partitionBy("first_day").parquet(path)
+    return spark.read.schema(_PREFS).parquet(path)
 
 
 def recommend_backfill(
@@ -52,18 +71,20 @@ def recommend_backfill(
     """Daily runs for every ``as_of`` from ``first_day`` to ``last_day``, one partition per day.
 
     Each date uses its own 60- and 10-day windows and ``run_ts`` = midnight UTC
-    of that date.  A completed date has a marker under ``_completed``; a rerun
-    in the same ``work_dir`` resumes at the first date without one.  A date's
-    partition is overwritten before its marker is written, so an interrupted
-    date is simply redone.  ``stop_after`` ends the run after that many new
-    dates (for planned pauses); the result then holds the completed dates.
+    of that date.  The log is aggregated once for all of them.  A completed date
+    has a marker under ``_completed``; a rerun in the same ``work_dir`` resumes at
+    the first date without one, unless the log has grown since: then all dates are
+    redone, beside the old ones.  A date's partition is overwritten before its
+    marker is written, so an interrupted date is simply redone.  ``stop_after``
+    ends the run after that many new dates (for planned pauses); the result then
+    holds the completed dates.
     """
-    work = work_dir or job_dir(spark, "recommend_backfill")
+    work = f"{work_dir or job_dir(spark, 'recommend_backfill')}/{log_state(spark, source_dir)}"
     days = _days(first_day, last_day)
     config = DailyConfig(k=k)
-    usage = _staged_usage(
-        spark, source_dir, days[0] - dt.timedelta(days=config.train_days), f"{work}/staged_usage"
-    )
+    firsts = {d: tuple(d - dt.timedelta(days=n) for n in (config.train_days, config.recent_days)) for d in days}
+    windows = f"{work}/preferences/{first_day}_{last_day}"
+    prefs = _window_prefs(spark, source_dir, [f for pair in firsts.values() for f in pair], windows)
     done = set(list_names(spark, f"{work}/_completed"))
     out = f"{work}/recommendations"
     new_days = 0
@@ -72,7 +93,8 @@ def recommend_backfill(
             continue
         if stop_after is not None and new_days >= stop_after:
             break
-        plan = plan_daily(usage, DailyConfig(as_of=day.isoformat(), k=k))
+        train, recent = (prefs.where(F.col("first_day") == F.lit(f)).drop("first_day") for f in firsts[day])
+        plan = plan_from_prefs(train, recent, DailyConfig(as_of=day.isoformat(), k=k))
         plan.recommendations.write.mode("overwrite").parquet(f"{out}/as_of={day.isoformat()}")
         write_marker(spark, f"{work}/_completed/{day.isoformat()}", day.isoformat())
         done.add(day.isoformat())
@@ -104,7 +126,7 @@ def _presence(spark: SparkSession, source_dir: str, first_cutoff: dt.date, path:
     later only ever removes presences.
     """
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        rows = filter_playtime(filter_lookback(load_usage(spark, source_dir), first_cutoff, 0))
+        rows = filter_playtime(filter_lookback(load_usage(spark, source_dir, since=first_cutoff), first_cutoff, 0))
         rows = rows.where(F.col("userid").isNotNull() & F.col("itemid").isNotNull())
         rows.groupBy("userid", "itemid").agg(F.max("day").alias("last_day")).write.mode(
             "overwrite"
@@ -121,21 +143,29 @@ def _full_count(presence: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFr
     return half, items
 
 
+def _moved_counts(alive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs and games by how many devices come or go with the rows of ``alive`` that ``moved``."""
+    items = alive.where("moved").groupBy("itemid").agg(F.count("*").alias("n_moved"))
+    return moved_pair_counts(alive), items
+
+
 def _day_delta(presence: DataFrame, dropped_day: dt.date) -> tuple[DataFrame, DataFrame]:
     """Pairs and items whose last shared day is ``dropped_day`` (they leave the window)."""
-    drop = presence.where(F.col("last_day") == F.lit(dropped_day)).select("userid", "itemid")
-    after = presence.where(F.col("last_day") > F.lit(dropped_day)).select("userid", "itemid")
-    a, b = drop.alias("a"), drop.alias("b")
-    both = a.join(b, "userid").where(F.col("a.itemid") < F.col("b.itemid")).select(
-        F.col("a.itemid").alias("itemid1"), F.col("b.itemid").alias("itemid2")
-    )
-    c, d = drop.alias("c"), after.alias("d")
-    one = c.join(d, "userid").select(
-        F.least("c.itemid", "d.itemid").alias("itemid1"), F.greatest("c.itemid", "d.itemid").alias("itemid2")
-    )
-    pairs = both.unionByName(one).groupBy("itemid1", "itemid2").agg(F.count("*").alias("n_drop"))
-    items = drop.groupBy("itemid").agg(F.count("*").alias("n_drop"))
-    return pairs, items
+    alive = presence.where(F.col("last_day") >= F.lit(dropped_day))
+    pairs, items = _moved_counts(alive.select("userid", "itemid", (F.col("last_day") == F.lit(dropped_day)).alias("moved")))
+    return pairs.withColumnRenamed("n_moved", "n_drop"), items.withColumnRenamed("n_moved", "n_drop")
+
+
+def _with_arrivals(
+    state: tuple[DataFrame, DataFrame], before: DataFrame, now: DataFrame, cutoff: dt.date
+) -> tuple[DataFrame, DataFrame]:
+    """The counts of ``state`` plus what the log's new rows add to the window from ``cutoff`` on."""
+    old, new = (p.where(F.col("last_day") >= F.lit(cutoff)).select("userid", "itemid") for p in (before, now))
+    alive = new.join(old.withColumn("_old", F.lit(True)), ["userid", "itemid"], "left")
+    pairs, items = _moved_counts(alive.select("userid", "itemid", F.col("_old").isNull().alias("moved")))
+    half = state[0].unionByName(pairs.withColumnRenamed("n_moved", "n_shared")).groupBy("itemid1", "itemid2")
+    games = state[1].unionByName(items.withColumnRenamed("n_moved", "n")).groupBy("itemid")
+    return half.agg(F.sum("n_shared").alias("n_shared")), games.agg(F.sum("n").alias("n"))
 
 
 def _subtract(half: DataFrame, items: DataFrame, dpairs: DataFrame, ditems: DataFrame):
@@ -166,10 +196,10 @@ def counts_state(spark: SparkSession, work: str, day: dt.date) -> tuple[DataFram
     drops recorded after it.
     """
     progress = json.loads(read_marker(spark, f"{work}/progress") or "{}")
-    bases = sorted(dt.date.fromisoformat(b) for b in progress.get("bases", []))
-    base = max(b for b in bases if b <= day)
-    half = spark.read.schema(_HALF).parquet(f"{work}/base/{base.isoformat()}/pairs")
-    items = spark.read.schema(_ITEMS).parquet(f"{work}/base/{base.isoformat()}/items")
+    latest, folder = max((b for b in progress["bases"] if b[0] <= day.isoformat()), key=lambda b: b[0])
+    base = dt.date.fromisoformat(latest)
+    half = spark.read.schema(_HALF).parquet(f"{work}/base/{folder}/pairs")
+    items = spark.read.schema(_ITEMS).parquet(f"{work}/base/{folder}/items")
     later = [base + dt.timedelta(days=i) for i in range(1, (day - base).days + 1)]
     if not later:
         return half, items
@@ -197,20 +227,34 @@ def incremental_cooccurrence_counts(
     counts after any completed day are the last snapshot minus the later daily
     drops (``counts_state``).  ``progress`` records the last completed day and
     the snapshots, so a rerun in the same ``work_dir`` resumes after the last
-    completed day.  ``stop_after`` ends the run after that many new days.
+    completed day.  If the log has grown since, the pairs that its new rows add
+    are counted first and join the state as a new snapshot.  ``stop_after`` ends
+    the run after that many new days.
 
     Returns the final state: ordered pairs with ``n_shared``, ``n_1``, ``n_2``.
     """
     work = work_dir or job_dir(spark, "incremental_cooccurrence_counts")
     steps = _days(first_as_of, last_as_of)
     cutoffs = {d: d - dt.timedelta(days=days) for d in steps}
-    presence = _presence(spark, source_dir, cutoffs[steps[0]], f"{work}/presence")
     progress = json.loads(read_marker(spark, f"{work}/progress") or "{}")
     done_day = dt.date.fromisoformat(progress["done"]) if progress.get("done") else None
     bases = list(progress.get("bases", []))
+    log = log_state(spark, source_dir)
+    presence = _presence(spark, source_dir, cutoffs[steps[0]], f"{work}/presence/{log}")
 
     def record(day: dt.date) -> None:
-        write_marker(spark, f"{work}/progress", json.dumps({"done": day.isoformat(), "bases": bases}))
+        write_marker(spark, f"{work}/progress", json.dumps({"done": day.isoformat(), "bases": bases, "log": log}))
+
+    def snapshot(state: tuple[DataFrame, DataFrame], day: dt.date) -> None:
+        folder = f"{day.isoformat()}/{log}"
+        for name, table in zip(("pairs", "items"), state, strict=True):
+            table.write.mode("overwrite").parquet(f"{work}/base/{folder}/{name}")
+        bases.insert(0, [day.isoformat(), folder])
+
+    if done_day is not None and progress["log"] != log:
+        before = spark.read.parquet(f"{work}/presence/{progress['log']}")
+        snapshot(_with_arrivals(counts_state(spark, work, done_day), before, presence, done_day - dt.timedelta(days=days)), done_day)
+        record(done_day)
 
     new_days = 0
     for i, day in enumerate(steps):
@@ -219,20 +263,14 @@ def incremental_cooccurrence_counts(
         if stop_after is not None and new_days >= stop_after:
             break
         if done_day is None:
-            half, items = _full_count(presence, cutoffs[day])
-            half.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/pairs")
-            items.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/items")
-            bases.append(day.isoformat())
+            snapshot(_full_count(presence, cutoffs[day]), day)
         else:
             dpairs, ditems = _day_delta(presence, cutoffs[done_day])
             dpairs.write.mode("overwrite").parquet(f"{work}/delta/{day.isoformat()}/pairs")
             ditems.write.mode("overwrite").parquet(f"{work}/delta/{day.isoformat()}/items")
             if i % compact_every == 0:
                 record(day)
-                half, items = counts_state(spark, work, day)
-                half.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/pairs")
-                items.write.mode("overwrite").parquet(f"{work}/base/{day.isoformat()}/items")
-                bases.append(day.isoformat())
+                snapshot(counts_state(spark, work, day), day)
         record(day)
         done_day = day
         new_days += 1

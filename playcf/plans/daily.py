@@ -25,6 +25,7 @@ from playcf.operators.filters import filter_lookback, filter_playtime
 from playcf.operators.preferences import (
     open_share_pref,
     window_prefs,
+    window_shares,
     windowed_open_share_prefs,
     time_open_share_pref,
     usage_shares,
@@ -93,6 +94,8 @@ class DailyPlan:
     train: DataFrame
     recent: DataFrame
     similarity: DataFrame
+    #: The recent window's usage shares, if they were asked for.
+    recent_shares: DataFrame | None = None
 
     @cached_property
     def neighbours(self) -> DataFrame:
@@ -103,12 +106,18 @@ class DailyPlan:
         return recommend_from_neighbours(self.neighbours, self.recent, self.config.stamp)
 
 
-def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPlan:
+def plan_from_prefs(train: DataFrame, recent: DataFrame, config: DailyConfig) -> DailyPlan:
+    """The daily run from both windows' preferences."""
+    return DailyPlan(config, train, recent, round_similarity(item_similarity(train, config.method), config.sim_places))
+
+
+def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig(), with_shares: bool = False) -> DailyPlan:
     """Build the daily run over a working usage log (``read_usage_log`` columns).
 
     Both windows come out of one aggregation of the log (see
     ``windowed_open_share_prefs``), written once and read by both the
-    similarity and the scoring, so the log is scanned once.
+    similarity and the scoring, so the log is scanned once.  ``with_shares`` takes
+    the recent window's usage shares from it too.
     """
     as_of = dt.date.fromisoformat(config.as_of)
     firsts = {
@@ -118,11 +127,12 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig()) -> DailyPl
     rows = filter_lookback(filter_playtime(usage), config.as_of, max(config.train_days, config.recent_days))
     # Both windows' preferences are written once: the similarity reads one
     # window and scoring the other, and neither should rescan the log.
-    windowed = stage_table(windowed_open_share_prefs(rows, firsts), "preferences")
-    train = window_prefs(windowed, "train")
-    recent = window_prefs(windowed, "recent")
-    sims = round_similarity(item_similarity(train, config.method), config.sim_places)
-    return DailyPlan(config, train, recent, sims)
+    windowed = windowed_open_share_prefs(rows, firsts, shares_of="recent" if with_shares else None)
+    windowed = stage_table(windowed, "preferences")
+    plan = plan_from_prefs(window_prefs(windowed, "train"), window_prefs(windowed, "recent"), config)
+    if with_shares:
+        plan.recent_shares = open_share_pref(window_shares(windowed))
+    return plan
 
 
 def load_usage(spark: SparkSession, source_dir: str, since=None) -> DataFrame:
@@ -171,9 +181,8 @@ def run_daily(
 
     Any failing write raises and fails the run.  Returns the recommendations.
     """
-    plan = plan_daily(usage, config)
-    shares = open_share_pref(usage_shares(usage_window(usage, config.as_of, config.recent_days)))
-    saved = save_usage_shares(shares, f"{work}/user_game_level")
+    plan = plan_daily(usage, config, with_shares=True)
+    saved = save_usage_shares(plan.recent_shares, f"{work}/user_game_level")
     if shares_name:
         name_in_catalogue(saved, f"{work}/user_game_level", shares_name)
     recs = replace_parquet(plan.recommendations, f"{work}/runs/as_of={config.as_of}")
