@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcf.functions.rounding import exact_sum_of_rounded
+from playcf.functions.rounding import exact_sum_of_rounded, round_half_even
 
 
 def top_neighbours(sims: DataFrame, k: int) -> DataFrame:
@@ -71,6 +71,21 @@ def score_candidates(prefs: DataFrame, sims: DataFrame, places: int | None = Non
     )
 
 
+def recommendation_reasons(recs: DataFrame, prefs: DataFrame, neighbours: DataFrame, places: int = 4) -> DataFrame:
+    """For each recommendation, the user's item that adds most to its score, what it adds, and how many add to it.
+
+    Terms are rounded as in ``score_candidates``; of equal ones the smaller item id counts.
+    """
+    links = neighbours.select("itemid1", "itemid2", "similar")
+    joined = prefs.select("userid", "itemid", "pref").join(links, F.col("itemid") == F.col("itemid1"))
+    terms = joined.select("userid", "itemid1", F.col("itemid2").alias("itemid"), round_half_even(F.col("pref") * F.col("similar"), places).alias("term"))
+    most = F.min(F.struct((-F.col("term")).alias("low"), "itemid1", "term")).alias("most")
+    reasons = terms.groupBy("userid", "itemid").agg(most, F.count("*").alias("n_reasons"))
+    return recs.select("userid", "itemid", "pref").join(reasons, ["userid", "itemid"]).select(
+        "userid", "itemid", "pref", F.col("most.itemid1").alias("reason_itemid"), F.col("most.term").alias("reason_pref"), "n_reasons"
+    )
+
+
 def exclude_seen(scores: DataFrame, prefs: DataFrame) -> DataFrame:
     """Drop candidates the user already has a preference row for, even at 0."""
     return scores.join(prefs.select("userid", "itemid"), ["userid", "itemid"], "left_anti")

@@ -9,6 +9,8 @@ from playcf.operators.evaluation import precision_recall
 from playcf.operators.factors import best_unseen, fit_factors, number_ids
 from playcf.operators.filters import filter_playtime
 from playcf.operators.popularity import fill_with_popular, popularity_ranks, recommend_popular
+from playcf.operators.recommend import recommendation_reasons
+from playcf.operators.succession import next_items
 from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_holdout, plan_source
 from playcf.session import job_dir, stage_table
 from playcf.sinks.writers import replace_parquet
@@ -33,6 +35,18 @@ def recommendation_uptake(spark: SparkSession, source_dir: str, days: int = 10)
     ).withColumn("uptake", F.col("n_played") / F.col("n_recs"))
 
 
+def next_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What users pick up next after each game, over the whole usage log."""
+    plays = filter_playtime(load_usage(spark, source_dir))
+    return next_items(plays.where("userid is not null and itemid is not null and day is not null"))
+
+
+def because_you_played(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 8) -> DataFrame:
+    """The daily run's recommendations, each with the user's own game that speaks most for it."""
+    plan = plan_source(spark, source_dir, DailyConfig(as_of=as_of, k=k))
+    return recommendation_reasons(plan.recommendations, plan.recent, plan.neighbours)
+
+
 def popularity_baseline_evaluation(spark: SparkSession, source_dir: str, split_day: str = "2018-12-22", k: int = 8) -> DataFrame:
     """Hold-out metrics of the recommender beside those of as many popular games for each user."""
     holdout = plan_holdout(spark, source_dir, split_day, k=k)

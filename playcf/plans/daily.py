@@ -119,12 +119,17 @@ def plan_daily(usage: DataFrame, config: DailyConfig = DailyConfig(), with_share
     similarity and the scoring, so the log is scanned once.  ``with_shares`` takes
     the recent window's usage shares from it too.
     """
+    return plan_bounded(filter_playtime(usage), config, with_shares)
+
+
+def plan_bounded(usage: DataFrame, config: DailyConfig, with_shares: bool = False) -> DailyPlan:
+    """The daily run over usage that is already limited to the play-time bounds; it may be summed by day."""
     as_of = dt.date.fromisoformat(config.as_of)
     firsts = {
         "train": as_of - dt.timedelta(days=config.train_days),
         "recent": as_of - dt.timedelta(days=config.recent_days),
     }
-    rows = filter_lookback(filter_playtime(usage), config.as_of, max(config.train_days, config.recent_days))
+    rows = filter_lookback(usage, config.as_of, max(config.train_days, config.recent_days))
     # Both windows' preferences are written once: the similarity reads one
     # window and scoring the other, and neither should rescan the log.
     windowed = windowed_open_share_prefs(rows, firsts, shares_of="recent" if with_shares else None)

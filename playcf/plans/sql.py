@@ -298,6 +298,27 @@ SELECT i.userid, i.n AS n_items, coalesce(c.n, 0) AS n_candidates
 FROM i LEFT JOIN c ON i.userid = c.userid
 WHERE i.userid NOT IN (SELECT userid FROM recs)"""
 
+REASONS_SQL = f"""
+WITH {_DAILY_CTES},
+terms AS (
+  SELECT p.userid, l.itemid2 AS itemid, l.itemid1, {bround_sql("p.pref * l.similar")} AS term
+  FROM recent p JOIN nb l ON p.itemid = l.itemid1)
+SELECT userid, itemid, recs.pref, itemid1 AS reason_itemid, term AS reason_pref,
+       count(*) OVER (PARTITION BY userid, itemid) AS n_reasons
+FROM recs JOIN terms USING (userid, itemid)
+QUALIFY row_number() OVER (PARTITION BY userid, itemid ORDER BY term DESC, itemid1) = 1"""
+
+NEXT_GAMES_SQL = f"""
+WITH starts AS (
+  SELECT userid, itemid, min(day) AS day FROM ({USAGE_ROWS})
+  WHERE userid IS NOT NULL AND itemid IS NOT NULL AND day IS NOT NULL AND playtime > 60 AND playtime < 3600 GROUP BY ALL),
+later AS (
+  SELECT a.userid, a.itemid, min(b.day) AS day FROM starts a JOIN starts b ON a.userid = b.userid AND b.day > a.day GROUP BY ALL),
+went_on AS (SELECT itemid, count(*) AS n FROM later GROUP BY ALL)
+SELECT l.itemid AS itemid1, s.itemid AS itemid2, count(*) AS n_users, count(*) / any_value(w.n) AS share
+FROM later l JOIN starts s ON s.userid = l.userid AND s.day = l.day JOIN went_on w ON w.itemid = l.itemid
+GROUP BY ALL"""
+
 HOLDOUT_METRICS_SQL = f"""
 WITH {open_share_prefs_sql('train', '2018-10-23', '2018-12-22')},
 {open_share_prefs_sql('recent', '2018-12-12', '2018-12-22')},

@@ -121,16 +121,17 @@ class KeyedStore:
         """Start an empty store from existing records (no-op if it has a version)."""
         return self.read() if self.table.versions() else self.replace(records)
 
-    def write(self, batch: DataFrame, as_of=None, days: int | None = None) -> DataFrame:
+    def write(self, batch: DataFrame, as_of=None, days: int | None = None, note: dict | None = None) -> DataFrame:
         """Merge ``batch``, and drop records older than ``days`` days before ``as_of`` if given, as one version.
 
-        ``batch`` is read twice, so a costly one should be written first.
+        ``batch`` is read twice, so a costly one should be written first.  ``note`` is
+        saved in the same step (see ``PartitionedTable.note``).
         """
         batch = batch.select(*RECORD_COLUMNS)
         if days is None:
-            return self.table.update(self.table.parts_of(batch), lambda stored: upsert(stored, batch, self.keys))
+            return self.table.update(self.table.parts_of(batch), lambda stored: upsert(stored, batch, self.keys), note)
         parts = self.table.parts_of(batch, expired(self.read(), as_of, days))
-        return self.table.update(parts, lambda stored: expire(upsert(stored, batch, self.keys), as_of, days))
+        return self.table.update(parts, lambda stored: expire(upsert(stored, batch, self.keys), as_of, days), note)
 
     def expire(self, as_of, days: int = 30) -> DataFrame:
         """Rewrite the partitions that hold records older than ``days`` days before ``as_of``, without them."""

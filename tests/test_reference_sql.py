@@ -12,6 +12,8 @@ JOBS = [
     (audience.recommendation_uptake, sql.UPTAKE_SQL),
     (audience.popularity_baseline_evaluation, sql.POPULARITY_BASELINE_SQL),
     (audience.filled_recommendation_lists, sql.FILLED_LISTS_SQL),
+    (audience.next_games, sql.NEXT_GAMES_SQL),
+    (audience.because_you_played, sql.REASONS_SQL),
     (usage.usage_log, sql.READ_USAGE_LOG_SQL),
     (usage.usage_lookback, sql.LOOKBACK_ROWS_SQL),
     (usage.usage_in_playtime_bounds, sql.PLAYTIME_BOUNDED_ROWS_SQL),

@@ -1,12 +1,17 @@
 """Streaming jobs: results do not depend on micro-batch boundaries and survive restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from playcf.operators.filters import filter_playtime
+from playcf.operators.preferences import user_item_totals
 from playcf.plans import sql
-from playcf.streaming import daily_usage, ingest, store_merge
+from playcf.plans.daily import load_usage, usage_window
+from playcf.streaming import daily_usage, ingest, recent_totals, store_merge
 
 from tests.oracle import assert_same, connect
 
@@ -103,3 +108,22 @@ def test_no_row_is_lost_when_files_arrive_newest_first(spark, small, work_dir):
     assert_same(got, con, sql.INGESTED_USAGE_SQL)
     total = con.sql("SELECT count(*) FROM (SELECT DISTINCT * FROM play_log)").fetchall()[0][0]
     assert got.count() + ingest.diverted_usage(spark, f"{work_dir}/job").count() == total
+
+
+def test_recent_totals_equal_the_batch_across_a_restart(spark, small, work_dir):
+    path, _ = small
+    src = os.path.join(work_dir, "src")
+    args = dict(work_dir=f"{work_dir}/job", max_files_per_trigger=1)
+    usage = load_usage(spark, path)
+
+    def expected(rows):
+        newest = filter_playtime(rows).where("userid is not null").agg(F.max("day")).first()[0]
+        totals = user_item_totals(usage_window(rows, str(newest + dt.timedelta(days=1)), 10).where("userid is not null"))
+        return sorted(map(tuple, totals.collect()), key=str)
+
+    split_table(path, "play_log", src, 3, order="ingest_ts", upto=2)
+    first = recent_totals.streaming_recent_totals(spark, src, **args)
+    assert sorted(map(tuple, first.collect()), key=str) == expected(load_usage(spark, src))
+    split_table(path, "play_log", src, 3, order="ingest_ts")
+    got = recent_totals.streaming_recent_totals(spark, src, **args)
+    assert sorted(map(tuple, got.collect()), key=str) == expected(usage)
