@@ -120,7 +120,10 @@ def train(labelled: DataFrame, a_language: int = SAMPLE_A_LANGUAGE, epochs: int
 
 
 def fit(rows: pa.Table, languages: list[str], epochs: int, rate: float) -> LanguageModel:
-    """Stochastic gradient descent over the subword shares of labelled documents; there is one at least."""
+    """Stochastic gradient descent over the subword shares of labelled documents; there is one at least.
+
+    A fifth of them is held out to calibrate scores.  With fewer than five, nothing is rejected for its score.
+    """
     target = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
     buckets = [x.values.to_numpy() for x in rows["buckets"]]
     shares = [x.values.to_numpy() for x in rows["shares"]]
@@ -149,12 +152,14 @@ def fit(rows: pa.Table, languages: list[str], epochs: int, rate: float) -> Langu
             layer -= 0.02 * step * mean.T @ error
             bias -= 0.002 * step * error.sum(axis=0)
             table -= step * x.T @ back
-    held = held if len(held) >= 20 else order
+    weights = (table @ layer).astype(np.float32)
+    if not len(held):
+        return LanguageModel(languages, weights, bias, 1.0, 0.0)
     logits = np.concatenate([dense(part) @ table @ layer + bias for part in np.array_split(held, len(held) // 256 + 1)])
     right = np.arange(len(held)), target[held]
     temperature = min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(_softmax(logits / t)[right] + 1e-12).mean())
     threshold = min(0.5, float(np.quantile(_softmax(logits / temperature)[right], MOST_REJECTED)))
-    return LanguageModel(languages, (table @ layer).astype(np.float32), bias, float(temperature), threshold)
+    return LanguageModel(languages, weights, bias, float(temperature), threshold)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
