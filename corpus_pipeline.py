@@ -1,8 +1,9 @@
 """From raw documents to a mixed, sharded training corpus.
 
 Stages run in order.  Each takes the documents that the one before kept, and its
-result is written before the next begins, so a stopped run loses one stage at
-most.  All stages but the last return the columns of ``documents``.
+result is written before the next begins.  A stopped run that is called again with
+the same ``work_dir`` skips the stages it had finished.  All stages but the last
+return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playcf.llm import decontamination, language, mixing, near_duplicates, shards
-from playcf.session import stage_table, table_path
+from playcf.session import job_dir, table_path
+from playcf.sinks.snapshots import SnapshotTable
 
 N_SHARDS = 8
 
@@ -49,9 +51,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder of tables."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` of a folder of tables; without ``work_dir``, in a fresh folder."""
+    work = work_dir or job_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        table = SnapshotTable(spark, f"{work}/{number}_{name.replace(' ', '_')}")
+        finished = table.read()
+        docs = finished if finished is not None else table.commit(stage(spark, docs, sf_dir))
     return docs
