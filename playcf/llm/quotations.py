@@ -98,18 +98,17 @@ def find_threads(parents: DataFrame) -> DataFrame:
     """Adds the first message of each reply's thread (``thread_turn``) and its ``depth`` below it.
 
     Every round doubles the steps that a message looks up, so a chain of a
-    thousand replies takes ten rounds.
+    thousand replies takes ten rounds.  Messages that have reached their thread's
+    first one look up nothing more.
     """
-    up = stage_table(parents.withColumn("thread_turn", F.col("parent_turn")).withColumn("depth", F.lit(1)), "threads")
+    up = stage_table(parents.selectExpr("conv_id", "turn", "parent_turn", "parent_turn as thread_turn", "1 as depth", "true as moved"), "threads")
     while True:
         above = up.select("conv_id", F.col("turn").alias("thread_turn"), F.col("thread_turn").alias("above"), F.col("depth").alias("more"))
-        up = stage_table(
-            up.join(above, ["conv_id", "thread_turn"], "left").select(
-                "conv_id", "turn", "parent_turn", F.coalesce("above", "thread_turn").alias("thread_turn"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved"),
-            ),
-            "threads",
+        climbed = up.where("moved").join(above, ["conv_id", "thread_turn"], "left").select(
+            "conv_id", "turn", "parent_turn", F.coalesce("above", "thread_turn").alias("thread_turn"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved"),
         )
+        up = stage_table(up.where("not moved").unionByName(climbed), "threads")
         if up.where("moved").isEmpty():
             return up.drop("moved")
 
