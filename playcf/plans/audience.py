@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playcf.functions.dates import epoch_midnight
 from playcf.operators.evaluation import precision_recall
 from playcf.operators.factors import best_unseen, fit_factors, number_ids
 from playcf.operators.filters import filter_playtime
 from playcf.operators.popularity import fill_with_popular, popularity_ranks, recommend_popular
-from playcf.operators.recommend import recommendation_reasons
+from playcf.operators.ranking import describe_candidates, fit_chances, mark_played, ranking_quality, with_chances
+from playcf.operators.recommend import recommendation_reasons, stamp_recommendations, top_fraction_per_user
 from playcf.operators.succession import next_items
-from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_holdout, plan_source
+from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_holdout, plan_source, plan_usage_holdout
 from playcf.session import job_dir, stage_table
 from playcf.sinks.writers import replace_parquet
 from playcf.sources.tables import read_table
@@ -98,3 +103,34 @@ def latent_factor_model(
     best = best_unseen(model, recent, prefs, n).join(users, "user").join(items, "item").select("userid", "itemid", "liking")
     replace_parquet(best, f"{work}/factor_recommendations")
     return table
+
+
+def learned_candidate_ranking(
+    spark: SparkSession, source_dir: str, split_day: str = "2018-12-22", k: int = 8, outcome_days: int = 10, work_dir: str | None = None
+) -> DataFrame:
+    """The learned chance that each candidate of ``split_day`` is played from that day on.
+
+    The model learns from the candidates of ``outcome_days`` earlier and what was played
+    up to the split.  It is saved under ``models``.  Each user's better half by chance is
+    written to ``recommendations``, and both quality figures, which need the
+    usage after the split, are printed and written to ``quality``.
+    """
+    work = work_dir or job_dir(spark, "learned_candidate_ranking")
+    split = dt.date.fromisoformat(split_day)
+    earlier = split - dt.timedelta(days=outcome_days)
+    usage = filter_playtime(load_usage(spark, source_dir, since=earlier - dt.timedelta(days=60)))
+    daily = stage_table(usage.groupBy("userid", "itemid", "day").agg(F.sum("opens").alias("opens")), "daily_usage")
+
+    past = plan_usage_holdout(daily.where(F.col("day") < F.lit(split)), earlier.isoformat(), k=k)
+    examples = mark_played(describe_candidates(past.candidates, daily, earlier.isoformat()), past.truth)
+    model = fit_chances(stage_table(examples, "examples"))
+    if model is not None:
+        model.save(f"{work}/models/{split_day}-{uuid.uuid4().hex}")
+
+    now = plan_usage_holdout(daily, split_day, k=k)
+    chances = replace_parquet(with_chances(model, describe_candidates(now.candidates, daily, split_day)), f"{work}/chances")
+    best = top_fraction_per_user(chances.select("userid", "itemid", F.col("chance").alias("pref")))
+    recs = replace_parquet(stamp_recommendations(best, epoch_midnight(split)), f"{work}/recommendations")
+    quality = replace_parquet(ranking_quality(chances, recs, now.recommendations, now.truth), f"{work}/quality")
+    print(f"candidate ranking {split_day}: {quality.first().asDict()}")
+    return chances

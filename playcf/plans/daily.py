@@ -411,6 +411,8 @@ class Holdout:
     """What was learned and recommended before a split day, and the usage from it on."""
 
     train: DataFrame
+    #: All scored games of each recent user, of which the better half is recommended.
+    candidates: DataFrame
     recommendations: DataFrame
     truth: DataFrame
 
@@ -418,15 +420,21 @@ class Holdout:
 def plan_holdout(
     spark: SparkSession, source_dir: str, split_day: str, train_days: int = 60, recent_days: int = 10, k: int = 8
 ) -> Holdout:
-    """Learn and recommend before ``split_day``; all three windows come from one scan of the log."""
+    """Learn and recommend before ``split_day`` from the usage log of a source folder."""
+    first = dt.date.fromisoformat(split_day) - dt.timedelta(days=max(train_days, recent_days))
+    return plan_usage_holdout(filter_playtime(load_usage(spark, source_dir, since=first)), split_day, train_days, recent_days, k)
+
+
+def plan_usage_holdout(usage: DataFrame, split_day: str, train_days: int = 60, recent_days: int = 10, k: int = 8) -> Holdout:
+    """``plan_holdout`` over usage within the play-time bounds, which may be summed by day; it is scanned once."""
     s = dt.date.fromisoformat(split_day)
-    usage = load_usage(spark, source_dir, since=s - dt.timedelta(days=max(train_days, recent_days)))
     firsts = {"train": s - dt.timedelta(days=train_days), "recent": s - dt.timedelta(days=recent_days), "truth": s}
-    windowed = windowed_open_share_prefs(filter_playtime(usage), firsts, {"train": s, "recent": s})
+    windowed = windowed_open_share_prefs(usage, firsts, {"train": s, "recent": s})
     windowed = stage_table(windowed, "preferences")
     train, recent, truth = (window_prefs(windowed, name) for name in firsts)
     neighbours = stage_table(top_neighbours(item_similarity(train, "cooccurrence"), k), "neighbours")
-    return Holdout(train, recommend_from_neighbours(neighbours, recent, epoch_midnight(s)), truth)
+    candidates = score_candidates(recent, neighbours, 4)
+    return Holdout(train, candidates, recommend_from_neighbours(neighbours, recent, epoch_midnight(s)), truth)
 
 
 def holdout_evaluation(
