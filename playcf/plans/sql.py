@@ -649,13 +649,15 @@ WITH {_WINNERS}
 SELECT s.* FROM user_recs s ANTI JOIN winners w ON s.userid = w.userid AND s.itemid = w.itemid
 UNION ALL SELECT * FROM winners"""
 
-STORE_EXPORT_SQL = """
-WITH w AS (
-  SELECT recommid, userid, itemid, pref, timestamp FROM (
-    SELECT *, row_number() OVER (PARTITION BY recommid
-                                 ORDER BY timestamp DESC, pref DESC, userid DESC, itemid DESC) AS rk
-    FROM rec_updates)
-  WHERE rk = 1)
+LATEST_UPDATES_SQL = """
+SELECT recommid, userid, itemid, pref, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY recommid
+                               ORDER BY timestamp DESC, pref DESC, userid DESC, itemid DESC) AS rk
+  FROM rec_updates)
+WHERE rk = 1"""
+
+STORE_EXPORT_SQL = f"""
+WITH w AS ({LATEST_UPDATES_SQL})
 SELECT s.* FROM user_recs s ANTI JOIN w ON s.recommid = w.recommid
 UNION ALL SELECT * FROM w"""
 

@@ -7,6 +7,8 @@ touches, and return the store read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from playcf.operators import store as ops
 from playcf.operators.evaluation import precision_recall, user_hits
 from playcf.plans.daily import DEFAULT_AS_OF
 from playcf.session import job_dir
+from playcf.sinks.bulk_files import read_bulk_files, write_bulk_files
 from playcf.sinks.writers import KeyedStore, append_text_table
 from playcf.sources.tables import read_table
 
@@ -43,6 +46,13 @@ def keyed_store_export(spark: SparkSession, source_dir: str, work_dir: str | Non
     return store.write(read_table(spark, source_dir, "rec_updates"))
 
 
+def bulk_document_export(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the latest record of each id in ``rec_updates`` to bulk-load files, and return their documents."""
+    path = f"{work_dir or job_dir(spark, 'bulk_document_export')}/bulk-{uuid.uuid4().hex}"
+    write_bulk_files(read_table(spark, source_dir, "rec_updates"), path)
+    return read_bulk_files(spark, path)
+
+
 def store_expire(
     spark: SparkSession,
     source_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from playcf.operators.similarity import SIMILARITY_MEASURES
 from playcf.plans.daily import DailyConfig, first_day, run_daily
+from playcf.sinks.bulk_files import write_bulk_files
 from playcf.sinks.writers import write_elasticsearch
 from playcf.sources.tables import read_play_log
 from playcf.sources.usage_log import read_usage_log
@@ -25,6 +26,7 @@ def arguments() -> argparse.ArgumentParser:
     parser.add_argument("--keep-days", type=int, default=30, help="days that stored recommendations are kept")
     parser.add_argument("--shares-table", help="catalogue name for the usage shares, replaced by each run")
     parser.add_argument("--elasticsearch", metavar="NODES", help="also index the recommendations there")
+    parser.add_argument("--bulk-files", metavar="FOLDER", help="also write them to this new folder, as files to load into an index")
     return parser
 
 
@@ -36,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     recs = run_daily(read_usage_log(raw, since=first_day(config)), config, args.store, keep_days=args.keep_days, shares_name=args.shares_table)
     if args.elasticsearch:
         write_elasticsearch(recs, options={"es.nodes": args.elasticsearch})
+    if args.bulk_files:
+        write_bulk_files(recs, args.bulk_files)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,6 @@
 """Table writers: snapshots, text tables and keyed recommendation stores."""
 
+from playcf.sinks.bulk_files import read_bulk_files, write_bulk_files
 from playcf.sinks.partitioned import PartitionedTable
 from playcf.sinks.snapshots import SnapshotTable
 from playcf.sinks.writers import (
@@ -18,8 +19,10 @@ __all__ = [
     "SnapshotTable",
     "append_text_table",
     "expire_recommendations",
+    "read_bulk_files",
     "replace_parquet",
     "save_usage_shares",
     "upsert_recommendations",
+    "write_bulk_files",
     "write_elasticsearch",
 ]
