@@ -94,9 +94,12 @@ def _update_segment(stored: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame
     index = CuckooIndex(len(stored) + len(changes))
     for entry in stored[["digest", "keep_id", "group_size"]].itertuples(index=False):
         index.insert(list(entry))
-    gone = changes["group_size"] == 0
-    for digest in changes["digest"][gone]:
-        index.remove(digest)
+    gone = changes["group_size"] < 0
+    for digest, size in changes.loc[gone, ["digest", "group_size"]].itertuples(index=False):
+        if found := index.get(digest):
+            found[2] += size
+            if found[2] <= 0:
+                index.remove(digest)
     for digest, keep_id, size in changes.loc[~gone, ["digest", "keep_id", "group_size"]].itertuples(index=False):
         if found := index.get(digest):
             found[1], found[2] = max(found[1], keep_id), found[2] + size
@@ -119,17 +122,19 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 
 def update_index(entries: DataFrame | None, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """The index after a batch: digests of ``removed`` go first, then documents of ``added`` enter.
+    """The index after a batch: documents of ``removed`` go first, then those of ``added`` enter.
 
-    ``added`` has ``doc_id`` and ``digest``, ``removed`` has ``digest``.  Entries have
-    the digest, the largest ``doc_id`` seen with it and the number of documents.
+    ``added`` has ``doc_id`` and ``digest``, ``removed`` has the ``digest`` of each document
+    that goes.  Entries have the digest, the largest ``doc_id`` seen with it and the
+    number of live documents; a digest leaves the index with its last document.
     """
     spark = added.sparkSession
     changes = added.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")).agg(
         F.coalesce(F.max("doc_id"), F.lit(NO_ID)).alias("keep_id"), F.count("*").alias("group_size")
     ).drop("salt")
     if removed is not None:
-        changes = changes.unionByName(removed.select("digest", F.lit(NO_ID).alias("keep_id"), F.lit(0).cast("long").alias("group_size")).distinct())
+        less = removed.groupBy("digest").agg(F.lit(NO_ID).alias("keep_id"), (-F.count("*")).alias("group_size"))
+        changes = changes.unionByName(less)
     if entries is None:
         entries = spark.createDataFrame([], ENTRY)
     n = 1 + (added.count() + entries.count()) // SEGMENT_KEYS

@@ -53,14 +53,16 @@ def test_exact_duplicates_keep_the_largest_id(docs, texts):
     assert found == expected
 
 
-def test_index_removes_and_takes_in_digests_again(docs):
+def test_index_forgets_a_text_with_its_last_document(spark):
+    docs = spark.createDataFrame([(1, "one"), (2, "One"), (3, "one"), (4, "two"), (5, None)], "doc_id long, text string")
     digests = exact_duplicates.text_digests(docs).cache()
+    of = {r.doc_id: bytes(r.digest) for r in digests.collect()}
+    sizes = lambda index: {bytes(r.digest): r.group_size for r in index.collect()}
     index = exact_duplicates.update_index(None, digests)
-    gone = digests.where("doc_id = 0")
-    after = exact_duplicates.update_index(index, digests.where("doc_id = 1"), gone)
-    key = bytes(gone.first().digest)
-    assert {bytes(r.digest): r.group_size for r in after.collect()}[key] == 1
-    assert after.count() == index.count()
+    fewer = exact_duplicates.update_index(index, digests.where("false"), digests.where("doc_id in (1, 3, 4)"))
+    assert sizes(fewer) == {of[2]: 1, of[5]: 1}
+    again = exact_duplicates.update_index(fewer, digests.where("doc_id in (3, 4)"), digests.where("doc_id in (2, 4)"))
+    assert sizes(again) == {of[3]: 1, of[4]: 1, of[5]: 1}
 
 
 def test_cuckoo_index_grows_from_its_stored_keys():
