@@ -39,7 +39,7 @@ from playcf.operators.recommend import (
 from playcf.operators.similarity import item_similarity, similarity_all_measures
 from playcf.operators.store import best_per_recommid
 from playcf.session import job_dir, stage_table
-from playcf.sinks.writers import KeyedStore, name_in_catalogue, replace_parquet, save_usage_shares
+from playcf.sinks.writers import KeyedStore, name_in_catalogue, replace_parquet, save_bucketed, save_usage_shares
 from playcf.sources.tables import read_play_log
 from playcf.sources.usage_log import read_usage_log
 
@@ -173,11 +173,12 @@ def run_daily(
     report: bool = True,
     keep_days: int | None = None,
     shares_name: str | None = None,
+    shares_buckets: int | None = None,
 ) -> DataFrame:
     """Run the daily job over a working usage log, with its side effects in ``work``.
 
     1. replace the usage shares table with the recent window's shares, also under
-       catalogue name ``shares_name`` if given;
+       catalogue name ``shares_name`` if given, there in ``shares_buckets`` by user if given;
     2. write the run's recommendations to ``runs/as_of=<day>`` (replacing a
        previous run of the same day, so a rerun is idempotent);
     3. upsert them into the recommendation store by ``recommid``, without records
@@ -188,7 +189,9 @@ def run_daily(
     """
     plan = plan_daily(usage, config, with_shares=True)
     saved = save_usage_shares(plan.recent_shares, f"{work}/user_game_level")
-    if shares_name:
+    if shares_name and shares_buckets:
+        save_bucketed(saved, f"{work}/bucketed_shares", shares_name, "userid", shares_buckets)
+    elif shares_name:
         name_in_catalogue(saved, f"{work}/user_game_level", shares_name)
     recs = replace_parquet(plan.recommendations, f"{work}/runs/as_of={config.as_of}")
     KeyedStore(recs.sparkSession, f"{work}/users_recomm").write(best_per_recommid(recs), config.as_of, keep_days)

@@ -25,6 +25,7 @@ def arguments() -> argparse.ArgumentParser:
     parser.add_argument("--neighbours", type=int, default=8, help="neighbours kept per game")
     parser.add_argument("--keep-days", type=int, default=30, help="days that stored recommendations are kept")
     parser.add_argument("--shares-table", help="catalogue name for the usage shares, replaced by each run")
+    parser.add_argument("--shares-buckets", type=int, help="keep that table in so many buckets by user, for joins without a shuffle")
     parser.add_argument("--elasticsearch", metavar="NODES", help="also index the recommendations there")
     parser.add_argument("--bulk-files", metavar="FOLDER", help="also write them to this new folder, as files to load into an index")
     return parser
@@ -35,7 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("daily recommendations").getOrCreate()
     config = DailyConfig(as_of=args.as_of, method=args.method, k=args.neighbours)
     raw = spark.table(args.table) if args.table else read_play_log(spark, args.source)
-    recs = run_daily(read_usage_log(raw, since=first_day(config)), config, args.store, keep_days=args.keep_days, shares_name=args.shares_table)
+    recs = run_daily(
+        read_usage_log(raw, since=first_day(config)), config, args.store,
+        keep_days=args.keep_days, shares_name=args.shares_table, shares_buckets=args.shares_buckets,
+    )
     if args.elasticsearch:
         write_elasticsearch(recs, options={"es.nodes": args.elasticsearch})
     if args.bulk_files:

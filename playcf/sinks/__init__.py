@@ -8,6 +8,7 @@ from playcf.sinks.writers import (
     append_text_table,
     expire_recommendations,
     replace_parquet,
+    save_bucketed,
     save_usage_shares,
     upsert_recommendations,
     write_elasticsearch,
@@ -21,6 +22,7 @@ __all__ = [
     "expire_recommendations",
     "read_bulk_files",
     "replace_parquet",
+    "save_bucketed",
     "save_usage_shares",
     "upsert_recommendations",
     "write_bulk_files",

@@ -2,6 +2,7 @@
 
 * ``replace_parquet`` / ``save_usage_shares`` -- replace a Parquet table
 * ``name_in_catalogue``    -- show a replaced table under a catalogue name
+* ``save_bucketed``        -- the same in buckets by a key, to be joined by it without a shuffle
 * ``append_text_table``    -- tab-delimited text table of user, game and score
 * ``KeyedStore`` / ``upsert_recommendations`` / ``expire_recommendations``
                            -- recommendation store keyed by record id or pair
@@ -12,6 +13,8 @@ Errors are never swallowed: a failed write fails the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +67,21 @@ def name_in_catalogue(table: DataFrame, path: str, name: str) -> None:
         spark.catalog.createTable(name, current, "parquet")
 
 
+def save_bucketed(table: DataFrame, path: str, name: str, key: str, buckets: int) -> DataFrame:
+    """Save ``table`` in ``buckets`` by ``key``, sorted by it, and make catalogue view ``name`` show it.
+
+    Jobs that join or group the view by ``key`` need no shuffle of it, if there are at least as
+    many buckets as shuffle partitions.  Each call writes a new table under
+    ``path``, so readers of the one before keep their files.
+    """
+    spark = table.sparkSession
+    version = f"{name}_{uuid.uuid4().hex}"
+    rows = table.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    rows.format("parquet").option("path", f"{path}/{version}").saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    return spark.table(name)
+
+
 def upsert_recommendations(recs: DataFrame, store_root: str, keys=("recommid",)) -> DataFrame:
     """Write recommendations into the keyed store at ``store_root``; returns the new snapshot."""
     return KeyedStore(recs.sparkSession, store_root, keys).write(recs)
