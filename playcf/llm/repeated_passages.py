@@ -10,10 +10,12 @@ corpus would write many times its size, so the work is narrowed first:
    stretches whose anchors agree can share passages.  Equal stretches are settled
    by hash, first within a task, then across the corpus.
 2. Where anchors agree but stretches differ, at the ends of a repeated part, the
-   suffixes at every byte are compared in full.  Splitters that Spark samples deal
-   them out by range of their leading bytes.  Each range is sorted, neighbours are
-   compared, and runs of equal suffixes that cross a border between ranges are
-   settled by the suffixes at the borders.
+   suffixes at every byte are sorted and neighbours are compared in full.  Equal
+   suffixes have equal anchors, so stretches travel whole to the task of their
+   anchor and are taken apart there.  Only the suffixes of anchors with more than
+   ``COMMON`` stretches are dealt out themselves, by range of their leading bytes,
+   so that no task gets all of a common anchor.  Runs of equal suffixes that cross a
+   border between ranges are settled by the suffixes at the borders.
 
 Results are exact up to collisions of 88-bit hashes in step 1.
 """
@@ -36,6 +38,8 @@ from playcf.session import stage_table, table_path
 LENGTH, ANCHOR = 50, 24
 #: Text whose stretches are compared in one task.
 GROUP_BYTES = 8 << 20
+#: Stretches of one anchor that are compared in one task.
+COMMON = 20_000
 #: Bytes kept of an anchor's and a stretch's hash.
 ANCHOR_HASH, STRETCH_HASH = 6, 5
 
@@ -177,28 +181,36 @@ def _settle(bundles: pd.DataFrame) -> pd.DataFrame:
 
 def _locate(marked: DataFrame) -> DataFrame:
     """Turns numbers of stretches into the byte ``spans`` to remove and the ``stretches`` to compare, with their text."""
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("text", pa.binary())]))
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("anchor", pa.int64()), ("text", pa.binary())]))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             spans, stretches = [], []
-            for k, (first, size, *_) in enumerate(text_stretches(batch.column(1))):
+            for k, (first, size, anchors, _) in enumerate(text_stretches(batch.column(1))):
                 repeated, unsure = (np.frombuffer(b"".join(batch.column(c)[k].as_py()), "<i4") for c in (2, 3))
                 runs = merge_spans(zip(first[repeated].tolist(), (first[repeated] + size[repeated] + LENGTH - 1).tolist(), strict=True))
                 spans.append([x for run in runs for x in run])
                 text = data[offsets[k] : offsets[k + 1]].tobytes()
-                cuts = zip(first[unsure].tolist(), (first[unsure] + size[unsure] + LENGTH - 1).tolist(), strict=True)
-                stretches.append([{"start": a, "text": text[a:b]} for a, b in cuts])
+                cuts = zip(first[unsure].tolist(), (first[unsure] + size[unsure] + LENGTH - 1).tolist(), anchors[unsure].view(np.int64).tolist(), strict=True)
+                stretches.append([{"start": a, "anchor": anchor, "text": text[a:b]} for a, b, anchor in cuts])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int32())), pa.array(stretches, kind)], ["doc_id", "spans", "stretches"])
 
     return marked.select("doc_id", "text", "repeated", "open").mapInArrow(
-        locate, "doc_id long, spans array<int>, stretches array<struct<start: int, text: binary>>"
+        locate, "doc_id long, spans array<int>, stretches array<struct<start: int, anchor: long, text: binary>>"
     )
 
 
-def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
-    """The suffixes (``suffix``, ``doc_id``, ``start``) that also stand in a document with a smaller id."""
+def _suffixes(stretches: DataFrame) -> DataFrame:
+    """The first ``LENGTH`` bytes of the suffix at each passage of the stretches."""
+    offsets = F.explode(F.sequence(F.lit(0), F.octet_length("text") - LENGTH)).alias("offset")
+    return stretches.select("doc_id", "start", "text", offsets).select(
+        F.substring("text", F.col("offset") + 1, F.lit(LENGTH)).alias("suffix"), "doc_id", (F.col("start") + F.col("offset")).alias("start")
+    )
+
+
+def _repeated_suffixes(stretches: DataFrame) -> DataFrame:
+    """Where suffixes of the stretches (``doc_id``, ``start``, ``anchor``, ``text``) also stand in a document with a smaller id."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(ids, starts, repeated, border):
@@ -225,8 +237,11 @@ def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
         if last is not None:
             yield rows([least], [-1], [False], [last])
 
-    n = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = suffixes.repartitionByRange(n, "suffix", "doc_id").sortWithinPartitions("suffix", "doc_id")
+    n = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = stage_table(stretches.groupBy("anchor").count().where(F.col("count") > COMMON).select("anchor"), "common_anchors")
+    by_anchor = _suffixes(stretches.join(crowded, "anchor", "left_anti").repartition(n, "anchor"))
+    by_range = _suffixes(stretches.join(crowded, "anchor", "left_semi")).repartitionByRange(n, "suffix", "doc_id")
+    dealt = by_anchor.sortWithinPartitions("suffix", "doc_id").unionByName(by_range.sortWithinPartitions("suffix", "doc_id"))
     found = stage_table(dealt.mapInArrow(compare, "doc_id long, start int, repeated boolean, border binary"), "suffixes")
     borders = found.where("border is not null")
     least = borders.groupBy("border").agg(F.min("doc_id").alias("least"))
@@ -246,11 +261,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = marks.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("open").alias("open"))
     located = stage_table(_locate(texts.join(marks.hint("merge"), "doc_id")), "located")
     stretches = located.select("doc_id", F.explode("stretches").alias("s")).select("doc_id", "s.*")
-    offsets = F.explode(F.sequence(F.lit(0), F.octet_length("text") - LENGTH)).alias("offset")
-    passages = stretches.select("*", offsets).select(
-        F.substring("text", F.col("offset") + 1, F.lit(LENGTH)).alias("suffix"), "doc_id", (F.col("start") + F.col("offset")).alias("start")
-    )
-    more = _repeated_suffixes(passages).groupBy("doc_id").agg(F.collect_list("start").alias("more"))
+    more = _repeated_suffixes(stretches).groupBy("doc_id").agg(F.collect_list("start").alias("more"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

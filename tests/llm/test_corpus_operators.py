@@ -135,6 +135,12 @@ def test_repeated_passages_match_a_scan_of_all_positions(docs, texts):
     assert found == expected
 
 
+@pytest.mark.parametrize("common", [0, 3, 20_000])
+def test_repeated_passages_are_found_whatever_the_number_of_stretches_of_an_anchor(docs, texts, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    test_repeated_passages_match_a_scan_of_all_positions(docs, texts)
+
+
 def test_contamination_matches_a_window_search(spark, docs, texts):
     items = {"7": " ".join(texts[0].split()[20:45]), "10": "ochre! pearl", "9": None, "8": ""}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
