@@ -1,25 +1,21 @@
-"""Recent totals per device and game, kept as Spark's keyed state.
+"""Recent totals per device and game, from daily sums kept as Spark's keyed state.
 
-For each device and game the state holds the sums of every day of usage in the
-window.  An arriving row changes only its own day, and a timer lets a day expire
-when the newest day of the log has moved past it, so totals follow the stream
-without reading the log again.  The state lies in the stream's checkpoint and
-survives restarts.
+The stream's state holds one sum per device, game and day of the window.  An
+arriving row changes only its own day, and the watermark drops a day once the
+newest day of the log has moved past it, so totals follow the stream without
+reading the log again.  The state lies in the stream's checkpoint and survives
+restarts.
 
-What changed in a micro-batch replaces the rows of those devices and games in a
-partitioned table.  It holds whole totals, not differences, so a replayed batch
-writes the same rows.
+Sums that changed in a micro-batch replace those of the same device, game and day
+in a partitioned table.  They are whole sums, not differences, so a replayed batch
+writes the same rows.  Totals are what the table holds for the window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playcf.operators.filters import filter_playtime
 from playcf.session import job_dir
@@ -29,55 +25,36 @@ from playcf.streaming.ingest import tag_usage_rows, usage_stream
 
 RECENT_DAYS = 10
 
-TOTALS = T.StructType(
+DAY_SUMS = T.StructType(
     [
         T.StructField("userid", T.StringType()),
         T.StructField("itemid", T.StringType()),
+        T.StructField("day", T.DateType()),
         T.StructField("playtime", T.LongType()),
         T.StructField("opens", T.LongType()),
     ]
 )
-#: By day (since 1970): play time, opens, and how many rows had a number of opens.
-_DAYS = "days array<long>, playtime array<long>, opens array<long>, n_opens array<long>"
-_CHANGES = T.StructType(TOTALS.fields + [T.StructField("n_days", T.LongType())])
-_DAY_MS = 86_400_000
-
-
-def _follow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds the new rows of one device and game to its days, and drops days that the watermark has passed."""
-    days = {d: list(sums) for d, *sums in zip(*state.get, strict=True)} if state.exists else {}
-    for part in rows:
-        for day, playtime, opens in zip(part["day_number"], part["playtime"], part["opens"], strict=True):
-            sums = days.setdefault(int(day), [0, 0, 0])
-            sums[0] += int(playtime)
-            if not pd.isna(opens):
-                sums[1] += int(opens)
-                sums[2] += 1
-    passed = state.getCurrentWatermarkMs()
-    days = {d: sums for d, sums in sorted(days.items()) if d * _DAY_MS > passed}
-    if days:
-        state.update((list(days), *map(list, zip(*days.values(), strict=True))))
-        state.setTimeoutTimestamp(min(days) * _DAY_MS - 1)
-    elif state.exists:
-        state.remove()
-    playtime, opens, n_opens = (sum(column) for column in zip(*days.values(), strict=True)) if days else (0, 0, 0)
-    changed = pd.DataFrame({"userid": [key[0]], "itemid": [key[1]], "playtime": [playtime], "opens": [opens if n_opens else None], "n_days": [len(days)]})
-    yield changed.astype({"opens": "Int64"})
-
-
-def recent_totals_stream(usage: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Changes of the totals over the last ``days`` days up to the newest one, from a stream of working usage rows.
+
+
+def day_sums_stream(usage: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Changed sums per device, game and day of the last ``days`` days up to the newest one, from a stream of working usage rows.
 
     Games may be null, as a device's totals count usage of unknown games.  Rows of
-    days before the window are ignored.  A total whose last day expired has ``n_days`` 0.
+    days before the window are ignored.
     """
-    number = F.unix_date("day").cast("long")
-    rows = filter_playtime(usage).where("userid is not null and day is not null").select(
-        "userid", "itemid", "playtime", "opens", number.alias("day_number"), F.timestamp_seconds(number * 86_400).alias("at")
-    )
-    return rows.withWatermark("at", f"{days} days").groupBy("userid", "itemid").applyInPandasWithState(
-        _follow, _CHANGES, _DAYS, "update", GroupStateTimeout.EventTimeTimeout
+    at = F.timestamp_seconds(F.unix_date("day").cast("long") * 86_400).alias("at")
+    rows = filter_playtime(usage).where("userid is not null and day is not null").select("userid", "itemid", "playtime", "opens", at)
+    sums = rows.withWatermark("at", f"{days} days").groupBy("userid", "itemid", "at").agg(
+        F.sum(F.col("playtime").cast("long")).alias("playtime"), F.sum("opens").cast("long").alias("opens")
     )
+    return sums.select("userid", "itemid", F.date_from_unix_date(F.floor(F.unix_seconds("at") / 86_400).cast("int")).alias("day"), "playtime", "opens")
+
+
+def recent_totals(sums: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Totals per device and game over the last ``days`` days up to the newest one."""
+    newest = sums.select(F.max("day")).scalar()
+    recent = sums.where(F.col("day") > F.date_sub(newest, days))
+    return recent.groupBy("userid", "itemid").agg(F.sum("playtime").alias("playtime"), F.sum("opens").alias("opens"))
 
 
 def streaming_recent_totals(
@@ -89,19 +66,23 @@ def streaming_recent_totals(
 ) -> DataFrame:
     """Follow the usage log over all available input; return the totals per device and game."""
     work = work_dir or job_dir(spark, "streaming_recent_totals")
-    table = PartitionedTable(spark, f"{work}/totals", TOTALS, "userid")
+    table = PartitionedTable(spark, f"{work}/sums", DAY_SUMS, "userid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes = f"{work}/changes/batch={batch_id:09d}"
         batch.write.mode("overwrite").parquet(changes)
-        new = spark.read.schema(_CHANGES).parquet(changes)
-        same = [F.col(f"stored.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("userid", "itemid")]
+        new = spark.read.schema(DAY_SUMS).parquet(changes)
+        newest = new.agg(F.max("day")).first()[0]
+        if newest is None:
+            return
+        passed = F.date_sub(F.lit(newest), days)
+        same = [F.col(f"stored.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("userid", "itemid", "day")]
         table.update(
             table.parts_of(new),
-            lambda stored: stored.alias("stored").join(new.alias("new"), same, "left_anti").unionByName(new.where("n_days > 0").drop("n_days")),
+            lambda stored: stored.alias("stored").join(new.alias("new"), same, "left_anti").unionByName(new).where(F.col("day") > passed),
         )
 
     rows = tag_usage_rows(usage_stream(spark, source_dir, max_files_per_trigger))
     usage = rows.select("day", F.col("onlyid").alias("userid"), F.col("packagename").alias("itemid"), F.col("playtime_sum").alias("playtime"), F.col("open_number").alias("opens"))
-    run_available(recent_totals_stream(usage, days).writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
-    return table.read()
+    run_available(day_sums_stream(usage, days).writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
+    return recent_totals(table.read(), days)

@@ -110,6 +110,12 @@ def test_no_row_is_lost_when_files_arrive_newest_first(spark, small, work_dir):
     assert got.count() + ingest.diverted_usage(spark, f"{work_dir}/job").count() == total
 
 
+def test_recent_totals_are_summed_without_python(spark):
+    stream = spark.readStream.format("rate").load().selectExpr("'u' as userid", "'g' as itemid", "100D as playtime", "value as opens", "date(timestamp) as day")
+    plan = recent_totals.day_sums_stream(stream)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_recent_totals_equal_the_batch_across_a_restart(spark, small, work_dir):
     path, _ = small
     src = os.path.join(work_dir, "src")
