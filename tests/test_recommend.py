@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from playcf.operators.evaluation import precision_recall, user_hits
@@ -116,3 +118,15 @@ def test_multiset_hits_and_empty_inputs(spark):
     assert (row["truth_items"], row["rec_items"], row["n_hits"]) == (["a", "a", "b"], ["a", "a", "a"], 2)
     none = precision_recall(recs.limit(0), truth).first()
     assert none.asDict() == {"n_truth": None, "n_recs": None, "n_hits": None, "recall": None, "precision": None}
+
+
+def test_scored_terms_are_not_shuffled(spark, prefs):
+    links = spark.createDataFrame([("A", "B", 0.5), ("B", "A", 0.5)], "itemid1 string, itemid2 string, similar double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = score_candidates(prefs, links)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("itemid2" in line or re.search(r"userid#\d+, \w+#", line) for line in dealt)
