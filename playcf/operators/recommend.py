@@ -86,8 +86,13 @@ def recommendation_reasons(recs: DataFrame, prefs: DataFrame, neighbours: DataFr
 
 
 def exclude_seen(scores: DataFrame, prefs: DataFrame) -> DataFrame:
-    """Drop candidates the user already has a preference row for, even at 0."""
-    return scores.join(prefs.select("userid", "itemid"), ["userid", "itemid"], "left_anti")
+    """Drop candidates the user already has a preference row for, even at 0.
+
+    A user's items come as one list, so scores that are partitioned by user stay where they are.
+    """
+    seen = prefs.groupBy("userid").agg(F.collect_set("itemid").alias("_seen")).hint("shuffle_hash")
+    is_seen = F.coalesce(F.array_contains("_seen", F.col("itemid")), F.lit(False))
+    return scores.join(seen, "userid", "left").where(~is_seen).select(*scores.columns)
 
 
 # Unrounded scores are ranked on this many decimals, so that candidates whose

@@ -4,6 +4,7 @@ import pytest
 
 from playcf.operators.evaluation import precision_recall, user_hits
 from playcf.operators.recommend import (
+    exclude_seen,
     neighbour_lists,
     recommend_top_half,
     recommend_unseen,
@@ -124,9 +125,15 @@ def test_scored_terms_are_not_shuffled(spark, prefs):
     links = spark.createDataFrame([("A", "B", 0.5), ("B", "A", 0.5)], "itemid1 string, itemid2 string, similar double")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = score_candidates(prefs, links)
+        df = exclude_seen(score_candidates(prefs, links), prefs)
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert dealt and not any("itemid2" in line or re.search(r"userid#\d+, \w+#", line) for line in dealt)
+
+
+def test_unseen_candidates_keep_rows_without_a_user_or_item(spark):
+    scores = spark.createDataFrame([(None, "a", 1.0), ("u", None, 2.0), ("u", "a", 3.0), ("v", "a", 4.0)], "userid string, itemid string, pref double")
+    prefs = spark.createDataFrame([(None, "a", 0.0), ("u", None, 0.0), ("u", "a", 0.0), ("u", "a", 1.0)], "userid string, itemid string, pref double")
+    assert sorted(r.pref for r in exclude_seen(scores, prefs).collect()) == [1.0, 2.0, 4.0]
