@@ -7,9 +7,10 @@ convolutional network reads each candidate with its surroundings.
 It is to find what the patterns miss, so its labelled examples are the pattern
 findings without what gave them away: names like ``password`` are cut out, and each
 value is also spelled in alphabets that no pattern knows.  The other examples are
-candidates that are harmless by their form: numbers, words, addresses.  A candidate
-counts as a secret from the score that still finds ``RECALL`` of the held-out
-labelled ones.
+candidates that are harmless by their form: numbers, words, addresses.  All of them
+are learned from: each task fits the network on its share, and the tasks' networks are
+averaged after every round.  A candidate counts as a secret from the score that still
+finds ``RECALL`` of the held-out labelled ones, a fifth of all.
 """
 
 from __future__ import annotations
@@ -40,8 +41,12 @@ _KEY[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-
 
 #: Characters of context on either side, the network's filter width and filters.
 CONTEXT, WIDTH, FILTERS = 24, 5, 24
-#: Examples of each kind on average, and the longest run among them, in bytes; all candidates are judged.
-RECALL, SAMPLE, LONGEST_EXAMPLE = 0.99, 6000, 1000
+#: Bytes of a run that are learned from; candidates are judged whole.
+RECALL, LONGEST_EXAMPLE = 0.99, 1000
+#: Findings and harmless candidates that one task learns from, how often the tasks' networks are averaged, and passes in between.
+SHARE, ROUNDS, EPOCHS = 20_000, 6, 5
+#: Steps of a score in which held-out examples are counted.
+STEPS = 10_000
 
 _NAME = re.compile(rb"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]?\x20*", re.IGNORECASE)
 _PLAIN = re.compile(rb"[0-9+/_.=-]+|([A-Za-z]?[a-z]+|[A-Z]+)([+/_.=-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_.=-]*")
@@ -148,50 +153,100 @@ class CharacterNetwork:
         return out
 
 
-def train_network(contexts: Sequence[bytes], secret: np.ndarray, epochs: int = 30, rate: float = 0.2) -> CharacterNetwork:
-    """Fits the network on four fifths of the examples; the others set the threshold."""
+def new_network() -> CharacterNetwork:
     random = np.random.default_rng(11)
-    net = CharacterNetwork(random.normal(0, 0.2, (WIDTH, 128, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.3, FILTERS))
-    order = random.permutation(len(contexts))
-    held, fit = np.split(order, [len(order) // 5])
+    return CharacterNetwork(random.normal(0, 0.2, (WIDTH, 128, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.3, FILTERS))
+
+
+def fit(net: CharacterNetwork, contexts: Sequence[bytes], secret: np.ndarray, weight: np.ndarray, epochs: int = EPOCHS, rate: float = 0.2) -> None:
+    """Passes over weighted examples that move the network towards them."""
+    random = np.random.default_rng(len(contexts))
     for _ in range(epochs):
-        for part in np.array_split(random.permutation(fit), len(fit) // 32 + 1):
+        for part in np.array_split(random.permutation(len(contexts)), len(contexts) // 32 + 1):
             rows = net.matrix([contexts[i] for i in part])
             all_responses = net.responses(rows)
             where = all_responses.argmax(axis=1)
             strongest = np.take_along_axis(all_responses, where[:, None], axis=1)[:, 0]
             used = np.maximum(strongest, 0)
-            error = (1 / (1 + np.exp(-np.clip(used @ net.layer + net.bias, -30, 30))) - secret[part]) / max(len(part), 1)
+            error = (1 / (1 + np.exp(-np.clip(used @ net.layer + net.bias, -30, 30))) - secret[part]) * weight[part] / max(len(part), 1)
             back = np.outer(error, net.layer) * (strongest > 0)
             net.layer = net.layer - rate * used.T @ error
             net.bias -= rate * error.sum()
-            net.shift -= rate * back.sum(axis=0)
+            net.shift = net.shift - rate * back.sum(axis=0)
             for j in range(WIDTH):
                 np.add.at(net.filters[j], (np.take_along_axis(rows, where + j, axis=1), np.arange(FILTERS)), -rate * back)
-    scores, true = net.score([contexts[i] for i in held]), secret[held] > 0
-    if true.any():
-        net.threshold = float(np.quantile(scores[true], 1 - RECALL))
-        net.precision = float(true[scores >= net.threshold].mean())
-    return net
 
 
-def train(scanned: DataFrame, sample: int = SAMPLE) -> CharacterNetwork | None:
-    """The network, from ``sample`` findings and as many harmless candidates on average; None without any of either kind."""
+def _contexts(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
+    """What the network reads of each example, and whether it is a secret."""
+    contexts, secret = [], []
+    for before, run, after, known in zip(*(batch.column(c).to_pylist() for c in ("before", "run", "after", "known")), strict=True):
+        found = disguised(before, run, after) if known else [before + run + after]
+        contexts += found
+        secret += [known] * len(found)
+    return contexts, np.array(secret, float)
+
+
+def _fit_round(examples: DataFrame, net: CharacterNetwork, weights: dict[bool, float]) -> CharacterNetwork:
+    """The average of the networks that the tasks fit on their examples, starting from ``net``."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [_contexts(batch) for batch in batches if batch.num_rows]
+        if parts:
+            secret = np.concatenate([p[1] for p in parts])
+            weight = np.where(secret > 0, weights[True], weights[False])
+            own = CharacterNetwork(net.filters.copy(), net.shift, net.layer, net.bias)
+            fit(own, [c for p in parts for c in p[0]], secret, weight)
+            values = np.concatenate([own.filters.ravel(), own.shift, own.layer, [own.bias]])
+            yield pa.RecordBatch.from_arrays([pa.array([values.tolist()]), pa.array([float(weight.sum())])], ["values", "weight"])
+
+    fitted = examples.mapInArrow(learn, "values array<double>, weight double").select("weight", F.posexplode("values"))
+    means = fitted.groupBy("pos").agg((F.sum(F.col("col") * F.col("weight")) / F.sum("weight")).alias("mean")).collect()
+    values = np.array([r["mean"] for r in sorted(means)])
+    if not len(values):
+        return net
+    filters, shift, layer, bias = np.split(values, np.cumsum([net.filters.size, FILTERS, FILTERS]))
+    return CharacterNetwork(filters.reshape(net.filters.shape), shift, layer, float(bias[0]))
+
+
+def _set_threshold(held: DataFrame, net: CharacterNetwork) -> None:
+    """Sets the score from which candidates count as secrets, by all held-out examples."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts, secret = _contexts(batch)
+            steps = np.floor(net.score(contexts) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(secret > 0)], ["step", "secret"])
+
+    counts = np.zeros((2, STEPS + 1), np.int64)
+    for step, secret, n in held.mapInArrow(score, "step long, secret boolean").groupBy("step", "secret").count().collect():
+        counts[int(secret), step] = n
+    if counts[1].any():
+        below = np.cumsum(counts[1])
+        step = int(np.searchsorted(below, (1 - RECALL) * below[-1], side="right"))
+        net.threshold = step / STEPS
+        net.precision = float(counts[1, step:].sum() / counts[:, step:].sum())
+
+
+def train(scanned: DataFrame) -> CharacterNetwork | None:
+    """The network, from all findings and all harmless candidates; None without any of either kind."""
     harmless = F.udf(is_harmless, "boolean", useArrow=False)("before", "run", "after")
     candidates = scanned.select("doc_id", F.explode("candidates").alias("c")).select("doc_id", "c.*")
-    short = candidates.where(F.length("run") <= LONGEST_EXAMPLE)
-    examples = stage_table(short.where(F.col("known") | harmless), "examples")
+    short = candidates.withColumn("run", F.substring("run", 1, LONGEST_EXAMPLE))
+    draw = F.xxhash64("doc_id", "start")
+    examples = short.where(F.col("known") | harmless).select("before", "run", "after", "known", draw.alias("draw"))
+    examples = stage_table(examples, "examples")
     counts = {r[0]: r[1] for r in examples.groupBy("known").count().collect()}
     if len(counts) < 2:
         return None
-    share = F.when(F.col("known"), sample / counts[True]).otherwise(sample / counts[False])
-    draw = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1_000_003)) / 1_000_003
-    contexts, secret = [], []
-    for before, run, after, known in examples.where(draw < share).select("before", "run", "after", "known").collect():
-        found = disguised(bytes(before), bytes(run), bytes(after)) if known else [bytes(before + run + after)]
-        contexts += found
-        secret += [float(known)] * len(found)
-    return train_network(contexts, np.array(secret))
+    held = F.pmod("draw", F.lit(5)) == 0
+    shares = stage_table(examples.where(~held).repartition(1 + sum(counts.values()) // SHARE, "draw"), "shares")
+    weights = {known: min(counts.values()) / n for known, n in counts.items()}
+    net = new_network()
+    for _ in range(ROUNDS):
+        net = _fit_round(shares, net, weights)
+    _set_threshold(examples.where(held), net)
+    return net
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

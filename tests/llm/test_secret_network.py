@@ -30,6 +30,11 @@ def test_network_finds_keys_without_names(spark):
     assert all("assign" in found[i] for i in range(len(named)))
 
 
+def test_network_learns_from_examples_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "SHARE", 200)
+    test_network_finds_keys_without_names(spark)
+
+
 @pytest.mark.parametrize(
     ("before", "run", "after", "harmless"),
     [
