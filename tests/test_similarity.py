@@ -9,6 +9,8 @@ from playcf.operators.similarity import (
     item_similarity,
     item_stats,
     pair_contribution_profile,
+    pair_counts_by_item,
+    pair_tasks,
     sim_cooccurrence,
     sim_cosine,
     sim_euclidean,
@@ -148,3 +150,16 @@ def test_empty_preferences_give_empty_tables(spark):
     empty = spark.createDataFrame([], PREFERENCES)
     assert sim_log_likelihood(empty).count() == 0
     assert similarity_all_measures(empty).count() == 0
+
+
+@pytest.mark.parametrize("popular", [0, 2, 100])
+def test_pairs_counted_item_by_item_are_the_same(spark, prefs, popular):
+    rows = prefs.unionByName(spark.createDataFrame([(None, "a", 1.0), ("u1", None, 1.0)], PREFERENCES))
+    assert as_map(sim_cooccurrence(rows, tasks=pair_tasks(rows))) == as_map(sim_cooccurrence(rows))
+    found = {(r.itemid1, r.itemid2): (r.n_shared, r.n_1, r.n_2) for r in pair_counts_by_item(prefs, 3, popular).collect()}
+    assert len(found) == 12 and found["a", "b"] == (2, 3, 3) and found["d", "c"] == (1, 2, 3)
+
+
+def test_each_task_counts_a_bounded_number_of_pairs(spark):
+    prefs = spark.range(40_000_000, 40_003_000).selectExpr("'u' as userid", "cast(id as string) as itemid", "1D as pref")
+    assert pair_tasks(prefs) == 5
