@@ -272,7 +272,7 @@ def daily_unseen_job(
     config = DailyConfig(as_of=as_of)
     work = work_dir or job_dir(spark, "daily_unseen_job")
     plan = plan_source(spark, source_dir, config)
-    recs = recommend_unseen(stage_table(plan.similarity, "similarity"), plan.recent, n, config.stamp)
+    recs = recommend_unseen(stage_table(plan.similarity, "similarity"), plan.recent, n, config.stamp, positive=True)
     recs = replace_parquet(recs, f"{work}/runs/as_of={as_of}")
     KeyedStore(spark, f"{work}/users_recomm", keys=("recommid",)).write(recs)
     return recs

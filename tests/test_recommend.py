@@ -12,6 +12,7 @@ from playcf.operators.recommend import (
     stamp_recommendations,
     top_fraction_per_user,
     top_neighbours,
+    unseen_contenders,
 )
 from playcf.operators.similarity import sim_cooccurrence
 from playcf.sources.schemas import PREFERENCES, SIMILARITIES
@@ -137,3 +138,17 @@ def test_unseen_candidates_keep_rows_without_a_user_or_item(spark):
     scores = spark.createDataFrame([(None, "a", 1.0), ("u", None, 2.0), ("u", "a", 3.0), ("v", "a", 4.0)], "userid string, itemid string, pref double")
     prefs = spark.createDataFrame([(None, "a", 0.0), ("u", None, 0.0), ("u", "a", 0.0), ("u", "a", 1.0)], "userid string, itemid string, pref double")
     assert sorted(r.pref for r in exclude_seen(scores, prefs).collect()) == [1.0, 2.0, 4.0]
+
+
+def test_only_contenders_are_scored_and_the_best_stay(spark):
+    """Made-up baskets: popular items, users with one to five of them, some without any opens."""
+    rows = spark.range(3000).selectExpr(
+        "concat('u', id % 900) as userid", "concat('i', int(200 * pow(pmod(hash(id), 1000) / 1000D, 2))) as itemid",
+        "pow(pmod(hash(id, 1), 50) / 50D, 2) as pref",
+    ).dropDuplicates(["userid", "itemid"]).localCheckpoint()
+    sims = sim_cooccurrence(rows).localCheckpoint()
+    recent = rows.where("pmod(hash(userid, itemid), 3) > 0")
+    every, few = (recommend_unseen(sims, recent, 8, TS, positive=p).collect() for p in (False, True))
+    assert {r.recommid: round(r.pref, 9) for r in few} == {r.recommid: round(r.pref, 9) for r in every}
+    single = recent.where("pref > 0").dropDuplicates(["userid"])
+    assert unseen_contenders(single, sims, 8).count() < score_candidates(single, sims).count() / 2
