@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from playcf.sinks.snapshots import list_names, path_exists, read_marker, write_m
 from playcf.sources.tables import read_play_log
 
 
+# Backfill dates that run at the same time: one date's short steps leave most of a cluster idle.
+DATES_AT_ONCE = 6
+
+
 def _days(first: str, last: str) -> list[dt.date]:
     a, b = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
@@ -71,9 +76,9 @@ def recommend_backfill(
     """Daily runs for every ``as_of`` from ``first_day`` to ``last_day``, one partition per day.
 
     Each date uses its own 60- and 10-day windows and ``run_ts`` = midnight UTC
-    of that date.  The log is aggregated once for all of them.  A completed date
-    has a marker under ``_completed``; a rerun in the same ``work_dir`` resumes at
-    the first date without one, unless the log has grown since: then all dates are
+    of that date.  The log is aggregated once for all of them, and ``DATES_AT_ONCE``
+    dates run at a time, earlier ones first.  A completed date has a marker under
+    ``_completed``; a rerun in the same ``work_dir`` runs only dates without one, unless the log has grown since: then all dates are
     redone, beside the old ones.  A date's partition is overwritten before its
     marker is written, so an interrupted date is simply redone.  ``stop_after``
     ends the run after that many new dates (for planned pauses); the result then
@@ -87,18 +92,17 @@ def recommend_backfill(
     prefs = _window_prefs(spark, source_dir, [f for pair in firsts.values() for f in pair], windows)
     done = set(list_names(spark, f"{work}/_completed"))
     out = f"{work}/recommendations"
-    new_days = 0
-    for day in days:
-        if day.isoformat() in done:
-            continue
-        if stop_after is not None and new_days >= stop_after:
-            break
+
+    def run(day: dt.date) -> None:
         train, recent = (prefs.where(F.col("first_day") == F.lit(f)).drop("first_day") for f in firsts[day])
         plan = plan_from_prefs(train, recent, DailyConfig(as_of=day.isoformat(), k=k))
         plan.recommendations.write.mode("overwrite").parquet(f"{out}/as_of={day.isoformat()}")
         write_marker(spark, f"{work}/_completed/{day.isoformat()}", day.isoformat())
-        done.add(day.isoformat())
-        new_days += 1
+
+    pending = [day for day in days if day.isoformat() not in done][:stop_after]
+    with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
+        list(pool.map(run, pending))
+    done.update(day.isoformat() for day in pending)
     finished = [f"{out}/as_of={d.isoformat()}" for d in days if d.isoformat() in done]
     result = spark.read.option("basePath", out).parquet(*finished)
     return result.select(

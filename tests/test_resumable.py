@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ def test_backfill_resumes_without_doubling(spark, data_dir, work_dir):
         )
 
 
+def test_backfill_runs_dates_at_the_same_time(spark, data_dir, work_dir, monkeypatch):
+    together, plan = threading.Barrier(3, timeout=60), backfill.plan_from_prefs
+
+    def waiting(*args):
+        together.wait()
+        return plan(*args)
+
+    monkeypatch.setattr(backfill, "plan_from_prefs", waiting)
+    args = dict(first_day="2018-12-30", last_day="2019-01-01", work_dir=work_dir)
+    found = backfill.recommend_backfill(spark, os.path.join(data_dir, "sf0.001"), **args)
+    assert found.select("as_of").distinct().count() == 3
+
+
 def test_sliding_counts_equal_a_recount_after_every_step(spark, data_dir, work_dir):
     src = os.path.join(data_dir, "sf0.001")
     args = dict(first_as_of="2018-12-20", last_as_of="2019-01-01", work_dir=work_dir, compact_every=3)
