@@ -159,6 +159,22 @@ def moved_pair_counts(presence: DataFrame, block_items: int = BLOCK_ITEMS) -> Da
     return pairs.groupBy(F.least("_a", "_b").alias("itemid1"), F.greatest("_a", "_b").alias("itemid2")).agg(F.count("*").alias("n_moved"))
 
 
+def pair_counts_by_last_day(presence: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Per unordered pair of items and day, the users for whom it is the last day with both (``n_shared``).
+
+    ``presence`` has one row per (userid, itemid) with its ``last_day``.  Users with many items
+    are split into blocks as in ``pair_sums``.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.count("*").over(Window.partitionBy("userid")) / F.lit(block_items))).cast("int")
+    rows = presence.withColumn("_nb", blocks).withColumn("_blk", F.pmod(F.xxhash64("itemid"), F.col("_nb")).cast("int"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    left = rows.select("userid", F.col("itemid").alias("itemid1"), F.col("last_day").alias("_d1"), F.col("_blk").alias("_bl"), every_block.alias("_br"))
+    right = rows.select("userid", F.col("itemid").alias("itemid2"), F.col("last_day").alias("_d2"), every_block.alias("_bl"), F.col("_blk").alias("_br"))
+    keys, n = ["userid", "_bl", "_br"], shuffle_partitions(presence)
+    pairs = left.repartition(n, *keys).join(right.repartition(n, *keys), keys).where("itemid1 < itemid2")
+    return pairs.groupBy("itemid1", "itemid2", F.least("_d1", "_d2").alias("last_day")).agg(F.count("*").alias("n_shared"))
+
+
 def item_pair_stats(prefs: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per unordered pair of items sharing users: ``n_shared``, ``dot``, ``sq_diff``.
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from playcf.operators.filters import filter_lookback, filter_playtime
 from playcf.operators.preferences import prefs_by_first_day
-from playcf.operators.similarity import moved_pair_counts, pair_sums
+from playcf.operators.similarity import moved_pair_counts, pair_counts_by_last_day, pair_sums
 from playcf.plans.daily import DEFAULT_AS_OF, DailyConfig, load_usage, plan_from_prefs
 from playcf.session import job_dir
 from playcf.sinks.snapshots import list_names, path_exists, read_marker, write_marker
@@ -153,11 +153,24 @@ def _moved_counts(alive: DataFrame) -> tuple[DataFrame, DataFrame]:
     return moved_pair_counts(alive), items
 
 
-def _day_delta(presence: DataFrame, dropped_day: dt.date) -> tuple[DataFrame, DataFrame]:
+def _by_last_day(spark: SparkSession, presence: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Pairs and games by the last day on which devices have them, one partition per day.
+
+    Each pair of a device's games is formed once here, however many days the window moves.
+    """
+    tables = {"pairs": pair_counts_by_last_day(presence), "items": presence.groupBy("itemid", "last_day").agg(F.count("*").alias("n"))}
+    for name, table in tables.items():
+        if not path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            table.hint("rebalance", F.col("last_day")).write.mode("overwrite").partitionBy("last_day").parquet(f"{path}/{name}")
+    day = T.StructField("last_day", T.DateType())
+    pairs, items = (spark.read.schema(T.StructType([*kind.fields, day])).parquet(f"{path}/{name}") for name, kind in (("pairs", _HALF), ("items", _ITEMS)))
+    return pairs, items
+
+
+def _day_delta(by_last_day: tuple[DataFrame, DataFrame], dropped_day: dt.date) -> tuple[DataFrame, DataFrame]:
     """Pairs and items whose last shared day is ``dropped_day`` (they leave the window)."""
-    alive = presence.where(F.col("last_day") >= F.lit(dropped_day))
-    pairs, items = _moved_counts(alive.select("userid", "itemid", (F.col("last_day") == F.lit(dropped_day)).alias("moved")))
-    return pairs.withColumnRenamed("n_moved", "n_drop"), items.withColumnRenamed("n_moved", "n_drop")
+    pairs, items = (table.where(F.col("last_day") == F.lit(dropped_day)).drop("last_day") for table in by_last_day)
+    return pairs.withColumnRenamed("n_shared", "n_drop"), items.withColumnRenamed("n", "n_drop")
 
 
 def _with_arrivals(
@@ -224,7 +237,8 @@ def incremental_cooccurrence_counts(
 ) -> DataFrame:
     """Shared-device counts per game pair over a 60-day window, stepped one day at a time.
 
-    The first day is a full count, written as a snapshot.  Each later day
+    The first day is a full count, written as a snapshot.  All pairs are counted by
+    the last day that devices have them, once for each state of the log.  Each later day
     records only the counts that leave the window (pairs whose last shared day
     is the day that drops out), which is small next to the whole table; every
     ``compact_every`` days the running state is written as a new snapshot.  The
@@ -245,6 +259,7 @@ def incremental_cooccurrence_counts(
     bases = list(progress.get("bases", []))
     log = log_state(spark, source_dir)
     presence = _presence(spark, source_dir, cutoffs[steps[0]], f"{work}/presence/{log}")
+    by_last_day = _by_last_day(spark, presence, f"{work}/last_days/{log}")
 
     def record(day: dt.date) -> None:
         write_marker(spark, f"{work}/progress", json.dumps({"done": day.isoformat(), "bases": bases, "log": log}))
@@ -269,7 +284,7 @@ def incremental_cooccurrence_counts(
         if done_day is None:
             snapshot(_full_count(presence, cutoffs[day]), day)
         else:
-            dpairs, ditems = _day_delta(presence, cutoffs[done_day])
+            dpairs, ditems = _day_delta(by_last_day, cutoffs[done_day])
             dpairs.write.mode("overwrite").parquet(f"{work}/delta/{day.isoformat()}/pairs")
             ditems.write.mode("overwrite").parquet(f"{work}/delta/{day.isoformat()}/items")
             if i % compact_every == 0:

@@ -62,6 +62,16 @@ def test_sliding_counts_equal_a_recount_after_every_step(spark, data_dir, work_d
     assert sorted_rows(final, cols) == sorted_rows(recount, cols)
 
 
+def test_pairs_are_formed_once_however_many_days_pass(spark, data_dir, work_dir, monkeypatch):
+    """After the first day, no step joins devices' games again: each only reads what drops out."""
+    formed = []
+    for name in ("pair_sums", "moved_pair_counts", "pair_counts_by_last_day"):
+        count = getattr(backfill, name)
+        monkeypatch.setattr(backfill, name, lambda *args, count=count, name=name: (formed.append(name), count(*args))[1])
+    backfill.incremental_cooccurrence_counts(spark, os.path.join(data_dir, "sf0.001"), first_as_of="2018-12-27", work_dir=work_dir)
+    assert sorted(formed) == ["pair_counts_by_last_day", "pair_sums"]
+
+
 @pytest.fixture()
 def growing_log(spark, data_dir, work_dir):
     """A folder whose usage log first lacks its last arrivals, and a function that adds them."""
